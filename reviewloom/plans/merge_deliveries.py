@@ -16,7 +16,8 @@ log = logging.getLogger(__name__)
 
 def merge_review_files(store: ReviewStore, files: Locations) -> tuple[int, int]:
     """Merge JSONL review files. Returns the numbers of reviews inserted and updated."""
-    winners = store.table.written_in(store.merge(read_reviews(store.table.spark, files)))
+    version = store.merge(read_reviews(store.table.spark, files))
+    winners = store.winners(version - 1, version)
     inserted, updated = winners.agg(F.count_if(F.col("beaten").isNull()), F.count("beaten")).first()
     log.info("Inserted %d and updated %d reviews in %s.", inserted, updated, store.table.path)
     return inserted, updated
@@ -24,8 +25,9 @@ def merge_review_files(store: ReviewStore, files: Locations) -> tuple[int, int]:
 
 def merge_listing_files(store: ListingStore, files: Locations) -> int:
     """Upsert JSONL listing files. Returns the number of listings written."""
-    listings = read_listings(store.table.spark, files).withColumn("source_file", scanned_file_name())
-    written = store.table.written_in(store.merge(listings)).count()
+    listings = read_listings(store.table.spark, files)
+    version = store.merge(listings.withColumn("source_file", scanned_file_name()))
+    written = store.table.written(version - 1, version).count()
     log.info("Wrote %d listings to %s.", written, store.table.path)
     return written
 

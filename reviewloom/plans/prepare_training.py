@@ -36,7 +36,7 @@ def prepare_training_text(spark: SparkSession, dataset: str, output: str) -> Tra
     texts, counts = [], []
     for folder in SPLITS:
         pairs = read_split(spark, dataset, folder)
-        kept = training_pairs(pairs).select(*schemas.PAIR_LOCATION.names, "text")
+        kept = training_pairs(pairs).select(*schemas.TRAINING_TEXT.names)
         written = replace_table(kept, join_path(output, folder))
         texts.append(written)
         # Both counts come from the Parquet footers; no text is read again.
@@ -49,7 +49,7 @@ def prepare_training_text(spark: SparkSession, dataset: str, output: str) -> Tra
 
 def export_training_set(texts: DataFrame, folder: str, rows: int = TRAINING_ROWS) -> DataFrame:
     """Replace `folder` with the `text` alone of the first gated train rows, and read it back."""
-    first = first_stored_rows(texts.where(F.col("folder") == "train").select("file_name", "row_no", "text"), rows)
-    exported = replace_table(first.select("text"), folder)
+    train = texts.select(*schemas.TRAINING_TEXT.names).where(F.col("folder") == "train")
+    exported = replace_table(first_stored_rows(train, rows).select("text"), folder)
     log.info("Exported %d training texts to %s.", exported.count(), folder)
     return exported

@@ -67,6 +67,8 @@ PAIR_LOCATION = _struct(folder=StringType(), file_name=StringType(), row_no=Long
 
 STORED_PAIR = StructType(PAIR.fields + PAIR_LOCATION.fields)
 
+TRAINING_TEXT = StructType([*PAIR_LOCATION.fields, PAIR["text"]])
+
 TEMPLATE = _struct(
     template_id=LongType(),
     qa_type=StringType(),

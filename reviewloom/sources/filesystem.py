@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -34,10 +35,17 @@ class FileSystem:
         system, path = self._resolve(pattern)
         return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
-    def touch(self, file: str) -> None:
-        """Make `file` an empty file."""
+    def read_text(self, file: str) -> str:
+        """The content of a small UTF-8 file."""
         system, path = self._resolve(file)
-        system.create(path, True).close()
+        with closing(system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, file: str, text: str) -> None:
+        """Create a small UTF-8 file, which must be new."""
+        system, path = self._resolve(file)
+        with closing(system.create(path, False)) as stream:
+            stream.write(text.encode())
 
     def copy(self, source: str, target: str) -> None:
         """Write the bytes of one file to another."""

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewloom import schemas
@@ -11,6 +11,8 @@ from reviewloom.settings import SPLITS
 from reviewloom.sources.filesystem import FileSystem, escape_glob, join_path, scanned_file_name
 from reviewloom.sources.tables import constant_table
 
+SPLIT_FILES = "*.parquet"
+
 
 def write_split(pairs: DataFrame, root: str, folder: str) -> None:
     """Replace one split folder with the pairs, in exactly the columns of `schemas.PAIR`."""
@@ -26,15 +28,17 @@ def read_split(spark: SparkSession, root: str, folder: str) -> DataFrame:
     path = escape_glob(join_path(root, folder))
     if not FileSystem(spark).glob(path):
         return constant_table(spark, [], schemas.STORED_PAIR)
-    return (
-        spark.read.schema(schemas.PAIR)
-        .parquet(path, pathGlobFilter="*.parquet")
-        .select(
-            "*",
-            F.lit(folder).alias("folder"),
-            scanned_file_name().alias("file_name"),
-            (F.col("_metadata.row_index") + 1).alias("row_no"),
-        )
+    pairs = spark.read.schema(schemas.PAIR).parquet(path, pathGlobFilter=SPLIT_FILES)
+    return with_location(pairs, F.lit(folder))
+
+
+def with_location(scanned_pairs: DataFrame, folder: Column) -> DataFrame:
+    """Add the columns of `schemas.PAIR_LOCATION` to a scan of Parquet files."""
+    return scanned_pairs.select(
+        "*",
+        folder.alias("folder"),
+        scanned_file_name().alias("file_name"),
+        (F.col("_metadata.row_index") + 1).alias("row_no"),
     )
 
 

@@ -5,33 +5,29 @@ state store. The stored table serves as the state instead, and the texts are hel
 """
 
 from collections.abc import Sequence
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from reviewloom.stores.derived import DerivedStore
 from reviewloom.stores.reviews import ReviewStore
 
 
-class Follower(Protocol):
-    """A table derived from a `ReviewStore`: a `ProductStore`, `QuoteStore` or `PairStore`."""
-
-    def catch_up(self) -> None:
-        """Apply the merges that have not been applied yet."""
-
-
 def keep_reviews_current(
-    raw_reviews: DataFrame, store: ReviewStore, checkpoint: str, followers: Sequence[Follower] = ()
+    raw_reviews: DataFrame,
+    store: ReviewStore,
+    checkpoint: str,
+    derived: Sequence[DerivedStore] = (),
 ) -> DataStreamWriter:
-    """Merge each batch into the store and update the followers.
+    """Merge each batch into the store, and then update the `derived` tables.
 
-    A batch that Spark replays after a failure merges to no effect, and the followers resume from
-    the version that they last committed, so nothing is lost or counted twice.
+    A batch that Spark replays after a failure merges to no effect, and each derived table resumes
+    from what it last committed, so nothing is lost or counted twice.
     """
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         store.merge(batch)
-        for follower in followers:
-            follower.catch_up()
+        for table in derived:
+            table.catch_up()
 
     return raw_reviews.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)

@@ -17,7 +17,7 @@ def route_training_text(
     Each output has its own query and commit log, so either can stop without harming the other, and
     every pair still ends in exactly one of them, once.
     """
-    kept = training_pairs(stored_pairs).select(*schemas.PAIR_LOCATION.names, "text")
+    kept = training_pairs(stored_pairs).select(*schemas.TRAINING_TEXT.names)
     rejected = rejected_pairs(stored_pairs)
     return (
         append_to_table(kept, training_path, join_path(checkpoint, "kept")),
