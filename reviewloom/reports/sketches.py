@@ -19,9 +19,8 @@ _DISTINCT_LOG_BUCKETS = 14
 _RANK_ACCURACY = 10_000
 
 # With this many counters a count is off by less than `_COUNT_ERROR` of all rows.
-_COUNTERS = 10_000
+_COUNTERS = 6_000
 _COUNT_ERROR = 0.0005
-_MERGE_GROUPS = 1_024
 
 
 def distinct_reviewers(raw_reviews: DataFrame) -> DataFrame:
@@ -52,26 +51,17 @@ def length_quantiles(raw_reviews: DataFrame, percentiles: Sequence[int] = PERCEN
 def heavy_products(raw_reviews: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """Every product with `share` of the raw reviews or more, with an estimated `review_count`.
 
-    Products slightly below the share may appear too. Only sketches are shuffled, never the ids,
-    and they are merged in two levels so that no task receives one from every split.
+    Products slightly below the share may appear too. The ids are never shuffled: each core fills one
+    sketch, however many splits it reads, and only those are merged.
     """
     if share <= 2 * _COUNT_ERROR:
         raise ValueError(f"Shares of {2 * _COUNT_ERROR} or less need an exact count.")
-    cutoff = share - _COUNT_ERROR
-    sketches = (
-        identified_reviews(raw_reviews)
-        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("merge_group")
-        .agg(
-            F.count("*").alias("reviews"),
-            F.expr(f"approx_top_k_accumulate(product_id, {_COUNTERS}) AS sketch"),
-        )
-    )
-    merged = sketches.selectExpr(
-        "sum(reviews) AS reviews", f"approx_top_k_combine(sketch, {_COUNTERS}) AS sketch"
-    )
+    frequent = F.expr(f"approx_top_k(product_id, {_COUNTERS}, {_COUNTERS})")
     return (
-        merged.selectExpr("reviews", f"inline(approx_top_k_estimate(sketch, {_COUNTERS}))")
-        .where(F.col("count") >= F.col("reviews") * cutoff)
+        identified_reviews(raw_reviews)
+        .coalesce(raw_reviews.sparkSession.sparkContext.defaultParallelism)
+        .agg(F.count("*").alias("reviews"), frequent.alias("frequent"))
+        .select("reviews", F.inline("frequent"))
+        .where(F.col("count") >= F.col("reviews") * (share - _COUNT_ERROR))
         .selectExpr("item AS product_id", "count AS review_count")
     )
