@@ -52,7 +52,7 @@ def _build_dataset(spark: SparkSession, arguments: Arguments) -> None:
 def _prepare_training(spark: SparkSession, arguments: Arguments) -> None:
     """Gate a built data set, write its training text and export the fine-tuning set."""
     prepared = prepare_training_text(spark, arguments.dataset, arguments.output)
-    export_training_set(prepared.texts, join_path(arguments.output, "export"), arguments.rows)
+    export_training_set(prepared.texts, arguments.output, arguments.rows)
 
 
 def _explore_preview(spark: SparkSession, arguments: Arguments) -> None:

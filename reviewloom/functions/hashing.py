@@ -18,8 +18,13 @@ def uniform_draw(key: Column, seed: int) -> Column:
     return _word(F.md5(F.concat(F.lit(f"{seed}:"), key)), 0) / 2**32
 
 
+def tie_breaker(*columns: Column | str) -> Column:
+    """A fraction from 0 up to 1 that, added to a count, orders equal counts arbitrarily."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 32) / 2**32
+
+
 def is_held_out(key: Column) -> Column:
-    """Whether a key is among the three in sixteen that models are tested on and never learn from."""
+    """Whether a key is among the three in sixteen that models are only ever tested on."""
     return F.substring(F.md5(key), 1, 1).isin("0", "1", "2")
 
 

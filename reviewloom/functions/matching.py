@@ -9,13 +9,25 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reviewloom.lexicons import Lexicon
+from reviewloom.lexicons import Lexicon, WholeWord
 
 
 def contains_any(lowered: Column, phrases: Iterable[str]) -> Column:
     """Whether any of the phrases occurs in the text."""
     # Like a chain of ORs this stops at the first hit, but it stays flat however long the list is.
-    return F.lit(True).isin([F.contains(lowered, F.lit(phrase.lower())) for phrase in phrases])
+    return F.lit(True).isin([_matches(lowered, phrase) for phrase in phrases])
+
+
+def contains_word(lowered: Column, phrase: Column) -> Column:
+    """Whether the phrase occurs with no letter a-z or digit directly before or after it."""
+    literal = F.regexp_replace(phrase, r"\p{Punct}", r"\\$0")
+    return F.regexp_like(lowered, F.concat(F.lit("(?<![a-z0-9])"), literal, F.lit("(?![a-z0-9])")))
+
+
+def _matches(lowered: Column, phrase: str) -> Column:
+    wanted = F.lit(phrase.lower())
+    found = F.contains(lowered, wanted)
+    return found & contains_word(lowered, wanted) if isinstance(phrase, WholeWord) else found
 
 
 def label_hits(lowered: Column, lexicon: Lexicon) -> list[Column]:

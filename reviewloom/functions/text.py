@@ -7,6 +7,7 @@ from reviewloom.functions.entities import decode_entities
 
 # Unicode white space and the four ASCII separator controls. Java's \s covers less.
 _SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+_SPACE_CHARACTERS = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 # An HTML tag, and media tokens such as [[VIDEOID:0f3a]] and [IMG:1].
 _TAG = r"<[^>]+>"
@@ -61,7 +62,7 @@ def _is_plain(text: Column) -> Column:
 
 def strip(text: Column) -> Column:
     """Remove white space of any kind from both ends."""
-    return F.regexp_replace(text, rf"\A{_SPACE}+|(?<!{_SPACE}){_SPACE}++\z", "")
+    return F.btrim(text, F.lit(_SPACE_CHARACTERS))
 
 
 def word_count(text: Column) -> Column:
@@ -70,6 +71,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(spaces + 1, F.lit(0))
 
 
+def has_words(text: Column, words: int) -> Column:
+    """Whether clean text has at least so many words. It looks no further than it must."""
+    return F.substring_index(text, " ", max(words - 1, 0)) != text
+
+
 def first_words(text: Column, words: int) -> Column:
     """The first `words` words of clean text, followed by '...' if it has more."""
     head = F.substring_index(text, " ", words)

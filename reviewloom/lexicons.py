@@ -1,6 +1,7 @@
 """The phrase lists that select listings and tag reviews.
 
-A phrase matches wherever it occurs in the lower-cased text, even inside a longer word.
+A phrase matches wherever it occurs in the lower-cased text, even inside a longer word, unless it is
+given as a `WholeWord`.
 """
 
 from collections.abc import Mapping, Sequence
@@ -48,6 +49,10 @@ COMPLAINTS = (
 )
 
 
+class WholeWord(str):
+    """A phrase that matches only where no letter or digit adjoins it: 'hair', but not 'chair'."""
+
+
 @dataclass(frozen=True)
 class Lexicons:
     """All phrase lists of one product domain."""

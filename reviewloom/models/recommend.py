@@ -1,35 +1,35 @@
 """Personal product recommendations from who liked what.
 
-Each shopper's likes are strung into chains in a pseudo-random order, and products that lie close
-together on a chain count as liked together, as words do in a sentence. Every like takes part, yet the
-work is linear in their number even for an account that likes everything. The model is each product's
-closest companions. Shoppers are offered the companions of their likes and, where those run out, the
-most popular products that they do not like yet.
-"""
+Products are grouped into communities of taste. A shopper's score for a product is its share of all
+likes, plus its share of its community's likes for each like that the shopper has in that community.
 
-import logging
+Within a community the score rises with popularity. So a shopper's best products, over the whole
+catalogue, are certain to lie near the top of their communities' charts or of the overall chart, and
+shoppers never have to be paired with all products.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewloom.functions.hashing import tie_breaker
 from reviewloom.functions.ratings import is_positive
-from reviewloom.models.text_models import Learned
+from reviewloom.models.communities import taste_communities
+from reviewloom.models.evaluation import Learned, measured
 from reviewloom.operators.ordered import with_running_total
 from reviewloom.operators.reviews import identified_reviews
 from reviewloom.operators.skew import ROWS_PER_SHARD, HotKeys
 from reviewloom.sources.scratch import Scratch, materialize
 
-log = logging.getLogger(__name__)
-
 PLACES = 10
-COMPANIONS = 20
 
 _LIKE = ("user_id", "product_id")
-_CHAIN_LENGTH = 1_000
-_CHAIN_REACH = 4
 _MIN_LIKES_TO_HOLD_OUT = 3
 
-# Added to a product's count of companions, so that thin evidence weighs less.
+# A chart is named after its community, which is named after a product and so is never empty.
+_OVERALL_CHART = ""
+_CHART_PAGE = 1_000
+
+# Added to a community's likes, so that a tiny community does not outweigh the overall chart.
 _SHRINKAGE = 50
 
 
@@ -47,92 +47,79 @@ def likes_with_holdout(raw_reviews: DataFrame, rows_per_shard: int = ROWS_PER_SH
     )
 
 
-def recommend_products(raw_reviews: DataFrame, rows_per_shard: int = ROWS_PER_SHARD) -> Learned:
+def recommend_products(raw_reviews: DataFrame) -> Learned:
     """Recommendations learned without the held-out likes. Quality is the share of those found."""
     with Scratch(raw_reviews.sparkSession) as scratch:
-        likes = scratch.materialize(likes_with_holdout(raw_reviews, rows_per_shard))
-        offers = recommend(likes.where("NOT held_out").select(*_LIKE), rows_per_shard=rows_per_shard)
-        found = likes.where("held_out").join(offers, list(_LIKE), "left")
-        (hit_rate,) = found.agg(F.try_divide(F.count("place"), F.count("*"))).first()
-    log.info("Share of the held-out likes that were recommended: %s", hit_rate)
-    return Learned(offers, hit_rate)
+        likes = scratch.materialize(likes_with_holdout(raw_reviews))
+        offers = recommend(likes.where("NOT held_out").select(*_LIKE))
+        trials = likes.where("held_out").join(offers, list(_LIKE), "left")
+        hit_rate = F.try_divide(F.count("place"), F.count("*"))
+        return measured(offers, "Share of likes that were recommended", trials.agg(hit_rate))
 
 
 def recommend(
     likes: DataFrame, places: int = PLACES, rows_per_shard: int = ROWS_PER_SHARD
 ) -> DataFrame:
     """For each shopper in a stored table of distinct likes, `places` other products, best first."""
-    hot_shoppers = HotKeys.find(likes, ["user_id"], rows_per_shard)
-    hot_products = HotKeys.find(likes, ["product_id"], rows_per_shard)
-    shoppers = likes.groupBy("user_id").agg(F.count("*").alias("likes"))
-
-    companions = _companions(hot_shoppers.join(likes, shoppers, "product_id"))
-    personal = hot_products.join(likes, companions, "user_id").selectExpr(
-        "user_id", "companion AS product_id", "affinity"
-    )
-    candidates = (
-        personal.unionByName(likes.withColumn("is_liked", F.lit(True)), allowMissingColumns=True)
-        .unionByName(_popular(likes, shoppers, places, rows_per_shard), allowMissingColumns=True)
-        .groupBy(*_LIKE)
-        .agg(
-            F.sum("affinity").alias("affinity"),
-            F.min("chart_place").alias("chart_place"),
-            F.count("is_liked").alias("times_liked"),
+    with Scratch(likes.sparkSession) as scratch:
+        products = taste_communities(likes, scratch, rows_per_shard=rows_per_shard)
+        charts = scratch.materialize(_charts(products, likes.count()))
+        interests = (
+            HotKeys.find(likes, ["product_id"], rows_per_shard)
+            .join(likes, charts, "user_id")
+            .groupBy("user_id", "chart")
+            .agg(F.count("*").alias("liked_there"))
+        )
+        wanted = _places_to_look_at(scratch.materialize(interests), places)
+        candidates = (
+            HotKeys.find(wanted, ["chart", "chart_place"], rows_per_shard)
+            .join(wanted, charts, "user_id")
+            .selectExpr(*_LIKE, "overall_share + liked_there * community_share AS score")
         )
+        return materialize(_best_not_liked(candidates, likes, places))
+
+
+def _charts(products: DataFrame, all_likes: int) -> DataFrame:
+    """Each product twice: at its `chart_place` in its community's chart and in the overall one."""
+    fans = F.col("fans")
+    entries = products.withColumns(
+        {
+            "chart": F.explode(F.array("community", F.lit(_OVERALL_CHART))),
+            "rarity": 1 / (fans + tie_breaker("product_id")),
+            "one": F.lit(1),
+        }
     )
-    best_first = Window.partitionBy("user_id").orderBy(
-        F.desc_nulls_last("affinity"), F.asc_nulls_last("chart_place"), "product_id"
-    )
-    return materialize(
-        candidates.where("times_liked = 0")
-        .select("user_id", F.row_number().over(best_first).alias("place"), "product_id")
-        .where(F.col("place") <= places)
+    in_community = F.when(F.col("chart") != _OVERALL_CHART, fans / (F.col("volume") + _SHRINKAGE))
+    return with_running_total(entries, ["chart"], "rarity", "one").select(
+        "chart",
+        F.col("running_total").alias("chart_place"),
+        "product_id",
+        F.try_divide(fans, F.lit(all_likes)).alias("overall_share"),
+        in_community.otherwise(0.0).alias("community_share"),
     )
 
 
-def _companions(counted_likes: DataFrame) -> DataFrame:
-    """Each product's closest companions, with its `affinity` to them in parts per billion.
+def _places_to_look_at(interests: DataFrame, places: int) -> DataFrame:
+    """Each shopper's charts from the top down to where `places` products must be new to them.
 
-    Whole numbers add up alike in any order, so that ties fall the same way in every run.
+    The places are listed page by page, so that many tasks share an account that likes everything.
     """
-    chain = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("likes") / _CHAIN_LENGTH))
-    along_chain = Window.partitionBy("user_id", chain).orderBy(F.xxhash64(*_LIKE))
-    ahead = F.array(*(F.lead("product_id", n + 1).over(along_chain) for n in range(_CHAIN_REACH)))
-    together = (
-        counted_likes.select("product_id", ahead.alias("ahead"))
-        .select("product_id", F.explode("ahead").alias("other"))
-        .dropna()
-        .selectExpr("stack(2, product_id, other, other, product_id) AS (product_id, companion)")
-        .groupBy("product_id", "companion")
-        .agg(F.count("*").alias("times"))
-    )
-    closest_first = Window.partitionBy("product_id").orderBy(F.desc("times"), "companion")
-    totals = together.groupBy("product_id").agg(F.sum("times").alias("all_times"))
-    affinity = F.ceil(F.col("times") * 1e9 / (F.col("all_times") + _SHRINKAGE))
+    depth = F.col("liked_there") + places
+    page_starts = F.sequence(F.lit(1), depth, F.lit(_CHART_PAGE))
+    page = F.sequence("page_start", F.least(F.col("page_start") + _CHART_PAGE - 1, depth))
     return (
-        together.withColumn("closeness", F.row_number().over(closest_first))
-        .where(F.col("closeness") <= COMPANIONS)
-        .join(totals, "product_id")
-        .select("product_id", "companion", affinity.alias("affinity"))
+        interests.withColumn("page_start", F.explode(page_starts))
+        .repartition("user_id", "chart", "page_start")
+        .select(*interests.columns, F.explode(page).alias("chart_place"))
     )
 
 
-def _popular(likes: DataFrame, shoppers: DataFrame, places: int, rows_per_shard: int) -> DataFrame:
-    """For each shopper, the popularity chart down to where `places` products must be new to them."""
-    # The fraction breaks ties, and spreads the many equally rare products over the bands.
-    fraction = F.shiftrightunsigned(F.xxhash64("product_id"), 1) / float(2**63)
-    rarities = likes.groupBy("product_id").agg(
-        (1 / (F.count("*") + fraction)).alias("rarity"), F.lit(1).alias("one")
-    )
-    chart = with_running_total(rarities, [], "rarity", "one").selectExpr(
-        "product_id", "running_total AS chart_place"
-    )
-
-    depth = F.col("likes") + places
-    page_end = F.least(F.col("page_start") + _CHAIN_LENGTH - 1, depth)
-    wanted = (
-        shoppers.withColumn("page_start", F.explode(F.sequence(F.lit(1), depth, F.lit(_CHAIN_LENGTH))))
-        .repartition("user_id", "page_start")
-        .select("user_id", F.explode(F.sequence("page_start", page_end)).alias("chart_place"))
+def _best_not_liked(candidates: DataFrame, likes: DataFrame, places: int) -> DataFrame:
+    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
+    return (
+        candidates.groupBy(*_LIKE)
+        .agg(F.max("score").alias("score"))
+        .join(likes, list(_LIKE), "left_anti")
+        .select("user_id", F.row_number().over(best_first).alias("place"), "product_id")
+        .where(F.col("place") <= places)
     )
-    return HotKeys.find(wanted, ["chart_place"], rows_per_shard).join(wanted, chart, "user_id")

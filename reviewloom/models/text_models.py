@@ -1,15 +1,12 @@
 """Models that read text: review polarity, missing ratings and missing budget tiers.
 
-Words and word pairs are hashed into a vector of fixed size, so there is no vocabulary to collect and
-no model grows with the data. Whole products are held out of training, and each model is measured on
-them. Where the training rows show fewer than two outcomes, the prediction is a constant.
+Words are hashed into a vector of fixed size, so there is no vocabulary to collect and no model
+grows with the data. Whole products are held out of training, and each model is measured on them.
+Where the training rows show fewer than two outcomes, the prediction is a constant.
 """
 
-import logging
-from typing import NamedTuple
-
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -17,11 +14,10 @@ from pyspark.sql import functions as F
 
 from reviewloom.functions.hashing import is_held_out
 from reviewloom.functions.ratings import NEUTRAL_RATING, is_negative, is_positive
+from reviewloom.models.evaluation import Learned, measured
 from reviewloom.operators.reviews import REVIEW_KEY
 from reviewloom.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 FEATURES = 2**16
 TIERS = ("low", "mid", "high")
 
@@ -29,13 +25,6 @@ _ITERATIONS = 15
 _RIDGE = 0.01
 
 
-class Learned(NamedTuple):
-    """A model's predictions for all rows, and its quality on the held-out ones, if there are any."""
-
-    predictions: DataFrame
-    quality: float | None
-
-
 def learn_review_polarity(reviews: DataFrame) -> Learned:
     """Score how positive each clearly rated review reads, to find words at odds with their stars.
 
@@ -43,9 +32,8 @@ def learn_review_polarity(reviews: DataFrame) -> Learned:
     """
     rating, label = F.col("rating"), F.col("label")
     sided = reviews.where(is_positive(rating) | is_negative(rating))
-    examples = _examples(
-        sided.select(*REVIEW_KEY, is_positive(rating).cast("int").alias("label")), F.col("clean_text")
-    )
+    labelled = sided.select(*REVIEW_KEY, is_positive(rating).cast("int").alias("label"))
+    examples = _examples(labelled, F.col("clean_text"))
     training = examples.where("NOT held_out")
     sizes = dict(training.groupBy("label").count().collect())
     if len(sizes) == 2:
@@ -114,16 +102,11 @@ def learn_budget_tier(listings: DataFrame) -> Learned:
 
 def _examples(rows: DataFrame, text: Column) -> DataFrame:
     """The rows, stored with `held_out` and the hashed `features` of their text."""
-    tokenizer = RegexTokenizer(inputCol="prose", outputCol="words", pattern=r"[^\p{LD}]+")
-    words = tokenizer.transform(rows.withColumn("prose", text))
-    pairs = NGram(n=2, inputCol="words", outputCol="word_pairs").transform(words)
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
-    hashed = hashing.transform(pairs.withColumn("terms", F.concat("words", "word_pairs")))
+    words = rows.withColumn("words", F.array_remove(F.split(F.lower(text), r"\P{LD}+"), ""))
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True)
     held_out = is_held_out(F.col("product_id")).alias("held_out")
-    return materialize(hashed.select(*rows.columns, held_out, "features"))
+    return materialize(hashing.transform(words).select(*rows.columns, held_out, "features"))
 
 
 def _measured(predictions: DataFrame, name: str, measure: Column) -> Learned:
-    (quality,) = predictions.where("held_out").agg(measure).first()
-    log.info("%s on the held-out products: %s", name, quality)
-    return Learned(predictions, quality)
+    return measured(predictions, name, predictions.where("held_out").agg(measure))

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """`withColumn` for a costly expression that later steps filter on.
+    """`withColumn` for a costly expression that a later filter or lambda uses.
 
-    The optimizer pushes a filter below a projection by pasting the expression into every mention
-    of the column. It cannot push one below a generator, so a one-element `explode` keeps the cost
-    at one evaluation per row. Filters on other columns still reach the scan.
+    The optimizer would paste the expression into every mention of the column there. It cannot see
+    through a generator, so a one-element `explode` keeps the cost at one evaluation per row.
+    Filters on other columns still reach the scan.
     """
     return rows.withColumn(name, F.explode(F.array(value)))

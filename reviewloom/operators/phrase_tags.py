@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from reviewloom.functions.literals import constant
+from reviewloom.operators.columns import with_column_once
 from reviewloom.operators.reviews import review_digest
 from reviewloom.operators.skew import HotKeys
-from reviewloom.operators.tags import with_lowered_text
 from reviewloom.sources.scratch import materialize
 
 MAX_INLINE_PHRASES = 2_000
@@ -29,7 +29,7 @@ def phrase_votes(
     phrases = phrase_table.select(
         F.lower("phrase").alias("phrase"), F.struct("lexicon", "priority", "tag_label").alias("tag")
     )
-    texts = with_lowered_text(reviews)
+    texts = with_column_once(reviews, "lowered", F.lower("clean_text"))
     inline = phrases.limit(max_inline + 1).collect()
     if len(inline) <= max_inline:
         return _count_votes(_match_inline(texts, inline, phrases.schema))

@@ -11,20 +11,27 @@ from pyspark.sql import functions as F
 
 from reviewloom import schemas
 from reviewloom.functions.matching import contains_any
-from reviewloom.functions.ratings import is_negative, is_positive, polarity
+from reviewloom.functions.ratings import polarity
+from reviewloom.functions.text import has_words
 from reviewloom.lexicons import COMPLAINTS
 from reviewloom.operators.tags import with_lowered_text
 from reviewloom.settings import MIN_REVIEWS
 
 QUOTES_PER_POLARITY = 3
+MIN_QUOTE_WORDS = 10
 
 QUOTE_COLUMNS = ("product_id", "polarity", "place", "helpful_vote", "clean_text")
 
 
 def quote_candidates(reviews: DataFrame) -> DataFrame:
     """Clean reviews reduced to what ranks them, with their `polarity`."""
-    side = polarity(F.col("rating")).alias("polarity")
-    return reviews.select("product_id", side, "helpful_vote", "clean_text")
+    return reviews.select("product_id", _side().alias("polarity"), "helpful_vote", "clean_text")
+
+
+def _side() -> Column:
+    """The side that a review can be quoted for. One that is too short to quote is neutral."""
+    is_quotable = has_words(F.col("clean_text"), MIN_QUOTE_WORDS)
+    return F.when(is_quotable, polarity(F.col("rating"))).otherwise("neutral")
 
 
 def rank_quotes(candidates: DataFrame, complaints: Sequence[str] = COMPLAINTS) -> DataFrame:
@@ -87,8 +94,8 @@ def quote_measures(complaints: Sequence[str] = COMPLAINTS) -> list[Column]:
     """
     order = [(-F.col("helpful_vote").cast("long")).alias("by_votes"), F.col("clean_text")]
     complains = contains_any(F.col("lowered"), complaints).alias("complains")
-    praise = F.when(is_positive(F.col("rating")), F.struct(complains, *order))
-    criticism = F.when(is_negative(F.col("rating")), F.struct(*order))
+    praise = F.when(_side() == "positive", F.struct(complains, *order))
+    criticism = F.when(_side() == "negative", F.struct(*order))
     return [
         F.min(praise)["clean_text"].alias("pos_quote"),
         F.min(criticism)["clean_text"].alias("neg_quote"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.functions.ratings import NEUTRAL_RATING
-from reviewloom.functions.text import CLEANING_STEPS, word_count
+from reviewloom.functions.text import CLEANING_STEPS, has_words, word_count
 from reviewloom.operators.columns import with_column_once
 from reviewloom.settings import MIN_WORDS
 
@@ -44,7 +44,7 @@ def is_complete() -> Column:
 
 def is_usable(min_words: int = MIN_WORDS) -> Column:
     """Whether a row of `with_clean_text` is complete and long enough to say something."""
-    return is_complete() & (F.col("word_count") >= min_words)
+    return is_complete() & has_words(F.col("clean_text"), min_words)
 
 
 def usable_reviews(raw_reviews: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

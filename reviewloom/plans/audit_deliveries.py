@@ -15,7 +15,6 @@ from reviewloom import schemas
 from reviewloom.plans.reporting import publish_report
 from reviewloom.reports.lines import bad_lines, file_audit, number_within_files, tally_lines
 from reviewloom.sources.deliveries import read_unparsed
-from reviewloom.sources.filesystem import join_path
 from reviewloom.sources.scratch import Scratch
 from reviewloom.sources.tables import replace_table
 
@@ -52,5 +51,5 @@ def _tally(lines: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _publish(tally: DataFrame, output: str) -> Audit:
-    quarantine = replace_table(bad_lines(tally), join_path(output, "quarantine"))
+    quarantine = replace_table(bad_lines(tally), output, "quarantine")
     return Audit(publish_report(file_audit(tally), output, "file_audit"), quarantine)

@@ -1,6 +1,7 @@
 """The second job: stored split folders in, text for fine-tuning out.
 
     <output>/train, val, test        the text of each pair that passes the gate, and where it lay
+    <output>/export                  the capped fine-tuning set, text only
     <output>/report/gate_counts      the pairs read and kept per folder
 """
 
@@ -10,15 +11,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reviewloom import schemas
 from reviewloom.operators.sampling import first_stored_rows
 from reviewloom.operators.training import training_pairs
 from reviewloom.plans.reporting import publish_report
 from reviewloom.settings import SPLITS, TRAINING_ROWS
-from reviewloom.sources.filesystem import join_path
-from reviewloom.sources.split_folders import read_split
+from reviewloom.sources.filesystem import FileSystem
+from reviewloom.sources.split_folders import read_split, require_complete
 from reviewloom.sources.tables import constant_table, replace_table
 
 log = logging.getLogger(__name__)
@@ -33,23 +33,28 @@ class TrainingText(NamedTuple):
 
 def prepare_training_text(spark: SparkSession, dataset: str, output: str) -> TrainingText:
     """Gate the pairs of every split in `dataset` and write their training text to `output`."""
+    files = FileSystem(spark)
+    if files.qualified(dataset) == files.qualified(output):
+        raise ValueError("The training text would overwrite the pairs that it is made from.")
+    require_complete(spark, dataset)
+
     texts, counts = [], []
     for folder in SPLITS:
         pairs = read_split(spark, dataset, folder)
         kept = training_pairs(pairs).select(*schemas.TRAINING_TEXT.names)
-        written = replace_table(kept, join_path(output, folder))
+        written = replace_table(kept, output, folder)
         texts.append(written)
         # Both counts come from the Parquet footers; no text is read again.
         counts.append((folder, pairs.count(), written.count()))
 
-    schema = StructType.fromDDL("folder string, rows_read long, rows_kept long")
+    schema = "folder string, rows_read long, rows_kept long"
     report = publish_report(constant_table(spark, counts, schema), output, "gate_counts")
     return TrainingText(reduce(DataFrame.union, texts), report)
 
 
-def export_training_set(texts: DataFrame, folder: str, rows: int = TRAINING_ROWS) -> DataFrame:
-    """Replace `folder` with the `text` alone of the first gated train rows, and read it back."""
+def export_training_set(texts: DataFrame, output: str, rows: int = TRAINING_ROWS) -> DataFrame:
+    """Write the `text` alone of the first gated train rows to `output`, and read it back."""
     train = texts.select(*schemas.TRAINING_TEXT.names).where(F.col("folder") == "train")
-    exported = replace_table(first_stored_rows(train, rows).select("text"), folder)
-    log.info("Exported %d training texts to %s.", exported.count(), folder)
+    exported = replace_table(first_stored_rows(train, rows).select("text"), output, "export")
+    log.info("Exported %d training texts to %s.", exported.count(), output)
     return exported

@@ -16,12 +16,12 @@ _LOGGED_ROWS = 20
 
 def publish_report(report: DataFrame, output: str, name: str) -> DataFrame:
     """Replace `<output>/report/<name>` with the report, log its first rows and read it back."""
-    path = join_path(output, REPORT_FOLDER, name)
-    stored = replace_table(report.hint("rebalance"), path)
+    folder = join_path(output, REPORT_FOLDER)
+    stored = replace_table(report.hint("rebalance"), folder, name)
     if log.isEnabledFor(logging.INFO):
         lines = (
             ", ".join(f"{column}={value}" for column, value in row.asDict().items())
             for row in stored.take(_LOGGED_ROWS)
         )
-        log.info("Wrote %s:\n  %s", path, "\n  ".join(lines))
+        log.info("Wrote %s to %s:\n  %s", name, folder, "\n  ".join(lines))
     return stored

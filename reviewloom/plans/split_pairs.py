@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from reviewloom.operators.splits import split_sizes, with_split
 from reviewloom.plans.reporting import publish_report
 from reviewloom.settings import SPLIT_SEED, SPLITS
-from reviewloom.sources.split_folders import read_splits, write_split
+from reviewloom.sources.filesystem import FileSystem
+from reviewloom.sources.split_folders import read_splits, replacing_splits, write_split
 
 log = logging.getLogger(__name__)
 
@@ -31,15 +32,21 @@ def split_and_save(
     """Replace the train, val and test folders of `output`, and report their sizes.
 
     Each folder is a filter of `pairs`, so nothing is shuffled and a product with very many pairs is
-    still written by many tasks. `pairs` must not be read from the folders that it replaces.
+    still written by many tasks.
     """
+    spark = pairs.sparkSession
+    replaced = tuple(f"{FileSystem(spark).qualified(output)}/{name}/" for name in SPLITS)
+    if any(file.startswith(replaced) for file in pairs.inputFiles()):
+        raise ValueError("The pairs are read from the folders that they would replace.")
+
     assigned = with_split(pairs, seed)
-    for name in SPLITS:
-        write_split(assigned.where(F.col("split") == name), output, name)
-        if on_split_written is not None:
-            on_split_written(name)
+    with replacing_splits(spark, output):
+        for name in SPLITS:
+            write_split(assigned.where(F.col("split") == name), output, name)
+            if on_split_written is not None:
+                on_split_written(name)
 
-    stored = read_splits(pairs.sparkSession, output)
+    stored = read_splits(spark, output)
     sizes = publish_report(split_sizes(stored), output, "split_sizes")
     log.info("Split %d distinct products.", sum(size.products for size in sizes.collect()))
     return SavedSplits(stored, sizes)

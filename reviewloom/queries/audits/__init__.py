@@ -31,7 +31,7 @@ def review_rejects(spark: SparkSession, data_dir: str, output: str | None = None
     """Quarantine every raw review that misses the product table, and list them with the reason."""
     inputs = Inputs(spark, data_dir)
     rejected = quality.rejected_reviews(inputs.raw_reviews(), inputs.listings())
-    quarantine = replace_table(rejected, output_folder(spark, output))
+    quarantine = replace_table(rejected, output_folder(spark, output), "rejected_reviews")
     return quarantine.select("product_id", "user_id", "timestamp", "word_count", "reason")
 
 

@@ -31,8 +31,9 @@ def product_rating_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_json_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish each product with its quotes as nested JSON lines, and read them back."""
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output)
+    inputs = Inputs(spark, data_dir)
     reviews = inputs.reviews()
     table = products.summarize_products(reviews, inputs.listings())
-    exports.write_product_documents(quotes.product_documents(reviews, table), folder)
+    documents = quotes.product_documents(reviews, table)
+    folder = exports.write_product_documents(documents, output_folder(spark, output))
     return exports.read_product_documents(spark, folder)

@@ -6,6 +6,7 @@ from reviewloom import schemas
 from reviewloom.operators import tokens, training
 from reviewloom.plans.prepare_training import export_training_set
 from reviewloom.queries.inputs import Inputs, output_folder
+from reviewloom.sources.tables import spread
 
 _LOCATION = schemas.PAIR_LOCATION.names
 
@@ -32,7 +33,7 @@ def token_lengths(
     spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
 ) -> DataFrame:
     """The model tokens in every training text, and how many lie beyond the limit of 512."""
-    texts = training.training_pairs(Inputs(spark, data_dir).stored_pairs())
+    texts = training.training_pairs(spread(Inputs(spark, data_dir).stored_pairs()))
     counted = tokens.with_token_counts(texts, tokenizer_file)
     return counted.select(*_LOCATION, "tokens", "over_limit", "tokens_cut")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StructField
 
 from reviewloom.functions.literals import constant
+from reviewloom.functions.matching import contains_word
 from reviewloom.functions.ratings import NEUTRAL_RATING
 from reviewloom.lexicons import DOMAIN_KEYWORDS
 from reviewloom.operators.columns import with_column_once
@@ -22,6 +23,7 @@ from reviewloom.operators.reviews import (
 from reviewloom.operators.skew import HotKeys
 from reviewloom.settings import MIN_REVIEWS, MIN_WORDS
 from reviewloom.sources.scratch import materialize
+from reviewloom.sources.tables import constant_table
 
 
 def field_completeness(table: DataFrame) -> DataFrame:
@@ -30,7 +32,7 @@ def field_completeness(table: DataFrame) -> DataFrame:
     # A long value is shuffled as its SHA-256, which no shorter value can equal.
     value = F.when(F.octet_length("value") < 64, F.col("value")).otherwise(F.sha2("value", 256))
     counts = cells.groupBy("column_name", value.alias("value")).agg(F.count("*").alias("copies"))
-    blanks = table.sparkSession.range(1).select(F.explode(F.lit(table.columns)).alias("column_name"))
+    blanks = constant_table(table.sparkSession, zip(table.columns), "column_name string")
 
     def rows_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("copies"))), F.lit(0))
@@ -152,19 +154,16 @@ def keyword_overmatch(
     `word_hits` have it as a whole word. `sole_hits` match no other keyword. `doubtful_hits` have no
     keyword as a whole word, like a chair that is let in by 'hair'.
     """
-    all_keywords = constant(sorted({keyword.lower() for keyword in keywords}), "array<string>")
-
-    def is_whole_word(keyword: Column) -> Column:
-        pattern = F.concat(F.lit(r"(?<![a-z0-9])\Q"), keyword, F.lit(r"\E(?![a-z0-9])"))
-        return F.regexp_like("search_text", pattern)
-
+    keywords = sorted({keyword.lower() for keyword in keywords})
+    all_keywords = constant(keywords, "array<string>")
     found = F.filter(all_keywords, lambda keyword: F.contains("search_text", keyword))
+    whole = F.filter("found", lambda keyword: contains_word(F.col("search_text"), keyword))
     hits = (
         with_column_once(with_search_text(project_listings(raw_listings)), "found", found)
-        .select("found", F.filter("found", is_whole_word).alias("whole"))
+        .select("found", whole.alias("whole"))
         .withColumn("keyword", F.explode("found"))
     )
-    blanks = raw_listings.sparkSession.range(1).select(F.explode(all_keywords).alias("keyword"))
+    blanks = constant_table(raw_listings.sparkSession, zip(keywords), "keyword string")
     return (
         hits.unionByName(blanks, allowMissingColumns=True)
         .groupBy("keyword")

@@ -31,9 +31,11 @@ def read_preview(spark: SparkSession, file: str) -> DataFrame:
     return spark.read.schema(schemas.PAIR).json(escape_glob(file), mode="FAILFAST")
 
 
-def write_product_documents(documents: DataFrame, folder: str) -> None:
-    """Replace a folder with one JSON line per row of `quotes.product_documents`."""
+def write_product_documents(documents: DataFrame, output: str) -> str:
+    """Publish `quotes.product_documents` as JSON lines in `output`. Returns their folder."""
+    folder = join_path(output, "products")
     documents.write.json(folder, mode="overwrite", ignoreNullFields=False)
+    return folder
 
 
 def read_product_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,6 +35,11 @@ class FileSystem:
         system, path = self._resolve(pattern)
         return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
+    def qualified(self, location: str) -> str:
+        """A location as a full URI, the form in which Spark names input files."""
+        system, path = self._resolve(location)
+        return system.makeQualified(path).toUri().toString()
+
     def read_text(self, file: str) -> str:
         """The content of a small UTF-8 file."""
         system, path = self._resolve(file)
@@ -42,9 +47,9 @@ class FileSystem:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, file: str, text: str) -> None:
-        """Create a small UTF-8 file, which must be new."""
+        """Set the content of a small UTF-8 file."""
         system, path = self._resolve(file)
-        with closing(system.create(path, False)) as stream:
+        with closing(system.create(path, True)) as stream:
             stream.write(text.encode())
 
     def copy(self, source: str, target: str) -> None:

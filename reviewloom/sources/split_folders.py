@@ -1,6 +1,7 @@
 """The stored data set: one folder of Parquet files per split."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,26 @@ from reviewloom.sources.tables import constant_table
 
 SPLIT_FILES = "*.parquet"
 
+_STATE_FILE = "_STATE"
+_COMPLETE = "complete"
+
+
+@contextmanager
+def replacing_splits(spark: SparkSession, root: str) -> Iterator[None]:
+    """Mark the data set as incomplete until the block, which writes its folders, has succeeded."""
+    files, state = FileSystem(spark), join_path(root, _STATE_FILE)
+    files.write_text(state, "incomplete")
+    yield
+    files.write_text(state, _COMPLETE)
+
+
+def require_complete(spark: SparkSession, root: str) -> None:
+    """Refuse a data set whose last run stopped halfway. One from another writer is trusted."""
+    files = FileSystem(spark)
+    for state in files.glob(join_path(escape_glob(root), _STATE_FILE)):
+        if files.read_text(state) != _COMPLETE:
+            raise RuntimeError(f"The run that writes {root} has not finished. Start it again.")
+
 
 def write_split(pairs: DataFrame, root: str, folder: str) -> None:
     """Replace one split folder with the pairs, in exactly the columns of `schemas.PAIR`."""

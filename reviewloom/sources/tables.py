@@ -21,14 +21,17 @@ TABLE_SCHEMAS = {
     "conversations": schemas.CONVERSATION_TURN,
 }
 
+_MAX_TASKS_PER_SPLIT = 8
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The file or folder `<name>.parquet` in `data_dir`."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(join_path(data_dir, f"{name}.parquet"))
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Overwrite a Parquet folder with the rows, and read them back."""
+def replace_table(rows: DataFrame, output: str, name: str) -> DataFrame:
+    """Write the rows as the Parquet table `name` in `output`, over any earlier one, and read it."""
+    path = join_path(output, name)
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
@@ -39,12 +42,17 @@ def spread(scan: DataFrame) -> DataFrame:
     A few megabytes of compressed text are one split but seconds of work. Large inputs pass
     through untouched.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores / 2 else scan
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if not 0 < splits < cores / 2:
+        return scan
+    return scan.repartition(min(cores, splits * _MAX_TASKS_PER_SPLIT))
 
 
-def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+def constant_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A few rows as a table inside the query plan. Reading it needs no Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     table = spark.range(1, numPartitions=1).select(F.inline(constant(records, ArrayType(schema))))
     return table if records else table.limit(0)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reviewloom import schemas
 from reviewloom.functions import chat, dates, hashing, json_text, matching, prices, ratings, text
 from reviewloom.functions.entities import decode_entities
-from reviewloom.lexicons import CONCERNS, SKIN_TYPES
+from reviewloom.lexicons import CONCERNS, SKIN_TYPES, WholeWord
 from tests.builders import frame
 
 
@@ -171,6 +171,12 @@ def test_phrases_are_literal_and_lists_may_be_empty(check):
     check(lambda value: matching.first_label(value, {}), {"abc": None})
 
 
+def test_a_whole_word_does_not_match_inside_another(check):
+    phrases = [WholeWord("Hair"), WholeWord("1+1 (x)")]
+    expected = {"chair, hair-dye": True, "chair hair2": False, "a 1+1 (x)": True, "11 x": False}
+    check(lambda value: matching.contains_any(value, phrases), expected)
+
+
 def test_days_are_utc(check):
     days = {946_684_800_000: date(2000, 1, 1), 4_102_444_799_999: date(2099, 12, 31)}
     check(dates.utc_day, days, "long")

@@ -11,6 +11,7 @@ from reviewloom.operators.splits import leaking_products
 from reviewloom.plans.audit_deliveries import audit_folders
 from reviewloom.plans.build_dataset import build_dataset, build_dataset_from_files
 from reviewloom.plans.prepare_training import export_training_set, prepare_training_text
+from reviewloom.plans.split_pairs import split_and_save
 from reviewloom.settings import SPLITS, DatasetSettings
 from tests.builders import (
     arrow_table,
@@ -101,6 +102,8 @@ def test_a_stopped_run_is_completed_by_starting_it_again(spark, dataset, tmp_pat
     with pytest.raises(InterruptedError):
         build_dataset(*arguments, on_split_written=stop)
     assert [split for split in SPLITS if (tmp_path / split).exists()] == ["train"]
+    with pytest.raises(RuntimeError, match="has not finished"):
+        prepare_training_text(spark, str(tmp_path), str(tmp_path / "training"))
     assert content(build_dataset(*arguments)) == content(dataset)
 
 
@@ -120,6 +123,14 @@ def test_without_reviews_the_job_fails_before_it_replaces_anything(spark, root,
     assert dataset.pairs.count() == 120
 
 
+def test_no_job_overwrites_its_own_input(spark, root, dataset):
+    with pytest.raises(ValueError, match="would replace"):
+        split_and_save(dataset.pairs, str(root / "out"))
+    with pytest.raises(ValueError, match="would overwrite"):
+        prepare_training_text(spark, str(root / "out"), f"file://{root}/out/")
+    assert dataset.pairs.count() == 120
+
+
 def test_settings_reach_every_stage(spark, tmp_path):
     settings = DatasetSettings(min_words=1, min_reviews=1_000, max_reviews=50)
     inputs = (raw_reviews(spark, REVIEWS), raw_listings(spark, LISTINGS))
@@ -138,7 +149,7 @@ def test_preparing_training_text_gates_before_it_caps(spark, tmp_path):
     prepared = prepare_training_text(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert set(bag(prepared.gate_counts)) == {("train", 5, 4), ("val", 0, 0), ("test", 0, 0)}
 
-    exported = export_training_set(prepared.texts, str(tmp_path / "export"), rows=3)
+    exported = export_training_set(prepared.texts, str(tmp_path / "out"), rows=3)
     texts = "".join(text for (text,) in exported.collect())
     assert [n for n in range(1, 6) if f"Is product {n} any good?" in texts] == [1, 3, 4]
 

@@ -84,6 +84,14 @@ def test_praise_that_complains_stays_if_there_is_no_other(cleaned):
     assert openings(quotes.top_quotes(cleaned(rows), None)) == [("positive", "A rash")]
 
 
+def test_a_quote_needs_ten_words_even_if_reviews_need_fewer(spark):
+    rows = [review(text="word " * words, helpful_vote=-words) for words in (9, 10)]
+    reviews = clean_reviews(raw_reviews(spark, rows), min_words=1)
+    (quote,) = quotes.top_quotes(reviews, None, min_reviews=2).collect()
+    described = products.describe_products(reviews, None, min_reviews=2).first()
+    assert quote.clean_text == described.pos_quote == " ".join(["word"] * 10)
+
+
 def test_the_ledger_gives_the_same_products_as_the_stages(spark, awkward_data):
     inputs, settings = Inputs(spark, awkward_data), DatasetSettings()
     ledger = build_ledger(inputs.raw_reviews(), inputs.raw_listings(), settings)
