@@ -128,7 +128,9 @@ def _templates(spark: SparkSession, path: str | None) -> Sequence[Template]:
     return templates_from_table(spark.read.schema(schemas.TEMPLATE).parquet(path))
 
 
-def _run_streams(spark: SparkSession, writers: Sequence[DataStreamWriter], every: str | None) -> None:
+def _run_streams(
+    spark: SparkSession, writers: Sequence[DataStreamWriter], every: str | None
+) -> None:
     if every is None:
         files.drain(*writers)
         return

@@ -1,4 +1,4 @@
-"""Phrase matching on text that is already in lower case.
+"""Phrase matching on a column, given by name, whose text is already in lower case.
 
 Phrases are found by plain byte search. On review text that is several times faster than one
 regular expression with the phrases as alternatives.
@@ -9,37 +9,43 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reviewloom.lexicons import Lexicon, WholeWord
+from reviewloom.functions.reuse import built_once
+from reviewloom.lexicons import Lexicon, Phrase, WholeWord
 
 
-def contains_any(lowered: Column, phrases: Iterable[str]) -> Column:
+def contains_any(lowered: str, phrases: Iterable[Phrase]) -> Column:
     """Whether any of the phrases occurs in the text."""
-    # Like a chain of ORs this stops at the first hit, but it stays flat however long the list is.
-    return F.lit(True).isin([_matches(lowered, phrase) for phrase in phrases])
+    return _contains_any(lowered, *phrases)
 
 
-def contains_word(lowered: Column, phrase: Column) -> Column:
+def contains_word(lowered: str, phrase: Column) -> Column:
     """Whether the phrase occurs with no letter a-z or digit directly before or after it."""
     literal = F.regexp_replace(phrase, r"\p{Punct}", r"\\$0")
     return F.regexp_like(lowered, F.concat(F.lit("(?<![a-z0-9])"), literal, F.lit("(?![a-z0-9])")))
 
 
-def _matches(lowered: Column, phrase: str) -> Column:
-    wanted = F.lit(phrase.lower())
-    found = F.contains(lowered, wanted)
-    return found & contains_word(lowered, wanted) if isinstance(phrase, WholeWord) else found
-
-
-def label_hits(lowered: Column, lexicon: Lexicon) -> list[Column]:
+def label_hits(lowered: str, lexicon: Lexicon) -> list[Column]:
     """One column per label, in order: the label if the text mentions it, else null."""
     return [F.when(contains_any(lowered, phrases), label) for label, phrases in lexicon.items()]
 
 
-def all_labels(lowered: Column, lexicon: Lexicon) -> Column:
+def all_labels(lowered: str, lexicon: Lexicon) -> Column:
     """Every label that the text mentions, in order and joined by commas; null if none."""
     return F.nullif(F.concat_ws(",", *label_hits(lowered, lexicon)), F.lit(""))
 
 
-def first_label(lowered: Column, lexicon: Lexicon) -> Column:
+def first_label(lowered: str, lexicon: Lexicon) -> Column:
     """The earliest label of the lexicon that the text mentions; null if none."""
     return F.coalesce(*label_hits(lowered, lexicon), F.lit(None).cast("string"))
+
+
+@built_once
+def _contains_any(lowered: str, *phrases: Phrase) -> Column:
+    # Like a chain of ORs this stops at the first hit, but it stays flat however long the list is.
+    return F.lit(True).isin([_contains(lowered, phrase) for phrase in phrases])
+
+
+def _contains(lowered: str, phrase: Phrase) -> Column:
+    wanted = F.lit(str(phrase).lower())
+    found = F.contains(lowered, wanted)
+    return found & contains_word(lowered, wanted) if isinstance(phrase, WholeWord) else found

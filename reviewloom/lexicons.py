@@ -7,7 +7,20 @@ given as a `WholeWord`.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-Lexicon = Mapping[str, Sequence[str]]
+
+@dataclass(frozen=True)
+class WholeWord:
+    """A phrase that matches only where no letter or digit adjoins it: 'hair', but not 'chair'."""
+
+    text: str
+
+    def __str__(self) -> str:
+        return self.text
+
+
+Phrase = str | WholeWord
+
+Lexicon = Mapping[str, Sequence[Phrase]]
 """Labels with the phrases that give them. Earlier labels win ties."""
 
 # Words in a title or category path that mark a listing as personal care.
@@ -49,18 +62,14 @@ COMPLAINTS = (
 )
 
 
-class WholeWord(str):
-    """A phrase that matches only where no letter or digit adjoins it: 'hair', but not 'chair'."""
-
-
 @dataclass(frozen=True)
 class Lexicons:
     """All phrase lists of one product domain."""
 
-    domain_keywords: Sequence[str]
+    domain_keywords: Sequence[Phrase]
     skin_types: Lexicon
     concerns: Lexicon
-    complaints: Sequence[str]
+    complaints: Sequence[Phrase]
 
 
 PERSONAL_CARE = Lexicons(DOMAIN_KEYWORDS, SKIN_TYPES, CONCERNS, COMPLAINTS)

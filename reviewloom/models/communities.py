@@ -16,25 +16,31 @@ from reviewloom.sources.scratch import Scratch
 PASSES = 4
 
 
-def taste_communities(
-    likes: DataFrame, scratch: Scratch, passes: int = PASSES, rows_per_shard: int = ROWS_PER_SHARD
-) -> DataFrame:
-    """Each product's `fans`, its `community` and that community's `volume` of likes.
+class Likes:
+    """A stored table of distinct `user_id` and `product_id`, measured once for repeated joins."""
 
-    `likes` is a stored table of distinct `user_id` and `product_id`. The result lives in `scratch`.
-    """
-    hot_products = HotKeys.find(likes, ["product_id"], rows_per_shard)
-    hot_shoppers = HotKeys.find(likes, ["user_id"], rows_per_shard)
-    all_likes = likes.count()
+    def __init__(self, rows: DataFrame, rows_per_shard: int = ROWS_PER_SHARD):
+        self.rows = rows
+        self.total = rows.count()
+        self.rows_per_shard = rows_per_shard
+        self.hot_products = HotKeys.find(rows, ["product_id"], rows_per_shard)
+        self.hot_shoppers = HotKeys.find(rows, ["user_id"], rows_per_shard)
 
-    products = likes.groupBy("product_id").agg(F.count("*").alias("fans"))
+    def with_product(self, products: DataFrame) -> DataFrame:
+        """The likes joined to a table by `product_id`."""
+        return self.hot_products.join(self.rows, products, "user_id")
+
+
+def taste_communities(likes: Likes, scratch: Scratch, passes: int = PASSES) -> DataFrame:
+    """Each product's `fans`, its `community` and that community's `volume` of likes."""
+    products = likes.rows.groupBy("product_id").agg(F.count("*").alias("fans"))
     products = products.withColumns({"community": F.col("product_id"), "volume": F.col("fans")})
     for number in range(passes):
-        placed = hot_products.join(likes, products, "user_id")
-        ballots = hot_shoppers.join(placed, _favourites(placed, number), "product_id")
-        moved = scratch.materialize(_elect(ballots, all_likes))
+        placed = likes.with_product(products)
+        ballots = likes.hot_shoppers.join(placed, _favourites(placed, number), "product_id")
+        moved = scratch.materialize(_elect(ballots, likes.total))
         volumes = moved.groupBy("community").agg(F.sum("fans").alias("volume"))
-        crowded = HotKeys.find(moved, ["community"], rows_per_shard)
+        crowded = HotKeys.find(moved, ["community"], likes.rows_per_shard)
         products = crowded.join(moved, volumes, "product_id")
     return products
 

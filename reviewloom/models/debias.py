@@ -1,9 +1,9 @@
 """Product ratings corrected for harsh or generous reviewers and for thin evidence.
 
 A rating is modelled as the overall mean plus an offset for the product and one for its author, with
-a ridge penalty on all offsets. Eliminating the authors leaves a linear system in the products. It is
-solved by conjugate gradients, which unlike alternating means also converges quickly when one author
-writes most of a product's reviews. The matrix is never formed: applying it takes two joins.
+a ridge penalty on all offsets. Eliminating the authors leaves a linear system in the products. It
+is solved by conjugate gradients, which unlike alternating means also converges quickly when one
+author writes most of a product's reviews. The matrix is never formed: applying it takes two joins.
 """
 
 from dataclasses import dataclass
@@ -29,7 +29,7 @@ def debiased_ratings(
     tolerance: float = TOLERANCE,
     rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
-    """Each product's plain `avg_rating` and `adjusted_rating`, the latter to a relative `tolerance`.
+    """Each product's plain `avg_rating`, and its `adjusted_rating` to a relative `tolerance`.
 
     Clean reviews without an author are left out.
     """

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reviewloom.functions.hashing import tie_breaker
 from reviewloom.functions.ratings import is_positive
-from reviewloom.models.communities import taste_communities
+from reviewloom.models.communities import Likes, taste_communities
 from reviewloom.models.evaluation import Learned, measured
 from reviewloom.operators.ordered import with_running_total
 from reviewloom.operators.reviews import identified_reviews
@@ -51,32 +51,25 @@ def recommend_products(raw_reviews: DataFrame) -> Learned:
     """Recommendations learned without the held-out likes. Quality is the share of those found."""
     with Scratch(raw_reviews.sparkSession) as scratch:
         likes = scratch.materialize(likes_with_holdout(raw_reviews))
-        offers = recommend(likes.where("NOT held_out").select(*_LIKE))
+        offers = recommend(Likes(likes.where("NOT held_out").select(*_LIKE)))
         trials = likes.where("held_out").join(offers, list(_LIKE), "left")
         hit_rate = F.try_divide(F.count("place"), F.count("*"))
         return measured(offers, "Share of likes that were recommended", trials.agg(hit_rate))
 
 
-def recommend(
-    likes: DataFrame, places: int = PLACES, rows_per_shard: int = ROWS_PER_SHARD
-) -> DataFrame:
-    """For each shopper in a stored table of distinct likes, `places` other products, best first."""
-    with Scratch(likes.sparkSession) as scratch:
-        products = taste_communities(likes, scratch, rows_per_shard=rows_per_shard)
-        charts = scratch.materialize(_charts(products, likes.count()))
-        interests = (
-            HotKeys.find(likes, ["product_id"], rows_per_shard)
-            .join(likes, charts, "user_id")
-            .groupBy("user_id", "chart")
-            .agg(F.count("*").alias("liked_there"))
-        )
-        wanted = _places_to_look_at(scratch.materialize(interests), places)
+def recommend(likes: Likes, places: int = PLACES) -> DataFrame:
+    """For each shopper, `places` products that they do not like yet, best first."""
+    with Scratch(likes.rows.sparkSession) as scratch:
+        charts = scratch.materialize(_charts(taste_communities(likes, scratch), likes.total))
+        by_chart = likes.with_product(charts).groupBy("user_id", "chart")
+        interests = scratch.materialize(by_chart.agg(F.count("*").alias("liked_there")))
+        wanted = _places_to_look_at(interests, places)
         candidates = (
-            HotKeys.find(wanted, ["chart", "chart_place"], rows_per_shard)
+            HotKeys.find(wanted, ["chart", "chart_place"], likes.rows_per_shard)
             .join(wanted, charts, "user_id")
             .selectExpr(*_LIKE, "overall_share + liked_there * community_share AS score")
         )
-        return materialize(_best_not_liked(candidates, likes, places))
+        return materialize(_best_not_liked(candidates, likes.rows, places))
 
 
 def _charts(products: DataFrame, all_likes: int) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from reviewloom.lexicons import DOMAIN_KEYWORDS
+from reviewloom.lexicons import DOMAIN_KEYWORDS, Phrase
 from reviewloom.operators.listings import clean_listings, with_placeholder_listing
 from reviewloom.operators.reviews import clean_reviews, identified_reviews
 from reviewloom.operators.skew import ROWS_PER_SHARD, HotKeys
@@ -15,7 +15,7 @@ def enrich_reviews(
     raw_reviews: DataFrame,
     raw_listings: DataFrame | None,
     min_words: int = MIN_WORDS,
-    keywords: Sequence[str] = DOMAIN_KEYWORDS,
+    keywords: Sequence[Phrase] = DOMAIN_KEYWORDS,
     rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
     """Each clean review of a listed product, with that product's clean listing.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewloom.functions.matching import contains_any
 from reviewloom.functions.prices import budget_tier, parse_price
-from reviewloom.lexicons import DOMAIN_KEYWORDS
+from reviewloom.lexicons import DOMAIN_KEYWORDS, Phrase
 from reviewloom.operators.columns import with_column_once
 
 LISTING_ORDER = ("product_title", "price_raw", "store", "categories_raw")
@@ -43,13 +43,13 @@ def with_search_text(listings: DataFrame) -> DataFrame:
 
 
 def assess_listings(
-    raw_listings: DataFrame, keywords: Sequence[str] = DOMAIN_KEYWORDS
+    raw_listings: DataFrame, keywords: Sequence[Phrase] = DOMAIN_KEYWORDS
 ) -> DataFrame:
     """Mark every listing with `has_title`, `in_domain` and, if it has an id too, `is_valid`."""
     marked = with_search_text(project_listings(raw_listings)).withColumns(
         {
             "has_title": F.coalesce(F.col("product_title") != "", F.lit(False)),
-            "in_domain": contains_any(F.col("search_text"), keywords),
+            "in_domain": contains_any("search_text", keywords),
         }
     )
     is_valid = F.col("product_id").isNotNull() & F.col("has_title") & F.col("in_domain")
@@ -68,7 +68,9 @@ def best_listings(listings: DataFrame, *within: str, **measures: Column) -> Data
 
 
 def clean_listings(
-    raw_listings: DataFrame, keywords: Sequence[str] = DOMAIN_KEYWORDS, within: Sequence[str] = ()
+    raw_listings: DataFrame,
+    keywords: Sequence[Phrase] = DOMAIN_KEYWORDS,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """One valid listing per product. Bad copies go first, so they never displace a good one."""
     return best_listings(assess_listings(raw_listings, keywords).where("is_valid"), *within)

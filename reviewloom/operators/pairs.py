@@ -14,6 +14,7 @@ from reviewloom.functions.chat import DATASET_PROMPT, full_chat
 from reviewloom.functions.hashing import md5_index
 from reviewloom.functions.prices import printable_price
 from reviewloom.functions.ratings import answer_class, nearest_percent, printed_rating
+from reviewloom.functions.reuse import built_once
 from reviewloom.functions.text import first_words, strip
 from reviewloom.wording import (
     ANSWER_CLASSES,
@@ -76,7 +77,7 @@ def build_pairs(
     The summary needs a quote. A pair whose question or answer comes out empty is left out.
     """
     has_quote = F.coalesce("pos_quote", "neg_quote").isNotNull()
-    pairs = F.array(*(_pair(qa_type, templates) for qa_type in QUESTION_SALTS))
+    pairs = F.array(*(_pair(qa_type, *templates) for qa_type in QUESTION_SALTS))
     return (
         answer_slots(products)
         .select("*", F.inline(pairs), F.lit("").alias("input"))
@@ -91,7 +92,8 @@ def with_chat_text(pairs: DataFrame, system_prompt: str = DATASET_PROMPT) -> Dat
     return pairs.withColumn("text", full_chat(F.col("instruction"), F.col("output"), system_prompt))
 
 
-def _pair(qa_type: str, templates: Sequence[Template]) -> Column:
+@built_once
+def _pair(qa_type: str, *templates: Template) -> Column:
     own = [template for template in templates if template.qa_type == qa_type]
     variants = [template for template in own if template.pair_field == "instruction"]
     pieces = [template for template in own if template.pair_field == "output"]

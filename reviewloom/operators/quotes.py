@@ -13,7 +13,7 @@ from reviewloom import schemas
 from reviewloom.functions.matching import contains_any
 from reviewloom.functions.ratings import polarity
 from reviewloom.functions.text import has_words
-from reviewloom.lexicons import COMPLAINTS
+from reviewloom.lexicons import COMPLAINTS, Phrase
 from reviewloom.operators.tags import with_lowered_text
 from reviewloom.settings import MIN_REVIEWS
 
@@ -34,7 +34,7 @@ def _side() -> Column:
     return F.when(is_quotable, polarity(F.col("rating"))).otherwise("neutral")
 
 
-def rank_quotes(candidates: DataFrame, complaints: Sequence[str] = COMPLAINTS) -> DataFrame:
+def rank_quotes(candidates: DataFrame, complaints: Sequence[Phrase] = COMPLAINTS) -> DataFrame:
     """The best positive and negative candidates of each product, numbered by `place`."""
     return _quotable(_shortlist(candidates, complaints, QUOTES_PER_POLARITY))
 
@@ -43,7 +43,7 @@ def top_quotes(
     reviews: DataFrame,
     listings: DataFrame | None,
     min_reviews: int = MIN_REVIEWS,
-    complaints: Sequence[str] = COMPLAINTS,
+    complaints: Sequence[Phrase] = COMPLAINTS,
 ) -> DataFrame:
     """The ranked quotes of each listed product with at least `min_reviews` clean reviews.
 
@@ -59,13 +59,13 @@ def top_quotes(
     return quotes if listings is None else quotes.join(listings, "product_id", "left_semi")
 
 
-def _shortlist(candidates: DataFrame, complaints: Sequence[str], length: int) -> DataFrame:
+def _shortlist(candidates: DataFrame, complaints: Sequence[Phrase], length: int) -> DataFrame:
     """The first `length` candidates per product and polarity.
 
     Spark applies the limit on the rank before the shuffle too, so a best-seller sends only that
     many rows from each task.
     """
-    complains = (F.col("polarity") == "positive") & contains_any(F.col("lowered"), complaints)
+    complains = (F.col("polarity") == "positive") & contains_any("lowered", complaints)
     best_first = Window.partitionBy("product_id", "polarity").orderBy(
         "complains", F.desc("helpful_vote"), "clean_text"
     )
@@ -86,14 +86,14 @@ def _quotable(shortlist: DataFrame) -> DataFrame:
     )
 
 
-def quote_measures(complaints: Sequence[str] = COMPLAINTS) -> list[Column]:
+def quote_measures(complaints: Sequence[Phrase] = COMPLAINTS) -> list[Column]:
     """Aggregates over `tags.ballots` for the first places of `rank_quotes`.
 
     Answers print one `pos_quote` and one `neg_quote`, and a running minimum finds them in the same
     pass as the product's other figures.
     """
     order = [(-F.col("helpful_vote").cast("long")).alias("by_votes"), F.col("clean_text")]
-    complains = contains_any(F.col("lowered"), complaints).alias("complains")
+    complains = contains_any("lowered", complaints).alias("complains")
     praise = F.when(_side() == "positive", F.struct(complains, *order))
     criticism = F.when(_side() == "negative", F.struct(*order))
     return [
@@ -103,7 +103,7 @@ def quote_measures(complaints: Sequence[str] = COMPLAINTS) -> list[Column]:
 
 
 def product_documents(
-    reviews: DataFrame, products: DataFrame, complaints: Sequence[str] = COMPLAINTS
+    reviews: DataFrame, products: DataFrame, complaints: Sequence[Phrase] = COMPLAINTS
 ) -> DataFrame:
     """Each product with its ranked quotes nested in `pos_quotes` and `neg_quotes`."""
     placed = F.struct("place", F.struct("helpful_vote", "clean_text").alias("quote"))

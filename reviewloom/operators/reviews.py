@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.functions.ratings import NEUTRAL_RATING
+from reviewloom.functions.reuse import built_once
 from reviewloom.functions.text import CLEANING_STEPS, has_words, word_count
 from reviewloom.operators.columns import with_column_once
 from reviewloom.settings import MIN_WORDS
@@ -30,13 +31,18 @@ def identified_reviews(raw_reviews: DataFrame) -> DataFrame:
 
 def with_clean_text(raw_reviews: DataFrame) -> DataFrame:
     """Add `product_id`, `clean_text` and `word_count` to every raw review."""
-    text = F.col("clean_text")
     reviews = with_product_id(raw_reviews).withColumn("clean_text", F.col("text"))
-    for step in CLEANING_STEPS:
-        reviews = reviews.withColumn("clean_text", step(text))
+    for step in _cleaning_steps():
+        reviews = reviews.withColumn("clean_text", step)
+    text = F.col("clean_text")
     return with_column_once(reviews, "clean_text", text).withColumn("word_count", word_count(text))
 
 
+@built_once
+def _cleaning_steps() -> tuple[Column, ...]:
+    return tuple(step(F.col("clean_text")) for step in CLEANING_STEPS)
+
+
 def is_complete() -> Column:
     """Whether a row of `with_clean_text` has both a product and a text."""
     return (F.col("product_id") != "") & F.col("clean_text").isNotNull()

@@ -18,7 +18,7 @@ def with_lowered_text(reviews: DataFrame) -> DataFrame:
 
 def with_skin_types(reviews: DataFrame, lexicon: Lexicon = SKIN_TYPES) -> DataFrame:
     """Add `skin_types`: every type that the review mentions, joined by commas, or null."""
-    labels = all_labels(F.col("lowered"), lexicon)
+    labels = all_labels("lowered", lexicon)
     return with_lowered_text(reviews).withColumn("skin_types", labels).drop("lowered")
 
 
@@ -29,7 +29,7 @@ def with_concern(reviews: DataFrame, lexicon: Lexicon = CONCERNS) -> DataFrame:
 
 def ballots(reviews: DataFrame, concerns: Lexicon = CONCERNS) -> DataFrame:
     """Reviews with the columns that votes are counted from: `lowered` and `concern`."""
-    return with_lowered_text(reviews).withColumn("concern", first_label(F.col("lowered"), concerns))
+    return with_lowered_text(reviews).withColumn("concern", first_label("lowered", concerns))
 
 
 def tag_votes(reviews: DataFrame, lexicons: Lexicons = PERSONAL_CARE) -> DataFrame:
@@ -37,7 +37,7 @@ def tag_votes(reviews: DataFrame, lexicons: Lexicons = PERSONAL_CARE) -> DataFra
 
     A review votes for each skin type that it mentions, but for one concern only.
     """
-    choices = [("skin_type", hit) for hit in label_hits(F.col("lowered"), lexicons.skin_types)]
+    choices = [("skin_type", hit) for hit in label_hits("lowered", lexicons.skin_types)]
     choices.append(("concern", F.col("concern")))
     votes = [F.struct(F.lit(kind).alias("kind"), label.alias("label")) for kind, label in choices]
     return (
@@ -54,7 +54,7 @@ def label_measures(lexicons: Lexicons = PERSONAL_CARE) -> list[Column]:
 
     The state is one counter per label, however many reviews the product has.
     """
-    skin_votes = [F.count(hit) for hit in label_hits(F.col("lowered"), lexicons.skin_types)]
+    skin_votes = [F.count(hit) for hit in label_hits("lowered", lexicons.skin_types)]
     concern_votes = [F.count_if(F.col("concern") == label) for label in lexicons.concerns]
     return [
         _winner(list(lexicons.skin_types), skin_votes).alias("skin_type"),

@@ -13,7 +13,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reviewloom.operators.ledger import build_ledger, ledger_products
 from reviewloom.operators.pairs import build_pairs, with_chat_text
@@ -73,10 +72,11 @@ def build_dataset(
         products = ledger_products(ledger, settings)
         pairs = with_chat_text(build_pairs(products, settings.templates))
         stored, sizes = split_and_save(pairs, output, settings.seed, on_split_written)
+        funnel = stage_funnel(ledger, products, stored)
         return Dataset(
             pairs=stored,
             preview_file=export_preview(stored, output, settings.preview_rows),
-            stage_funnel=publish_report(stage_funnel(ledger, products, stored), output, "stage_funnel"),
+            stage_funnel=publish_report(funnel, output, "stage_funnel"),
             split_sizes=sizes,
             profile=publish_report(dataset_profile(stored, products), output, "profile"),
         )

@@ -1,6 +1,6 @@
 """Ready-made queries over a data folder of Parquet tables (see `sources.tables`).
 
-Each is a function of `(spark, data_dir)` that returns a DataFrame. Those that write take an optional
-`output` folder and otherwise use a scratch one. Beside most lies a `.sql` file of the same name that
-states the result in plain DuckDB SQL, for the tests to compare it with.
+Each is a function of `(spark, data_dir)` that returns a DataFrame. Those that write take an
+optional `output` folder and otherwise use a scratch one. Beside most lies a `.sql` file of the same
+name that states the result in plain DuckDB SQL, for the tests to compare it with.
 """

@@ -40,6 +40,11 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_conflicts(Inputs(spark, data_dir).raw_reviews())
 
 
+def shared_review_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review texts pasted under several products, which cleaning keeps once for each."""
+    return quality.shared_texts(Inputs(spark, data_dir).reviews())
+
+
 def unmatched_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that fall out when reviews meet listings, why, and the reviews lost."""
     inputs = Inputs(spark, data_dir)

@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT *, if(json_valid(raw_line) AND ltrim(raw_line, E' \t') LIKE '{%', raw_line, NULL) AS object
+    SELECT *,
+           if(json_valid(raw_line) AND ltrim(raw_line, E' \t') LIKE '{%', raw_line, NULL) AS object
     FROM (SELECT 'reviews' AS source, * FROM review_lines
           UNION ALL SELECT 'meta', * FROM meta_lines)
 ), typed(source, member, kind) AS (

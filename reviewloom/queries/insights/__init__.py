@@ -57,6 +57,17 @@ def complaint_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return opinions.complaint_rates(inputs.reviews(), inputs.listings())
 
 
+def label_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How clearly each product's skin type and concern won their vote."""
+    return opinions.label_margins(Inputs(spark, data_dir).reviews())
+
+
+def verified_rating_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each product's rating and answer class would change with verified purchases only."""
+    inputs = Inputs(spark, data_dir)
+    return opinions.verified_rating_gap(inputs.reviews(), inputs.listings())
+
+
 def monthly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's rating month by month, and from when it has enough reviews for pairs."""
     return opinions.monthly_rating_trend(Inputs(spark, data_dir).reviews())

@@ -4,7 +4,8 @@ WITH tokens AS (
           FROM qa_templates)
 ), filled AS (
     SELECT product_id, qa_type, pair_field, seq, template_id, token_no,
-           try_cast(regexp_extract(token, '^\{(?:pos|neg):([0-9]+)\}$', 1) AS BIGINT) AS word_budget,
+           try_cast(regexp_extract(token, '^\{(?:pos|neg):([0-9]+)\}$', 1) AS BIGINT)
+               AS word_budget,
            string_split(if(token LIKE '{pos%', pos_quote, neg_quote), ' ') AS words,
            MAP {'{product_id}': product_id, '{title}': title, '{skin_type}': skin_type,
                 '{skin}': skin, '{problem}': problem, '{budget}': budget, '{price}': price,
@@ -26,7 +27,8 @@ WITH tokens AS (
 ), drafts AS (
     SELECT product_id, qa_type AS type,
            list(wording ORDER BY seq, template_id) FILTER (pair_field = 'instruction') AS questions,
-           string_agg(wording, '' ORDER BY seq, template_id) FILTER (pair_field = 'output') AS answer,
+           string_agg(wording, '' ORDER BY seq, template_id) FILTER (pair_field = 'output')
+               AS answer,
            md5(product_id || CASE qa_type WHEN 'user_aware_recommendation' THEN 'rec'
                                           WHEN 'reasoned_sentiment_summary' THEN 'sum'
                                           WHEN 'specific_reasoned_qa' THEN 'spec' END) AS digest,
@@ -37,7 +39,8 @@ WITH tokens AS (
 SELECT product_id, type,
        questions[(draw % len(questions)::UHUGEINT)::INTEGER + 1] AS instruction,
        '' AS input,
-       regexp_replace(answer, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g') AS output,
+       regexp_replace(answer, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g')
+           AS output,
        skin_type, problem, budget
 FROM drafts JOIN answer_slots USING (product_id)
 WHERE instruction <> '' AND output <> ''

@@ -1,7 +1,8 @@
 WITH matches AS (
     SELECT product_id, clean_text, lexicon, tag_label,
            row_number() OVER (
-               PARTITION BY product_id, clean_text, lexicon ORDER BY priority, tag_label) AS match_no
+               PARTITION BY product_id, clean_text, lexicon ORDER BY priority, tag_label
+           ) AS match_no
     FROM lowered_reviews
     JOIN tag_phrases ON contains(lowered, lower(replace(phrase, 'İ', 'i' || chr(775))))
 )

@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from reviewloom.functions.dates import is_plausible_time, utc_day
 from reviewloom.functions.matching import label_hits
-from reviewloom.lexicons import COMPLAINTS, SKIN_TYPES, Lexicon
-from reviewloom.operators.products import mean_rating, total_measures, with_listing
-from reviewloom.operators.tags import with_lowered_text
+from reviewloom.functions.ratings import answer_class, printed_rating
+from reviewloom.lexicons import COMPLAINTS, PERSONAL_CARE, SKIN_TYPES, Lexicon, Lexicons, Phrase
+from reviewloom.operators.products import (
+    mean_rating,
+    summarize_products,
+    total_measures,
+    with_listing,
+)
+from reviewloom.operators.tags import tag_votes, with_lowered_text
 from reviewloom.settings import MIN_REVIEWS
 
 
@@ -37,11 +43,11 @@ def rating_by_skin_type(
 def complaint_rates(
     reviews: DataFrame,
     listings: DataFrame | None,
-    complaints: Sequence[str] = COMPLAINTS,
+    complaints: Sequence[Phrase] = COMPLAINTS,
     min_reviews: int = MIN_REVIEWS,
 ) -> DataFrame:
     """How often each complaint phrase occurs per product, and how often in well-rated reviews."""
-    each_phrase = {phrase: (phrase,) for phrase in complaints}
+    each_phrase = {str(phrase): (phrase,) for phrase in complaints}
     return _mention_totals(reviews, listings, each_phrase, min_reviews).selectExpr(
         "product_id",
         "label AS phrase",
@@ -58,12 +64,11 @@ def _mention_totals(
 
     Every review also counts once under a null label, so one pass gives both.
     """
-    labels = F.array(F.lit(None).cast("string"), *label_hits(F.col("lowered"), lexicon))
+    labels = F.array(F.lit(None).cast("string"), *label_hits("lowered", lexicon))
+    of_product = Window.partitionBy("product_id").orderBy(F.asc_nulls_first("label"))
     whole_product = {
-        name: F.max(F.when(F.col("label").isNull(), F.col(total))).over(
-            Window.partitionBy("product_id")
-        )
-        for name, total in (("product_reviews", "review_count"), ("product_rating_sum", "rating_sum"))
+        "product_reviews": F.first("review_count").over(of_product),
+        "product_rating_sum": F.first("rating_sum").over(of_product),
     }
     totals = (
         with_lowered_text(reviews)
@@ -77,6 +82,48 @@ def _mention_totals(
     return with_listing(totals, listings)
 
 
+def label_margins(reviews: DataFrame, lexicons: Lexicons = PERSONAL_CARE) -> DataFrame:
+    """How clearly each product's skin type and concern were elected.
+
+    One vote is enough to win, and a tie goes by the order of the lexicon. A label `is_trusted` only
+    if it has at least two votes and more than the runner-up.
+    """
+    label_order = F.when(F.col("kind") == "concern", F.lit(list(lexicons.concerns))).otherwise(
+        F.lit(list(lexicons.skin_types))
+    )
+    winner_first = Window.partitionBy("product_id", "kind").orderBy(
+        F.desc("votes"), F.array_position(label_order, F.col("label"))
+    )
+    return (
+        tag_votes(reviews, lexicons)
+        .withColumn("runner_up_votes", F.lead("votes", default=0).over(winner_first))
+        .withColumn("place", F.row_number().over(winner_first))
+        .where("place = 1")
+        .withColumn("is_trusted", F.expr("votes >= 2 AND votes > runner_up_votes"))
+        .drop("place")
+    )
+
+
+def verified_rating_gap(
+    reviews: DataFrame, listings: DataFrame | None, min_reviews: int = MIN_REVIEWS
+) -> DataFrame:
+    """Each product's rating and answer class, beside those that verified purchases alone give."""
+    verified_rating = F.avg(F.when(F.col("verified_purchase"), F.col("rating")))
+    verified_class = answer_class(printed_rating(F.col("verified_rating")))
+    products = summarize_products(
+        reviews, listings, verified_rating.alias("verified_rating"), min_reviews=min_reviews
+    )
+    return products.select(
+        "product_id",
+        "review_count",
+        "verified_count",
+        "avg_rating",
+        "verified_rating",
+        answer_class(printed_rating(F.col("avg_rating"))).alias("answer_class"),
+        F.when(F.col("verified_count") > 0, verified_class).alias("verified_class"),
+    )
+
+
 def monthly_rating_trend(reviews: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFrame:
     """Each product's reviews and rating per UTC month and to date, and when it `qualifies`."""
     to_date = Window.partitionBy("product_id").orderBy("month_start")

@@ -9,7 +9,7 @@ from pyspark.sql.types import FractionalType, StructField
 from reviewloom.functions.literals import constant
 from reviewloom.functions.matching import contains_word
 from reviewloom.functions.ratings import NEUTRAL_RATING
-from reviewloom.lexicons import DOMAIN_KEYWORDS
+from reviewloom.lexicons import DOMAIN_KEYWORDS, Phrase
 from reviewloom.operators.columns import with_column_once
 from reviewloom.operators.listings import assess_listings, project_listings, with_search_text
 from reviewloom.operators.reviews import (
@@ -72,8 +72,21 @@ def duplicate_conflicts(raw_reviews: DataFrame, min_words: int = MIN_WORDS) -> D
     )
 
 
+def shared_texts(reviews: DataFrame) -> DataFrame:
+    """Clean texts that were posted under several products, and so count toward each of them."""
+    return (
+        reviews.groupBy("clean_text")
+        .agg(
+            F.count("*").alias("products"),
+            F.count_distinct("user_id").alias("reviewers"),
+            F.avg("rating").alias("avg_rating"),
+        )
+        .where(F.col("products") > 1)
+    )
+
+
 def unmatched_products(
-    reviews: DataFrame, raw_listings: DataFrame, keywords: Sequence[str] = DOMAIN_KEYWORDS
+    reviews: DataFrame, raw_listings: DataFrame, keywords: Sequence[Phrase] = DOMAIN_KEYWORDS
 ) -> DataFrame:
     """Products with clean reviews or a valid listing but not both: why, and the reviews lost."""
     reviewed = reviews.groupBy("product_id").agg(F.count("*").alias("reviews"))
@@ -147,17 +160,17 @@ def rejected_reviews(
 
 
 def keyword_overmatch(
-    raw_listings: DataFrame, keywords: Sequence[str] = DOMAIN_KEYWORDS
+    raw_listings: DataFrame, keywords: Sequence[Phrase] = DOMAIN_KEYWORDS
 ) -> DataFrame:
     """Per domain keyword, the listings that it matches and how far those matches can be trusted.
 
     `word_hits` have it as a whole word. `sole_hits` match no other keyword. `doubtful_hits` have no
     keyword as a whole word, like a chair that is let in by 'hair'.
     """
-    keywords = sorted({keyword.lower() for keyword in keywords})
+    keywords = sorted({str(keyword).lower() for keyword in keywords})
     all_keywords = constant(keywords, "array<string>")
     found = F.filter(all_keywords, lambda keyword: F.contains("search_text", keyword))
-    whole = F.filter("found", lambda keyword: contains_word(F.col("search_text"), keyword))
+    whole = F.filter("found", lambda keyword: contains_word("search_text", keyword))
     hits = (
         with_column_once(with_search_text(project_listings(raw_listings)), "found", found)
         .select("found", whole.alias("whole"))

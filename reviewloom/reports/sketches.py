@@ -51,8 +51,8 @@ def length_quantiles(raw_reviews: DataFrame, percentiles: Sequence[int] = PERCEN
 def heavy_products(raw_reviews: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """Every product with `share` of the raw reviews or more, with an estimated `review_count`.
 
-    Products slightly below the share may appear too. The ids are never shuffled: each core fills one
-    sketch, however many splits it reads, and only those are merged.
+    Products slightly below the share may appear too. The ids are never shuffled: each core fills
+    one sketch, however many splits it reads, and only those are merged.
     """
     if share <= 2 * _COUNT_ERROR:
         raise ValueError(f"Shares of {2 * _COUNT_ERROR} or less need an exact count.")

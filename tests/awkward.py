@@ -17,17 +17,18 @@ TIMES = [
 MOODS = [[5.0, 4.0, 4.5], [1.0, 2.0, 2.5, 4.0], [3.0, None], [0.0], [5.0, 5.0, 5.0, 3.5, 1.5, None]]
 
 FRAGMENTS = [
-    "OILY SKIN", "dry\xa0skin", "dry <b>skin</b>", "acne-prone", "wrin\u212ales", "sens\u0130tive skin",
-    "\u017fensitive skin", "afterglow", "SPF50", "vegan", "whatever", "smells awful", "breakouts",
-    "&amp;lt;", "&lt;br&gt;", "&copy2024", "&notit;", "&#146;", "&#x1F600;", "&#0;", "&#1;", "&zork;",
-    "R&D", "&#99999999999;", "&Tab;", "<a\nhref='x'>", "1 < 2", "<>", "[[VIDEOID:0f3a]]", "[IMG:1]",
-    "[a:1]", "\x1c", "\u200b", "\u2028", "\r\n", "{title}", "{pos:3}", "$1", "\\", '"', "3.4 oz",
-    "3x4 oz", "CRÈME", "\U0001f600", "\uff5e",
+    "OILY SKIN", "dry\xa0skin", "dry <b>skin</b>", "acne-prone", "wrin\u212ales",
+    "sens\u0130tive skin", "\u017fensitive skin", "afterglow", "SPF50", "vegan", "whatever",
+    "smells awful", "breakouts", "&amp;lt;", "&lt;br&gt;", "&copy2024", "&notit;", "&#146;",
+    "&#x1F600;", "&#0;", "&#1;", "&zork;", "R&D", "&#99999999999;", "&Tab;", "<a\nhref='x'>",
+    "1 < 2", "<>", "[[VIDEOID:0f3a]]", "[IMG:1]", "[a:1]", "\x1c", "\u200b", "\u2028", "\r\n",
+    "{title}", "{pos:3}", "$1", "\\", '"', "3.4 oz", "3x4 oz", "CRÈME", "\U0001f600", "\uff5e",
 ]
 
 TITLES = [
-    None, "", "   ", "Night Cream", "night cream", "\xa0 Serum {skin} $1 \\ \u2003", "Chair", "Lamp",
-    "Snail toy", "Body", "Body  wash", "\U0001f600" * 58 + "x Soap", "SPF50 LIP-GLOSS", "Mas\u212a",
+    None, "", "   ", "Night Cream", "night cream", "\xa0 Serum {skin} $1 \\ \u2003", "Chair",
+    "Lamp", "Snail toy", "Body", "Body  wash", "\U0001f600" * 58 + "x Soap", "SPF50 LIP-GLOSS",
+    "Mas\u212a",
 ]
 PRICES = [
     None, "", " None ", "nan", ".", "0", "0.00", "-5", ".5", "12.", "14.9999999", "15", "15", "30",
@@ -45,7 +46,9 @@ DETAILS = [
     "{'Skin Type':'Aging'}", '{"Skin Type":"Aging"', '{"Skin Type":"S\\u00e8che"}',
 ]
 
-QUESTIONS = [None, "", " \u2003", "Too short", " Ten chars! ", "\U0001f600" * 9, "Is  crème good?\n"]
+QUESTIONS = [
+    None, "", " \u2003", "Too short", " Ten chars! ", "\U0001f600" * 9, "Is  crème good?\n",
+]
 ANSWERS = [
     None, "", "你好", "x" * 29, "x" * 30, "é" + "x" * 29, "None\xa0skin " + "x" * 30,
     "None\u2028skin " + "x" * 30, "none skin " + "x" * 30, "word " * 400,
@@ -56,8 +59,8 @@ SKIN_LABELS = [None, "", "all", "dry", "Dry", "acne_prone", "anti-aging", "OILY"
 TEMPLATES = [
     (RECOMMENDATION, "instruction", "any", 1, "Buy {title}?"),
     (RECOMMENDATION, "instruction", "any", 0, " Is {title} worth {price}? "),
-    (RECOMMENDATION, "instruction", "positive", 0, "Why is {{title}} {unknown} {pos:} {pos:x} good?"),
-    (RECOMMENDATION, "output", "any", 0, "\u2003{title}: {rating} from {review_count}, 100%s $1 \\"),
+    (RECOMMENDATION, "instruction", "positive", 0, "Why {{title}} {unknown} {pos:} {pos:x}?"),
+    (RECOMMENDATION, "output", "any", 0, "\u2003{title}: {rating}/{review_count}, 100%s $1 \\"),
     (RECOMMENDATION, "output", "any", 1, " {pos:0}|{pos:1}|{pos:99999999999}"),
     (RECOMMENDATION, "output", "any", 1, ""),
     (RECOMMENDATION, "output", "negative", -1, "{neg:21} and {pos:2} \n"),
@@ -78,10 +81,11 @@ PHRASES = [
 ]
 
 ODD_LINES = [
-    "", " \t", "{}", "null", "7", '"text"', "[1]", "upstream failed", '{"rating": 4', '{"text": "cut',
-    "{'rating': 4}", '{"rating": "4.5", "average_rating": [4]}', '{"rating": "NaN", "Rating": 1}',
-    '{"helpful_vote": 2.5, "rating_number": 12.5}', '{"helpful_vote": 3000000000, "title": 10}',
-    '{"verified_purchase": 1, "timestamp": "today"}', '{"extra": {"rating": "x"}, "rating": 4}',
+    "", " \t", "{}", "null", "7", '"text"', "[1]", "upstream failed", '{"rating": 4',
+    '{"text": "cut', "{'rating': 4}", '{"rating": "4.5", "average_rating": [4]}',
+    '{"rating": "NaN", "Rating": 1}', '{"helpful_vote": 2.5, "rating_number": 12.5}',
+    '{"helpful_vote": 3000000000, "title": 10}', '{"verified_purchase": 1, "timestamp": "today"}',
+    '{"extra": {"rating": "x"}, "rating": 4}',
 ]
 
 
@@ -141,12 +145,13 @@ def awkward_tables(seed=1):
         }
 
     def lines(records):
-        names = ["part_1.jsonl", "part_10.jsonl", "part_2 b+%.jsonl", "part_3.jsonl.tmp", "old.jsonl"]
+        names = ["part_1.jsonl", "part_10.jsonl", "part_2 b+%.jsonl", "part_3.jsonl.tmp", "old"]
         content = ODD_LINES * 2 + [json.dumps(record) for record in records]
         return [(pick(names), number, line) for number, line in enumerate(content, start=1)]
 
     reviews, listings = [review() for _ in range(900)], [listing() for _ in range(130)]
-    turns = [(1, 0, "user", " Hi? "), (1, None, "user", ""), (2, 0, "User", "x"), (2, 1, "user", None)]
+    turns = [(1, 0, "user", " Hi? "), (1, None, "user", ""), (2, 0, "User", "x")]
+    turns += [(2, 1, "user", None), (3, 0, None, "x")]
     return {
         "reviews": [*reviews, *reviews[:40], {}, {}],
         "product_meta": [*listings, *listings[:10], {}],
@@ -155,5 +160,5 @@ def awkward_tables(seed=1):
         "stored_pairs": [pair(row_no) for row_no in range(1, 200)],
         "qa_templates": [(-number, *row) for number, row in enumerate(TEMPLATES)],
         "tag_phrases": [(number, *row) for number, row in enumerate(PHRASES)],
-        "conversations": [*turns, turns[0], (3, 0, None, "x")],
+        "conversations": [*turns, turns[0]],
     }

@@ -29,6 +29,11 @@ def review(opening="Plain", product="P1", **columns):
     return defaults | columns
 
 
+def opening_of(text):
+    """The `opening` that a review's text was built from."""
+    return text.removesuffix(f" {FILLER}")
+
+
 def reviews_of(product, ratings, opening="Plain"):
     """One distinct review of a product for each rating."""
     return [review(f"{opening} {n}", product, rating=stars) for n, stars in enumerate(ratings)]

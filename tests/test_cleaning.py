@@ -9,7 +9,8 @@ from tests.builders import FILLER, bag, listing, raw_listings, raw_reviews, revi
 
 
 def test_product_id_falls_back_to_the_variant(spark):
-    expected = {("P", "A"): "P", (None, "A"): "A", ("", "A"): "A", (" ", "A"): " ", ("", None): None}
+    expected = {("P", "A"): "P", (None, "A"): "A", ("", "A"): "A"}
+    expected |= {(" ", "A"): " ", ("", None): None}
     rows = raw_reviews(spark, [{"parent_asin": parent, "asin": asin} for parent, asin in expected])
     resolved = with_product_id(rows).collect()
     assert {(row.parent_asin, row.asin): row.product_id for row in resolved} == expected
@@ -102,7 +103,8 @@ def test_a_bad_listing_never_displaces_a_good_one(spark):
 
 
 def test_sharding_a_best_seller_changes_no_enriched_row(spark):
-    reviews = raw_reviews(spark, [*reviews_of("P1", [5.0] * 40), *reviews_of("P2", [1.0]), review(product="P3")])
+    rows = [*reviews_of("P1", [5.0] * 40), review(product="P2"), review(product="P3")]
+    reviews = raw_reviews(spark, rows)
     listings = raw_listings(spark, [listing("P1"), listing("P1"), listing("P2"), listing("P4")])
     sharded = enrich_reviews(reviews, listings, rows_per_shard=5)
     assert bag(sharded) == bag(enrich_reviews(reviews, listings))

@@ -47,8 +47,8 @@ def test_keeping_a_warehouse(run, rows_in):
     run("merge-reviews --warehouse ~/store ~/reviews/part_0.jsonl")
     assert "/reviews/0000000001-delta-" in run("compact --warehouse ~/store")
 
-    expected = {"reviews": 15, "products": 2, "quotes": 6, "pairs": 6, "daily_tags": 1, "spikes": 21}
-    for table, rows in expected.items():
+    sizes = {"reviews": 15, "products": 2, "quotes": 6, "pairs": 6, "daily_tags": 1, "spikes": 21}
+    for table, rows in sizes.items():
         run(f"read {table} --warehouse ~/store --save ~/saved/{table}")
         assert rows_in(f"saved/{table}") == rows
 

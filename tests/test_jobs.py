@@ -1,6 +1,5 @@
 """The batch jobs from files to files."""
 
-import logging
 import random
 
 import pyarrow.parquet as pq
@@ -108,8 +107,7 @@ def test_a_stopped_run_is_completed_by_starting_it_again(spark, dataset, tmp_pat
 
 
 def test_without_listings_the_job_warns_and_goes_on(spark, root, tmp_path, caplog):
-    with caplog.at_level(logging.WARNING):
-        built = build_dataset_from_files(spark, str(root / "reviews"), str(root / "no"), str(tmp_path))
+    built = build_dataset_from_files(spark, str(root / "reviews"), str(root / "no"), str(tmp_path))
     assert "No listings" in caplog.text
     pairs = built.pairs.collect()
     assert len(pairs) == 123
@@ -136,7 +134,8 @@ def test_settings_reach_every_stage(spark, tmp_path):
     inputs = (raw_reviews(spark, REVIEWS), raw_listings(spark, LISTINGS))
     built = build_dataset(*inputs, str(tmp_path), settings)
     stages = funnel(built)
-    assert (stages["reviews_loaded"][0], stages["after_length"][1], stages["pairs"][0]) == (50, 0, 0)
+    assert (stages["reviews_loaded"], stages["pairs"]) == ((50, None), (0, None))
+    assert stages["after_length"][1] == 0
     assert bag(built.profile, "measure", "row_count", "amount") == {("summary", 0, None): 2}
 
 

@@ -10,19 +10,25 @@ from pyspark.sql import functions as F
 
 from reviewloom.functions.hashing import is_held_out
 from reviewloom.models import centrality, debias, families, recommend, text_models
+from reviewloom.models.communities import Likes, taste_communities
 from reviewloom.operators.listings import clean_listings
 from reviewloom.operators.reviews import clean_reviews
 from reviewloom.queries import models as queries
 from reviewloom.queries.inputs import Inputs
+from reviewloom.sources.scratch import Scratch
 from tests.builders import bag, frame, listing, raw_listings, raw_reviews, reviews_of
 
 
+def by_product_number(rows):
+    return sorted(rows.collect(), key=lambda row: int(row.product_id))
+
+
 def test_families_follow_long_chains_and_hubs(spark):
     chain = [f"C{n:03}" for n in random.Random(2).sample(range(150), 150)]
     links = [*zip(chain, chain[1:]), *((f"V{n}", "hub") for n in range(100))]
     links += [("alone", None), ("", "single"), ("self", "self"), (None, None)]
     links += [("\U0001f600", "\uff5e"), ("\uff5e", "\U0001f600"), ("hub", None)]
-    reviews = raw_reviews(spark, [{"asin": asin, "parent_asin": parent} for asin, parent in links * 2])
+    reviews = raw_reviews(spark, [{"asin": one, "parent_asin": other} for one, other in links * 2])
 
     groups = [chain, ["hub", *(f"V{n}" for n in range(100))], ["\uff5e", "\U0001f600"]]
     groups += [["alone"], ["single"], ["self"]]
@@ -50,7 +56,7 @@ def test_page_rank_is_within_its_tolerance_of_the_dense_solution(spark):
     exact = np.linalg.solve(np.eye(60) - 0.85 * moves.T, np.full(60, 0.15 / 60))
 
     table = frame(spark, [map(str, link) for link in links], "product_id string, target string")
-    ranked = sorted(centrality.page_rank(table, rows_per_shard=20).collect(), key=lambda r: int(r[0]))
+    ranked = by_product_number(centrality.page_rank(table, rows_per_shard=20))
     assert [row.score for row in ranked] == pytest.approx(exact, rel=centrality.TOLERANCE)
     assert sum(row.score for row in ranked) == pytest.approx(1)
     assert [row.in_links for row in ranked] == list(adjacency.sum(axis=0))
@@ -69,9 +75,10 @@ def test_debiased_ratings_are_within_their_tolerance_of_the_dense_solution(spark
     offsets = np.linalg.solve(design.T @ design + 5 * np.eye(50), design.T @ (stars - stars.mean()))
 
     reviews = [(str(product), str(author), float(rating)) for product, author, rating in rows]
-    table = frame(spark, [*reviews, ("99", None, 5.0)], "product_id string, user_id string, rating float")
-    solved = debias.debiased_ratings(table, rows_per_shard=10).orderBy(F.col("product_id").cast("int"))
-    _, counts, _, adjusted = zip(*solved.collect())
+    reviews.append(("99", None, 5.0))
+    table = frame(spark, reviews, "product_id string, user_id string, rating float")
+    solved = by_product_number(debias.debiased_ratings(table, rows_per_shard=10))
+    _, counts, _, adjusted = zip(*solved)
     assert adjusted == pytest.approx(stars.mean() + offsets[:20], rel=debias.TOLERANCE)
     assert list(counts) == list(design[:, :20].sum(axis=0))
 
@@ -87,13 +94,14 @@ def test_polarity_is_learned_from_text(spark, sample_data):
 
 
 def test_held_out_labels_do_not_reach_the_model(spark, awkward_data):
-    reviews = Inputs(spark, awkward_data).reviews()
-    mirrored = F.when(is_held_out(F.col("product_id")), 6 - F.col("rating")).otherwise(F.col("rating"))
-    scores, mirrored_scores = (
-        {row[:2]: row.score for row in text_models.learn_review_polarity(rows).predictions.collect()}
-        for rows in (reviews, reviews.withColumn("rating", mirrored))
-    )
-    assert scores == pytest.approx(mirrored_scores)
+    def scores(rating):
+        reviews = Inputs(spark, awkward_data).reviews().withColumn("rating", rating)
+        learned = text_models.learn_review_polarity(reviews)
+        return {row[:2]: row.score for row in learned.predictions.collect()}
+
+    stars = F.col("rating")
+    mirrored = F.when(is_held_out(F.col("product_id")), 6 - stars).otherwise(stars)
+    assert scores(stars) == pytest.approx(scores(mirrored))
 
 
 def test_predicted_ratings_beat_the_mean_and_fill_only_the_gaps(spark, sample_data):
@@ -120,7 +128,7 @@ def test_with_one_outcome_the_prediction_is_that_outcome(spark):
     listings = clean_listings(raw_listings(spark, [listing("P1", price="99")]))
     assert bag(text_models.learn_review_polarity(reviews).predictions, "predicted") == {(1,): 2}
     assert bag(text_models.learn_missing_ratings(reviews).predictions, "filled_rating") == {(5,): 2}
-    assert bag(text_models.learn_budget_tier(listings).predictions, "predicted_tier") == {("high",): 1}
+    assert text_models.learn_budget_tier(listings).predictions.first().predicted_tier == "high"
 
 
 def test_recommendations_beat_popularity_on_held_out_likes(spark, sample_data):
@@ -153,11 +161,34 @@ def test_recommendations_beat_popularity_on_held_out_likes(spark, sample_data):
     assert hits > 1.25 * popular_hits
 
 
+def test_recommendations_equal_scoring_every_product_for_every_shopper(spark):
+    draw = random.Random(8)
+    liked = {
+        f"U{n}": {f"P{n % 4}-{draw.randrange(25)}" for _ in range(1 + n % 7)} | {f"hit {n % 3}"}
+        for n in range(300)
+    }
+    rows = [(user, product) for user, products in liked.items() for product in sorted(products)]
+    likes = Likes(frame(spark, rows, "user_id string, product_id string"))
+    catalogue = {row.product_id: row for row in taste_communities(likes, Scratch(spark)).collect()}
+
+    def score(user, product):
+        entry = catalogue[product]
+        nearby = sum(catalogue[other].community == entry.community for other in liked[user])
+        return entry.fans / len(rows) + nearby * entry.fans / (entry.volume + 50)
+
+    offers = defaultdict(list)
+    for user, _, product in sorted(recommend.recommend(likes).collect()):
+        offers[user].append(score(user, product))
+    for user, products in liked.items():
+        best = sorted((score(user, other) for other in catalogue.keys() - products), reverse=True)
+        assert offers[user] == pytest.approx(best[:10])
+
+
 def test_a_shopper_who_likes_nearly_everything_is_offered_the_rest(spark):
     likes = [("collector", f"P{n}") for n in range(2_500)]
     likes += [("other", f"P{n}") for n in range(2_490, 2_503)]
-    table = frame(spark, likes, "user_id string, product_id string")
-    offers = recommend.recommend(table, rows_per_shard=100).toPandas().groupby("user_id").product_id
+    table = Likes(frame(spark, likes, "user_id string, product_id string"), rows_per_shard=100)
+    offers = recommend.recommend(table).toPandas().groupby("user_id").product_id
     assert set(offers.get_group("collector")) == {"P2500", "P2501", "P2502"}
     assert offers.get_group("other").nunique() == 10
 

@@ -13,7 +13,7 @@ from reviewloom.operators.reviews import clean_reviews
 from reviewloom.queries.inputs import Inputs
 from reviewloom.queries.statements import statement
 from reviewloom.settings import DatasetSettings
-from tests.builders import FILLER, bag, listing, raw_listings, raw_reviews, review, reviews_of
+from tests.builders import bag, listing, opening_of, raw_listings, raw_reviews, review, reviews_of
 from tests.comparison import assert_matches_sql
 
 
@@ -24,7 +24,7 @@ def cleaned(spark):
 
 def openings(ranked):
     ordered = ranked.orderBy("product_id", "polarity", "place").collect()
-    return [(row.polarity, row.clean_text.removesuffix(f" {FILLER}")) for row in ordered]
+    return [(row.polarity, opening_of(row.clean_text)) for row in ordered]
 
 
 def test_only_listed_products_with_five_clean_reviews_are_summarized(spark, cleaned):
@@ -80,7 +80,8 @@ def test_praise_that_complains_is_dropped_but_criticism_is_not(cleaned):
 
 
 def test_praise_that_complains_stays_if_there_is_no_other(cleaned):
-    rows = [review("A rash"), *reviews_of("P1", [3.0] * 4), *reviews_of("few", [5.0, 5.0, 1.0, 3.0])]
+    rows = [review("A rash"), *reviews_of("P1", [3.0] * 4)]
+    rows += reviews_of("few", [5.0, 5.0, 1.0, 3.0])
     assert openings(quotes.top_quotes(cleaned(rows), None)) == [("positive", "A rash")]
 
 

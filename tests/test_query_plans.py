@@ -28,7 +28,8 @@ TEXT_QUERIES = [
 @pytest.fixture
 def plan_of(spark, sample_data, configure, capsys):
     """A query's plan as it would be if no table were small enough to broadcast."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 999})
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    configure({"spark.sql.maxMetadataStringLength": 999})
 
     def explain(name):
         QUERIES[name](spark, sample_data).explain()

@@ -30,13 +30,11 @@ def test_histograms_agree_with_numpy(spark, values):
 
 
 def test_alternatives_agree_with_comparing_every_pair(spark):
-    draw = random.Random(5)
+    pick = random.Random(5).choice
     prices = [None, float("inf"), *(n / 4 for n in range(1, 60)), *[20.0] * 30, 1e6]
     needs = ["dry"] * 20 + ["oily"] * 2 + [f"rare {n}" for n in range(3)]
-    rows = [
-        (f"P{n}", draw.choice(needs), "spf", draw.choice(prices), draw.choice([1.0, 3.5, 4.5]), n % 3)
-        for n in range(400)
-    ]
+    ratings = [1.0, 3.5, 4.5]
+    rows = [(f"P{n}", pick(needs), "spf", pick(prices), pick(ratings), n % 3) for n in range(400)]
     columns = "product_id string, skin string, problem string, price_num float, avg_rating double"
     found = advice.better_alternatives(frame(spark, rows, f"{columns}, review_count long"))
 
@@ -107,7 +105,8 @@ def test_distinct_reviewers_are_close_to_the_exact_count(spark, request, data):
 def test_length_quantiles_have_the_right_rank(spark, request, data):
     folder = request.getfixturevalue(data)
     lengths = defaultdict(list)
-    for row in with_clean_text(read_table(spark, folder, "reviews")).where("word_count > 0").collect():
+    reviews = with_clean_text(read_table(spark, folder, "reviews"))
+    for row in reviews.where("word_count > 0").collect():
         stars = 3 if row.rating is None else row.rating
         side = "positive" if stars >= 4 else "negative" if stars <= 2 else "neutral"
         lengths[side].append(row.word_count)
@@ -116,7 +115,7 @@ def test_length_quantiles_have_the_right_rank(spark, request, data):
     for side, pct, words in quantiles:
         observed = np.array(lengths[side])
         assert words in observed
-        assert 100 * np.mean(observed < words) - 0.1 <= pct <= 100 * np.mean(observed <= words) + 0.1
+        assert np.mean(observed < words) - 0.001 <= pct / 100 <= np.mean(observed <= words) + 0.001
 
 
 def test_heavy_products_stand_out_among_more_ids_than_counters(spark):

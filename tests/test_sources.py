@@ -22,7 +22,7 @@ from tests.builders import bag, listing, pair, stored_pairs, write_jsonl
 def test_no_line_fails_a_read(spark, tmp_path):
     # Made-up lines, most of them damaged on purpose.
     expected = {
-        '{"images": [{"a": 1.50}, "\\u00e9"], "rating": 4}': (4.0, None, '[{"a": 1.50}, "\\u00e9"]'),
+        '{"images": [{"\\u00e9": 1.50}], "rating": 4}': (4.0, None, '[{"\\u00e9": 1.50}]'),
         '{"rating": "4.5", "helpful_vote": 2, "images": "\\u00e9"}': (None, 2, "é"),
         '{"rating": 1, "helpful_vote": 3000000000, "images": 12.50}': (1.0, None, "12.50"),
         '{"rating": "NaN", "helpful_vote": 2.5, "Images": 1, "images": true}': (None, None, "true"),

@@ -32,7 +32,8 @@ def test_a_split_depends_on_the_id_and_the_seed_alone(many_products):
 
 
 def test_split_sizes_cover_empty_folders(spark):
-    rows = [pair(1, text="t"), pair(2, product_id="P1"), pair(3, product_id=None), pair(folder="val")]
+    rows = [pair(1, text="t"), pair(2, product_id="P1"), pair(3, product_id=None)]
+    rows.append(pair(folder="val"))
     assert set(bag(split_sizes(stored_pairs(spark, rows)))) == {
         ("train", 3, 1, 1, 75.0),
         ("val", 1, 1, 0, 25.0),

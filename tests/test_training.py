@@ -1,6 +1,5 @@
 """The gate, the fine-tuning text and its token counts."""
 
-import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from reviewloom.functions.chat import END_OF_TURN, TUNING_PROMPT
