@@ -3,12 +3,11 @@
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.functions.hashing import uniform_draw
 from reviewloom.settings import SPLIT_SEED, SPLIT_SHARES, SPLITS
-from reviewloom.sources.tables import constant_table
 
 
 def with_split(
@@ -28,26 +27,26 @@ def with_split(
 
 def split_sizes(stored_pairs: DataFrame, folders: Sequence[str] = SPLITS) -> DataFrame:
     """For each of `folders`, even an empty one: its pairs, products, texts and share of pairs."""
-    sizes = (
+    by_product = (
         stored_pairs.where(F.col("folder").isin(*folders))
-        .groupBy("folder")
-        .agg(
-            F.count("*").alias("pairs"),
-            F.count_distinct("product_id").alias("products"),
-            F.count("text").alias("with_text"),
-        )
+        .groupBy("folder", "product_id")
+        .agg(F.count("*").alias("pairs"), F.count("text").alias("with_text"))
+        .withColumn("products", F.col("product_id").isNotNull().cast("long"))
     )
-    zeros = constant_table(sizes.sparkSession, [(name, 0, 0, 0) for name in folders], sizes.schema)
-    complete = (
-        sizes.unionByName(zeros)
-        .groupBy("folder")
-        .agg(*(F.sum(name).alias(name) for name in ("pairs", "products", "with_text")))
-    )
-    share = F.try_divide(F.col("pairs") * 100, "all_pairs")
+
+    def size_of(folder: str) -> Column:
+        sums = [
+            F.coalesce(F.sum(F.when(F.col("folder") == folder, F.col(name))), F.lit(0)).alias(name)
+            for name in ("pairs", "products", "with_text")
+        ]
+        return F.struct(F.lit(folder).alias("folder"), *sums)
+
+    sizes = F.array(*map(size_of, folders))
     return (
-        complete.agg(F.collect_list(F.struct("*")).alias("rows"), F.sum("pairs").alias("all_pairs"))
-        .select(F.inline("rows"), "all_pairs")
-        .select(*complete.columns, F.coalesce(share, F.lit(0.0)).alias("share_pct"))
+        by_product.agg(sizes.alias("sizes"), F.sum("pairs").alias("all_pairs"))
+        .select(F.inline("sizes"), "all_pairs")
+        .withColumn("share_pct", F.expr("coalesce(100 * pairs / all_pairs, 0)"))
+        .drop("all_pairs")
     )
 
 

@@ -24,9 +24,10 @@ from tests.builders import (
     write_jsonl,
 )
 
+# These forty ids fall into all three splits.
 REVIEWS = [
-    *(row for n in range(40) for row in reviews_of(f"P{n}", [5.0, 4.0, 4.0, 3.0, 1.0 + n % 5])),
-    *reviews_of("P0", [5.0]),
+    *(row for n in range(40) for row in reviews_of(f"A{n}", [5.0, 4.0, 4.0, 3.0, 1.0 + n % 5])),
+    *reviews_of("A0", [5.0]),
     *reviews_of("few", [5.0] * 4),
     *reviews_of("lamp", [5.0] * 5),
     review(text="Too short"),
@@ -34,8 +35,8 @@ REVIEWS = [
     review(product=None),
 ]
 LISTINGS = [
-    *(listing(f"P{n}") for n in range(40)),
-    listing("P0"),
+    *(listing(f"A{n}") for n in range(40)),
+    listing("A0"),
     listing("few"),
     listing("unreviewed"),
     listing("lamp", title="Lamp"),
