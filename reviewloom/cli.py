@@ -16,7 +16,7 @@ from reviewloom.plans.build_dataset import build_dataset_from_files
 from reviewloom.plans.prepare_training import export_training_set, prepare_training_text
 from reviewloom.plans.preview import explore_preview
 from reviewloom.queries.catalog import QUERIES
-from reviewloom.sources.filesystem import join_path
+from reviewloom.sources.filesystem import FileSystem, join_path
 from reviewloom.streaming import files, trends
 from reviewloom.streaming.reviews import keep_reviews_current
 from reviewloom.streaming.training import route_training_text
@@ -27,6 +27,9 @@ Arguments = argparse.Namespace
 
 _SHOWN_ROWS = 50
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -46,7 +49,8 @@ def _build_dataset(spark: SparkSession, arguments: Arguments) -> None:
         seed=arguments.seed,
         templates=_templates(spark, arguments.templates),
     )
-    build_dataset_from_files(spark, arguments.reviews, arguments.listings, arguments.output, chosen)
+    folders = (arguments.reviews, arguments.listings, arguments.output)
+    build_dataset_from_files(spark, *folders, chosen, resume=arguments.resume)
 
 
 def _prepare_training(spark: SparkSession, arguments: Arguments) -> None:
@@ -87,17 +91,19 @@ def _merge_reviews(spark: SparkSession, arguments: Arguments) -> None:
 
 def _read(spark: SparkSession, arguments: Arguments) -> None:
     """Show or save the current rows of a warehouse table."""
-    _deliver(Warehouse(spark, arguments.warehouse).read(arguments.table), arguments.save)
+    _deliver(_existing_warehouse(spark, arguments).read(arguments.table), arguments.save)
 
 
 def _compact(spark: SparkSession, arguments: Arguments) -> None:
     """Compact a warehouse's tables, and list the folders that can then be deleted."""
-    for folder in Warehouse(spark, arguments.warehouse).compact():
+    for folder in _existing_warehouse(spark, arguments).compact():
         print(folder)
 
 
 def _stream_reviews(spark: SparkSession, arguments: Arguments) -> None:
     """Keep a warehouse current while review files land in a folder."""
+    # The weekly counts grow with the data, so by default they are kept off the heap.
+    spark.conf.set(_STATE_STORE, spark.conf.get(_STATE_STORE, _ROCKS_DB))
     warehouse, checkpoint = _warehouse(spark, arguments), partial(join_path, arguments.checkpoint)
     stream = files.watch_review_files(spark, arguments.reviews, arguments.files_per_batch)
     writers = [
@@ -122,6 +128,12 @@ def _warehouse(spark: SparkSession, arguments: Arguments) -> Warehouse:
     return Warehouse(spark, arguments.warehouse, chosen)
 
 
+def _existing_warehouse(spark: SparkSession, arguments: Arguments) -> Warehouse:
+    if not FileSystem(spark).exists(arguments.warehouse):
+        raise FileNotFoundError(f"There is no warehouse at {arguments.warehouse}.")
+    return Warehouse(spark, arguments.warehouse)
+
+
 def _templates(spark: SparkSession, path: str | None) -> Sequence[Template]:
     if path is None:
         return DEFAULT_TEMPLATES
@@ -191,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--min-reviews", type=int, default=settings.MIN_REVIEWS, help="per product (%(default)s)")
     add("--max-reviews", type=int, help="cap on raw reviews for a trial run (default: none)")
     add("--seed", type=int, default=settings.SPLIT_SEED, help="of the split (%(default)s)")
+    add("--resume", action="store_true", help="finish a stopped run without rescanning its input")
 
     add = command("prepare-training", _prepare_training, dataset, output)
     add("--rows", type=int, default=settings.TRAINING_ROWS, help="to export (%(default)s)")

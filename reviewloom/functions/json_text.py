@@ -17,9 +17,9 @@ def is_json_object(text: Column) -> Column:
     that must end in the text's own hash exposes anything that trails it.
     """
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
-    values = F.from_json(sealed, "array<string>", STRICT_JSON)
-    return F.coalesce(text.rlike(r"\A\s*\{") & (F.get(values, 1) == seal), F.lit(False))
+    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    seals = F.from_json(sealed, "array<struct<seal:string>>", STRICT_JSON)["seal"]
+    return F.coalesce(text.rlike(r"\A\s*\{") & (F.get(seals, 1) == seal), F.lit(False))
 
 
 def fits_schema(text: Column, schema: StructType) -> Column:

@@ -36,6 +36,9 @@ def first_stored_rows(rows: DataFrame, count: int) -> DataFrame:
 def _take_first(
     rows: DataFrame, count: int, block: Sequence[Column], order: Sequence[str]
 ) -> DataFrame:
+    """The first rows by `block`, then `order`. Only the leading blocks' sizes are collected."""
+    if count < 0:
+        raise ValueError(f"A cap cannot be negative: {count}.")
     position = F.struct(*block)
     sizes = rows.groupBy(position.alias("block")).count().orderBy("block").limit(count + 1)
     remaining = count

@@ -3,11 +3,13 @@
     <output>/train, val, test        the pairs as snappy Parquet
     <output>/sample_preview.jsonl    the first train pairs, for people to read
     <output>/report/<name>           stage_funnel, split_sizes and profile, as Parquet
+    <output>/ledger                  one row per product, from which all of the above is derived
 
-The input is scanned once, into the ledger; every output is derived from that. Each output replaces
-its predecessor and none depends on row order, so a run that stopped is simply started again.
+The input is scanned once, into the ledger. Each output replaces its predecessor and none depends on
+row order, so a run that stopped is simply started again.
 """
 
+import hashlib
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -24,10 +26,14 @@ from reviewloom.reports.funnel import stage_funnel
 from reviewloom.reports.profile import dataset_profile
 from reviewloom.settings import DatasetSettings
 from reviewloom.sources.deliveries import read_listings_if_any, read_reviews
-from reviewloom.sources.scratch import Scratch
+from reviewloom.sources.filesystem import FileSystem, escape_glob, join_path
+from reviewloom.sources.split_folders import is_unfinished
+from reviewloom.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
 
+_LEDGER = "ledger"
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -46,6 +52,8 @@ def build_dataset_from_files(
     listings_folder: str | None,
     output: str,
     settings: DatasetSettings = DatasetSettings(),
+    *,
+    resume: bool = False,
 ) -> Dataset:
     """Run the job on folders of JSONL files. The reviews must exist; the listings need not."""
     raw_reviews = read_reviews(spark, reviews_folder)
@@ -54,7 +62,7 @@ def build_dataset_from_files(
     raw_listings = read_listings_if_any(spark, listings_folder)
     if raw_listings is None:
         log.warning("No listings in %s: every product gets placeholder details.", listings_folder)
-    return build_dataset(raw_reviews, raw_listings, output, settings)
+    return build_dataset(raw_reviews, raw_listings, output, settings, resume=resume)
 
 
 def build_dataset(
@@ -62,21 +70,47 @@ def build_dataset(
     raw_listings: DataFrame | None,
     output: str,
     settings: DatasetSettings = DatasetSettings(),
+    *,
+    resume: bool = False,
     on_split_written: Callable[[str], None] | None = None,
 ) -> Dataset:
-    """Run the job on tables of raw rows. `on_split_written` hears of each finished folder."""
+    """Run the job on tables of raw rows. `on_split_written` hears of each finished folder.
+
+    With `resume`, the input is not scanned again if the last run stopped while writing the splits
+    and had the same settings and file names. The caller vouches that the rows are the same too.
+    """
+    ledger = _store_ledger(raw_reviews, raw_listings, output, settings, resume)
+    products = ledger_products(ledger, settings)
+    pairs = with_chat_text(build_pairs(products, settings.templates))
+    stored, sizes = split_and_save(pairs, output, settings.seed, on_split_written)
+    profile = dataset_profile(stored, products)
+    return Dataset(
+        pairs=stored,
+        preview_file=export_preview(stored, output, settings.preview_rows),
+        stage_funnel=publish_report(stage_funnel(ledger, products, stored), output, "stage_funnel"),
+        split_sizes=sizes,
+        profile=publish_report(profile, output, "profile", logged="measure IN ('type', 'summary')"),
+    )
+
+
+def _store_ledger(
+    raw_reviews: DataFrame,
+    raw_listings: DataFrame | None,
+    output: str,
+    settings: DatasetSettings,
+    resume: bool,
+) -> DataFrame:
+    spark = raw_reviews.sparkSession
+    files, folder = FileSystem(spark), join_path(output, _LEDGER)
+    stamp_file = join_path(folder, "_STAMP")
+    names = [sorted(rows.inputFiles()) for rows in (raw_reviews, raw_listings) if rows is not None]
+    stamp = hashlib.sha256(repr((settings, names)).encode()).hexdigest()
+    if resume and is_unfinished(spark, output) and files.read_text(stamp_file) == stamp:
+        log.info("Resuming from %s.", folder)
+        return spark.read.parquet(escape_glob(folder))
+
     if settings.max_reviews is not None:
         raw_reviews = cap_rows(raw_reviews, settings.max_reviews)
-    with Scratch(raw_reviews.sparkSession) as scratch:
-        ledger = scratch.materialize(build_ledger(raw_reviews, raw_listings, settings))
-        products = ledger_products(ledger, settings)
-        pairs = with_chat_text(build_pairs(products, settings.templates))
-        stored, sizes = split_and_save(pairs, output, settings.seed, on_split_written)
-        funnel = stage_funnel(ledger, products, stored)
-        return Dataset(
-            pairs=stored,
-            preview_file=export_preview(stored, output, settings.preview_rows),
-            stage_funnel=publish_report(funnel, output, "stage_funnel"),
-            split_sizes=sizes,
-            profile=publish_report(dataset_profile(stored, products), output, "profile"),
-        )
+    ledger = replace_table(build_ledger(raw_reviews, raw_listings, settings), output, _LEDGER)
+    files.write_text(stamp_file, stamp)
+    return ledger

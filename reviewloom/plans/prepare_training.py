@@ -18,7 +18,7 @@ from reviewloom.operators.training import training_pairs
 from reviewloom.plans.reporting import publish_report
 from reviewloom.settings import SPLITS, TRAINING_ROWS
 from reviewloom.sources.filesystem import FileSystem
-from reviewloom.sources.split_folders import read_split, require_complete
+from reviewloom.sources.split_folders import is_unfinished, read_split
 from reviewloom.sources.tables import constant_table, replace_table
 
 log = logging.getLogger(__name__)
@@ -32,12 +32,11 @@ class TrainingText(NamedTuple):
 
 
 def prepare_training_text(spark: SparkSession, dataset: str, output: str) -> TrainingText:
-    """Gate the pairs of every split in `dataset` and write their training text to `output`."""
-    files = FileSystem(spark)
-    if files.qualified(dataset) == files.qualified(output):
-        raise ValueError("The training text would overwrite the pairs that it is made from.")
-    require_complete(spark, dataset)
+    """Gate the pairs of every split in `dataset` and write their training text to `output`.
 
+    A split whose folder is absent or empty gives no rows.
+    """
+    _check_locations(spark, dataset, output)
     texts, counts = [], []
     for folder in SPLITS:
         pairs = read_split(spark, dataset, folder)
@@ -52,6 +51,16 @@ def prepare_training_text(spark: SparkSession, dataset: str, output: str) -> Tra
     return TrainingText(reduce(DataFrame.union, texts), report)
 
 
+def _check_locations(spark: SparkSession, dataset: str, output: str) -> None:
+    files = FileSystem(spark)
+    if not files.exists(dataset):
+        raise FileNotFoundError(f"There is no data set at {dataset}.")
+    if is_unfinished(spark, dataset):
+        raise RuntimeError(f"The run that writes {dataset} has not finished. Start it again.")
+    if files.qualified(dataset) == files.qualified(output):
+        raise ValueError("The training text would overwrite the pairs that it is made from.")
+
+
 def export_training_set(texts: DataFrame, output: str, rows: int = TRAINING_ROWS) -> DataFrame:
     """Write the `text` alone of the first gated train rows to `output`, and read it back."""
     train = texts.select(*schemas.TRAINING_TEXT.names).where(F.col("folder") == "train")

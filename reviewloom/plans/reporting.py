@@ -14,14 +14,17 @@ REPORT_FOLDER = "report"
 _LOGGED_ROWS = 20
 
 
-def publish_report(report: DataFrame, output: str, name: str) -> DataFrame:
-    """Replace `<output>/report/<name>` with the report, log its first rows and read it back."""
+def publish_report(report: DataFrame, output: str, name: str, logged: str = "true") -> DataFrame:
+    """Replace `<output>/report/<name>` with the report, and read it back.
+
+    The first rows that meet the SQL condition `logged` also go to the log.
+    """
     folder = join_path(output, REPORT_FOLDER)
-    stored = replace_table(report.hint("rebalance"), folder, name)
+    stored = replace_table(report, folder, name)
     if log.isEnabledFor(logging.INFO):
         lines = (
             ", ".join(f"{column}={value}" for column, value in row.asDict().items())
-            for row in stored.take(_LOGGED_ROWS)
+            for row in stored.where(logged).take(_LOGGED_ROWS)
         )
         log.info("Wrote %s to %s:\n  %s", name, folder, "\n  ".join(lines))
     return stored

@@ -44,7 +44,8 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def histograms(counts: DataFrame, binning: Mapping[str, Binning]) -> DataFrame:
     """Every bin, even an empty one, between the least and greatest value of each measure.
 
-    `counts` is a stored result of `value_counts`. Only the last bin includes its upper edge.
+    `counts` is a stored result of `value_counts`. Only the last bin includes its upper edge. The
+    edges, one row for each entry of `binning`, are all that is broadcast.
     """
     settings = {measure: entry._asdict() for measure, entry in binning.items()}
     setting = constant(settings, "map<string,struct<bins:int,ceiling:double>>")[F.col("measure")]
@@ -57,7 +58,7 @@ def histograms(counts: DataFrame, binning: Mapping[str, Binning]) -> DataFrame:
         .agg((F.min("value") - margin).alias("low"), (F.max("value") + margin).alias("high"))
         .select("measure", _edges(F.col("low"), F.col("high"), setting["bins"]).alias("edges"))
     )
-    # Counting edges, where dividing by the width could not, agrees with the edges as reported.
+    # Dividing by the bin width could put a value on the wrong side of a reported edge.
     edges_reached = F.size(F.filter("edges", lambda edge: edge <= F.col("value")))
     last_bin = F.size("edges") - 2
     filled = clipped.join(F.broadcast(scales), "measure").withColumn(
@@ -141,7 +142,7 @@ def label_shares(pairs: DataFrame) -> DataFrame:
     """Pairs per label of `LABEL_COLUMNS`, as shares of the pairs that have such a label."""
     counts = value_counts(pairs, LABEL_COLUMNS)
     labelled = counts.groupBy("measure").agg(F.sum("row_count").alias("labelled"))
-    return counts.join(F.broadcast(labelled), "measure").selectExpr(
+    return counts.join(labelled, "measure").selectExpr(
         "measure", "value AS label", "row_count AS pairs", "100 * row_count / labelled AS share_pct"
     )
 

@@ -30,6 +30,11 @@ class FileSystem:
         self._path = self._hadoop.Path
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
+    def exists(self, location: str) -> bool:
+        """Whether there is a file or folder at a literal path."""
+        system, path = self._resolve(location)
+        return system.exists(path)
+
     def glob(self, pattern: str) -> list[str]:
         """The existing paths that match a pattern, in name order."""
         system, path = self._resolve(pattern)
@@ -40,9 +45,11 @@ class FileSystem:
         system, path = self._resolve(location)
         return system.makeQualified(path).toUri().toString()
 
-    def read_text(self, file: str) -> str:
-        """The content of a small UTF-8 file."""
+    def read_text(self, file: str) -> str | None:
+        """The content of a small UTF-8 file, or None if it does not exist."""
         system, path = self._resolve(file)
+        if not system.exists(path):
+            return None
         with closing(system.open(path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 

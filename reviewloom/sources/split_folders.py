@@ -27,12 +27,9 @@ def replacing_splits(spark: SparkSession, root: str) -> Iterator[None]:
     files.write_text(state, _COMPLETE)
 
 
-def require_complete(spark: SparkSession, root: str) -> None:
-    """Refuse a data set whose last run stopped halfway. One from another writer is trusted."""
-    files = FileSystem(spark)
-    for state in files.glob(join_path(escape_glob(root), _STATE_FILE)):
-        if files.read_text(state) != _COMPLETE:
-            raise RuntimeError(f"The run that writes {root} has not finished. Start it again.")
+def is_unfinished(spark: SparkSession, root: str) -> bool:
+    """Whether the last run stopped halfway. Folders from another writer count as finished."""
+    return FileSystem(spark).read_text(join_path(root, _STATE_FILE)) not in (None, _COMPLETE)
 
 
 def write_split(pairs: DataFrame, root: str, folder: str) -> None:
@@ -46,10 +43,10 @@ def read_split(spark: SparkSession, root: str, folder: str) -> DataFrame:
 
     Columns are matched by name, and are null for files that lack them. An absent folder is empty.
     """
-    path = escape_glob(join_path(root, folder))
-    if not FileSystem(spark).glob(path):
+    path = join_path(root, folder)
+    if not FileSystem(spark).exists(path):
         return constant_table(spark, [], schemas.STORED_PAIR)
-    pairs = spark.read.schema(schemas.PAIR).parquet(path, pathGlobFilter=SPLIT_FILES)
+    pairs = spark.read.schema(schemas.PAIR).parquet(escape_glob(path), pathGlobFilter=SPLIT_FILES)
     return with_location(pairs, F.lit(folder))
 
 

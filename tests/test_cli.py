@@ -41,7 +41,8 @@ def test_from_delivered_files_to_a_training_set(run, rows_in, caplog):
     assert rows_in("streamed/kept") == 6
 
 
-def test_keeping_a_warehouse(run, rows_in):
+def test_keeping_a_warehouse(spark, run, rows_in, request):
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.streaming.stateStore.providerClass"))
     run("stream-reviews --warehouse ~/store --reviews ~/reviews --checkpoint ~/progress")
     run("merge-listings --warehouse ~/store ~/listings")
     run("merge-reviews --warehouse ~/store ~/reviews/part_0.jsonl")

@@ -198,10 +198,11 @@ def test_chat_format(check):
 
 
 def test_is_json_object_accepts_nothing_but_one_strict_object(check):
-    objects = ["{}", ' {"a": [1, {"b": "}"}]} ', '{"a": 1, "a": 2}']
+    objects = ["{}", ' {"a": [1, {"b": "}"}]} ', '{"a": 1, "a": 2}', '{"seal": "\\ud83d"}']
     others = [
         None, "", "null", "[{}]", '{"a": 1', "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": "\\q"}',
-        '{"a": 1} x', "{}{}", "{},{}", "{},0] x", "{}]",
+        '{"a": 1} x', "{}{}", "{},{}", "{},0] x", "{}]", '{"a": [1,,2]}', '{"a": "\t"}',
+        '{"a": 01}',
     ]
     check(json_text.is_json_object, dict.fromkeys(objects, True) | dict.fromkeys(others, False))
 

@@ -47,6 +47,10 @@ def content(dataset):
     return bag(dataset.pairs, *schemas.PAIR.names, "folder")
 
 
+def stop(_folder):
+    raise InterruptedError
+
+
 def funnel(dataset):
     return {row.stage: (row.row_count, row.removed) for row in dataset.stage_funnel.collect()}
 
@@ -94,9 +98,6 @@ def test_the_main_job_reports_its_stages_and_profile(dataset):
 
 
 def test_a_stopped_run_is_completed_by_starting_it_again(spark, dataset, tmp_path):
-    def stop(_folder):
-        raise InterruptedError
-
     shuffled = random.Random(1).sample(REVIEWS * 2, len(REVIEWS) * 2)
     arguments = (raw_reviews(spark, shuffled), raw_listings(spark, LISTINGS), str(tmp_path))
     with pytest.raises(InterruptedError):
@@ -107,6 +108,24 @@ def test_a_stopped_run_is_completed_by_starting_it_again(spark, dataset, tmp_pat
     assert content(build_dataset(*arguments)) == content(dataset)
 
 
+def test_only_a_stopped_run_with_the_same_settings_is_resumed(spark, dataset, tmp_path):
+    def run(reviews, **options):
+        listings = raw_listings(spark, LISTINGS)
+        return build_dataset(reviews, listings, str(tmp_path), resume=True, **options)
+
+    unreadable = spark.range(1).where("raise_error('scanned') IS NULL").to(schemas.RAW_REVIEW)
+    with pytest.raises(InterruptedError):
+        run(raw_reviews(spark, REVIEWS), on_split_written=stop)
+    assert content(run(unreadable)) == content(dataset)
+    with pytest.raises(Exception, match="scanned"):
+        run(unreadable)
+
+    with pytest.raises(InterruptedError):
+        run(raw_reviews(spark, REVIEWS), on_split_written=stop)
+    with pytest.raises(Exception, match="scanned"):
+        run(unreadable, settings=DatasetSettings(min_words=5))
+
+
 def test_without_listings_the_job_warns_and_goes_on(spark, root, tmp_path, caplog):
     built = build_dataset_from_files(spark, str(root / "reviews"), str(root / "no"), str(tmp_path))
     assert "No listings" in caplog.text
@@ -116,9 +135,11 @@ def test_without_listings_the_job_warns_and_goes_on(spark, root, tmp_path, caplo
     assert (funnel(built)["meta_clean"], funnel(built)["joined"]) == ((0, 0), (209, 0))
 
 
-def test_without_reviews_the_job_fails_before_it_replaces_anything(spark, root, dataset, tmp_path):
+def test_without_input_a_job_fails_before_it_replaces_anything(spark, root, dataset, tmp_path):
     with pytest.raises(FileNotFoundError):
         build_dataset_from_files(spark, str(tmp_path), str(root / "listings"), str(root / "out"))
+    with pytest.raises(FileNotFoundError):
+        prepare_training_text(spark, str(tmp_path / "mistyped"), str(root / "out"))
     assert dataset.pairs.count() == 120
 
 
