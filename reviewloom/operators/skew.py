@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from reviewloom.sources.tables import constant_table
 
-ROWS_PER_SHARD = 50_000
+ROWS_PER_SHARD = 2_500
+"""Shards are far smaller than a task, so that they spread evenly over any number of tasks."""
+
+MIN_SHARDS = 5
+"""A key that would fill fewer is not worth sharding."""
+
+MAX_SHARDS = 100_000
 
 MAX_HOT_KEYS = 10_000
 """Bounds the broadcast list. A key that misses it holds at most a 10,000th of the rows."""
@@ -34,7 +40,7 @@ class HotKeys:
         hottest = (
             rows.groupBy(F.xxhash64(*key).alias("key_hash"))
             .agg(F.ceil(F.count("*") / rows_per_shard).alias("shard_count"))
-            .where("shard_count > 1")
+            .where(F.col("shard_count") >= MIN_SHARDS)
             .orderBy(F.desc("shard_count"))
             .limit(MAX_HOT_KEYS)
         )
@@ -57,7 +63,7 @@ class HotKeys:
             raise ValueError(f"A {how} join would return the repeated lookup rows.")
         if self.shards is None:
             return rows.join(lookup, list(self.key), how)
-        shard_count = F.coalesce("shard_count", F.lit(1))
+        shard_count = F.least(F.coalesce("shard_count", F.lit(1)), F.lit(MAX_SHARDS))
         dealt = self._with_shard(rows, F.pmod(F.xxhash64(spread_by), shard_count))
         repeated = self._with_shard(lookup, F.explode(F.sequence(F.lit(0), shard_count - 1)))
         return dealt.join(repeated, [*self.key, "shard"], how).drop("shard")
