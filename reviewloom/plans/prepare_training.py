@@ -18,7 +18,7 @@ from reviewloom.operators.training import training_pairs
 from reviewloom.plans.reporting import publish_report
 from reviewloom.settings import SPLITS, TRAINING_ROWS
 from reviewloom.sources.filesystem import FileSystem
-from reviewloom.sources.split_folders import is_unfinished, read_split
+from reviewloom.sources.split_folders import is_unfinished, read_splits
 from reviewloom.sources.tables import constant_table, replace_table
 
 log = logging.getLogger(__name__)
@@ -37,18 +37,26 @@ def prepare_training_text(spark: SparkSession, dataset: str, output: str) -> Tra
     A split whose folder is absent or empty gives no rows.
     """
     _check_locations(spark, dataset, output)
-    texts, counts = [], []
-    for folder in SPLITS:
-        pairs = read_split(spark, dataset, folder)
-        kept = training_pairs(pairs).select(*schemas.TRAINING_TEXT.names)
-        written = replace_table(kept, output, folder)
-        texts.append(written)
-        # Both counts come from the Parquet footers; no text is read again.
-        counts.append((folder, pairs.count(), written.count()))
-
-    schema = "folder string, rows_read long, rows_kept long"
-    report = publish_report(constant_table(spark, counts, schema), output, "gate_counts")
-    return TrainingText(reduce(DataFrame.union, texts), report)
+    pairs = read_splits(spark, dataset)
+    kept = training_pairs(pairs).select(*schemas.TRAINING_TEXT.names)
+    # A folder's name is a constant in its scan, so each write reads that folder alone.
+    written = [replace_table(kept.where(F.col("folder") == name), output, name) for name in SPLITS]
+    texts = reduce(DataFrame.union, written)
+    return TrainingText(texts, publish_report(_gate_counts(pairs, texts), output, "gate_counts"))
+
+
+def _gate_counts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    every_folder = constant_table(pairs.sparkSession, zip(SPLITS), "folder string")
+    return (
+        pairs.selectExpr("folder", "'read' AS stage")
+        .unionByName(texts.selectExpr("folder", "'kept' AS stage"))
+        .unionByName(every_folder, allowMissingColumns=True)
+        .groupBy("folder")
+        .agg(
+            F.count_if(F.col("stage") == "read").alias("rows_read"),
+            F.count_if(F.col("stage") == "kept").alias("rows_kept"),
+        )
+    )
 
 
 def _check_locations(spark: SparkSession, dataset: str, output: str) -> None:
