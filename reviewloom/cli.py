@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import time
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -23,6 +24,8 @@ from reviewloom.streaming.training import route_training_text
 from reviewloom.warehouse import Warehouse
 from reviewloom.wording import DEFAULT_TEMPLATES, Template, templates_from_table
 
+log = logging.getLogger(__name__)
+
 Arguments = argparse.Namespace
 
 _SHOWN_ROWS = 50
@@ -37,7 +40,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("reviewloom").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"reviewloom {arguments.command}").getOrCreate()
+    start = time.monotonic()
     arguments.run(spark, arguments)
+    log.info("Finished %s in %.0f seconds.", arguments.command, time.monotonic() - start)
 
 
 def _build_dataset(spark: SparkSession, arguments: Arguments) -> None:
