@@ -22,15 +22,25 @@ def unescape(text: Column) -> Column:
 
 def remove_tags(text: Column) -> Column:
     """Replace each HTML tag by a space."""
-    return F.when(text.contains("<"), F.regexp_replace(text, _TAG, " ")).otherwise(text)
+    return F.when(text.contains("<"), _blank_out(text, _TAG, ">")).otherwise(text)
 
 
 def remove_media_tokens(text: Column) -> Column:
     """Replace each placeholder for a video or image by a space."""
-    without = F.regexp_replace(F.regexp_replace(text, _DOUBLE_TOKEN, " "), _SINGLE_TOKEN, " ")
+    without = _blank_out(_blank_out(text, _DOUBLE_TOKEN, r"\]\]"), _SINGLE_TOKEN, r"\]")
     return F.when(text.contains("["), without).otherwise(text)
 
 
+def _blank_out(text: Column, markup: str, closer: str) -> Column:
+    """Replace each match of a pattern that ends in `closer` by a space, in linear time.
+
+    Markup that is never closed is matched too and put back, or else a text such as '<3 <3 <3 ...'
+    would be searched to its end from every opener. The space that this adds lies at the end of the
+    text or inside a token, so the later steps remove it.
+    """
+    return F.regexp_replace(text, f"{markup}|({markup.removesuffix(closer)})", "$1 ")
+
+
 def collapse_space(text: Column) -> Column:
     """Turn each run of white space into one space and trim the ends; null if nothing is left."""
     spaced = F.when(_is_plain(text), text).otherwise(F.regexp_replace(text, f"{_SPACE}+", " "))

@@ -1,11 +1,24 @@
 """Cleaning reviews and listings, and joining the two."""
 
+import random
 from itertools import pairwise
 
 from reviewloom.operators.enrich import enrich_reviews
 from reviewloom.operators.listings import assess_listings, clean_listings
 from reviewloom.operators.reviews import COPY_ORDER, clean_reviews, with_clean_text, with_product_id
-from tests.builders import FILLER, bag, listing, raw_listings, raw_reviews, review, reviews_of
+from reviewloom.queries.cleaning import clean_review_text
+from reviewloom.queries.statements import statement
+from tests.builders import (
+    FILLER,
+    bag,
+    listing,
+    raw_listings,
+    raw_reviews,
+    review,
+    reviews_of,
+    write_data_folder,
+)
+from tests.comparison import assert_matches_sql
 
 
 def test_product_id_falls_back_to_the_variant(spark):
@@ -31,6 +44,21 @@ def test_cleaning_steps_run_once_and_in_order(spark):
     assert {row.text: (row.clean_text, row.word_count) for row in cleaned} == expected
 
 
+def test_jumbled_markup_is_cleaned_as_the_statement_says(spark, tmp_path):
+    draw = random.Random(7)
+    parts = ["<", ">", "[", "]", "]]", "[A:", "[[B:", "x", "A", ":", " ", "\n", "$1", "&lt;"]
+    rows = [{"text": "".join(draw.choices(parts, k=n % 14)), "timestamp": n} for n in range(20_000)]
+    folder = write_data_folder(tmp_path, {"reviews": rows})
+    assert_matches_sql(clean_review_text(spark, folder), statement("clean_review_text"), folder)
+
+
+def test_markup_that_is_never_closed_does_not_take_quadratic_time(spark):
+    # Made-up spam. Searching from every opener to the end would take hours.
+    texts = ["<3 " * 300_000, "[A: " * 300_000, "[[A: " * 300_000 + "] end"]
+    cleaned = with_clean_text(raw_reviews(spark, [{"text": text} for text in texts]))
+    assert bag(cleaned, "word_count") == {(300_000,): 2, (2,): 1}
+
+
 def test_unusable_reviews_are_dropped(spark):
     nineteen = FILLER.removesuffix(" word")
     rows = [
