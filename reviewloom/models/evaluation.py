@@ -3,20 +3,27 @@
 import logging
 from typing import NamedTuple
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 log = logging.getLogger(__name__)
 
 
 class Learned(NamedTuple):
-    """A model's predictions for all rows, and its quality on the held-out ones, if any."""
+    """The outcome of training."""
 
     predictions: DataFrame
+    """For all rows, the held-out ones included."""
+
     quality: float | None
+    """On the held-out rows; None if there are none."""
+
+    model: PipelineModel | None = None
+    """For the text models: one that can be saved, and applied to further clean rows."""
 
 
-def measured(predictions: DataFrame, name: str, measurement: DataFrame) -> Learned:
-    """Log the single value of `measurement`, and return it with the predictions."""
+def measure(name: str, measurement: DataFrame) -> float | None:
+    """Compute and log the single value of `measurement`."""
     (quality,) = measurement.first()
     log.info("%s, on held-out data: %s", name, quality)
-    return Learned(predictions, quality)
+    return quality

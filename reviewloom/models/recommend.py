@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reviewloom.functions.hashing import tie_breaker
 from reviewloom.functions.ratings import is_positive
 from reviewloom.models.communities import Likes, taste_communities
-from reviewloom.models.evaluation import Learned, measured
+from reviewloom.models.evaluation import Learned, measure
 from reviewloom.operators.ordered import with_running_total
 from reviewloom.operators.reviews import identified_reviews
 from reviewloom.operators.skew import ROWS_PER_SHARD, HotKeys
@@ -54,7 +54,7 @@ def recommend_products(raw_reviews: DataFrame) -> Learned:
         offers = recommend(Likes(likes.where("NOT held_out").select(*_LIKE)))
         trials = likes.where("held_out").join(offers, list(_LIKE), "left")
         hit_rate = F.try_divide(F.count("place"), F.count("*"))
-        return measured(offers, "Share of likes that were recommended", trials.agg(hit_rate))
+        return Learned(offers, measure("Share of likes recommended", trials.agg(hit_rate)))
 
 
 def recommend(likes: Likes, places: int = PLACES) -> DataFrame:

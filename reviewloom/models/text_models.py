@@ -2,11 +2,13 @@
 
 Words are hashed into a vector of fixed size, so there is no vocabulary to collect and no model
 grows with the data. Whole products are held out of training, and each model is measured on them.
-Where the training rows show fewer than two outcomes, the prediction is a constant.
+Where the training rows show fewer than two outcomes, there is no model and the prediction is a
+constant.
 """
 
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -14,15 +16,15 @@ from pyspark.sql import functions as F
 
 from reviewloom.functions.hashing import is_held_out
 from reviewloom.functions.ratings import NEUTRAL_RATING, is_negative, is_positive
-from reviewloom.models.evaluation import Learned, measured
+from reviewloom.models.evaluation import Learned, measure
 from reviewloom.operators.reviews import REVIEW_KEY
 from reviewloom.sources.scratch import materialize
 
 FEATURES = 2**16
 TIERS = ("low", "mid", "high")
 
-_ITERATIONS = 15
-_RIDGE = 0.01
+# Unscaled features keep the penalty strong on rare words, which would otherwise be memorized.
+_RIDGE = {"maxIter": 15, "regParam": 0.01, "standardization": False}
 
 
 def learn_review_polarity(reviews: DataFrame) -> Learned:
@@ -33,21 +35,22 @@ def learn_review_polarity(reviews: DataFrame) -> Learned:
     rating, label = F.col("rating"), F.col("label")
     sided = reviews.where(is_positive(rating) | is_negative(rating))
     labelled = sided.select(*REVIEW_KEY, is_positive(rating).cast("int").alias("label"))
-    examples = _examples(labelled, F.col("clean_text"))
-    training = examples.where("NOT held_out")
-    sizes = dict(training.groupBy("label").count().collect())
+    examples = _Examples(labelled, "clean_text")
+    sizes = dict(examples.training.groupBy("label").count().collect())
     if len(sizes) == 2:
         weight = sum(sizes.values()) / 2 / F.when(label == 1, sizes[1]).otherwise(sizes[0])
-        model = NaiveBayes(weightCol="weight").fit(training.withColumn("weight", weight))
-        scored = model.transform(examples).withColumn("score", vector_to_array("probability")[1])
+        model = NaiveBayes(weightCol="weight").fit(examples.training.withColumn("weight", weight))
+        score = vector_to_array("probability")[1]
     else:
-        scored = examples.withColumn("score", F.lit(float(next(iter(sizes), 0.5))))
+        model, score = None, F.lit(float(next(iter(sizes), 0.5)))
 
-    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    predictions = scored.select(*REVIEW_KEY, "label", "held_out", "score", predicted)
+    predicted = (score >= 0.5).cast("int")
+    predictions = examples.scored_by(model).select(
+        *REVIEW_KEY, "label", "held_out", score.alias("score"), predicted.alias("predicted")
+    )
     is_right = (F.col("predicted") == label).cast("int")
-    balanced_accuracy = sum(F.avg(F.when(label == side, is_right)) for side in (0, 1)) / 2
-    return _measured(predictions, "Balanced accuracy of review polarity", balanced_accuracy)
+    accuracy = sum(F.avg(F.when(label == side, is_right)) for side in (0, 1)) / 2
+    return examples.outcome(model, predictions, "Balanced accuracy of review polarity", accuracy)
 
 
 def learn_missing_ratings(survivors: DataFrame) -> Learned:
@@ -55,58 +58,71 @@ def learn_missing_ratings(survivors: DataFrame) -> Learned:
 
     The model is a ridge regression. Quality is the root mean squared error.
     """
-    examples = _examples(survivors.select(*REVIEW_KEY, "rating"), F.col("clean_text"))
-    training = examples.where("NOT held_out AND rating IS NOT NULL")
+    examples = _Examples(survivors.select(*REVIEW_KEY, "rating"), "clean_text")
+    training = examples.training.select("rating", "features").dropna()
     lowest, highest = training.agg(F.min("rating"), F.max("rating")).first()
     if lowest != highest:
-        regression = LinearRegression(
-            labelCol="rating", maxIter=_ITERATIONS, regParam=_RIDGE, standardization=False
-        )
-        scored = regression.fit(training.select("rating", "features")).transform(examples)
+        model = LinearRegression(labelCol="rating", **_RIDGE).fit(training)
+        estimate = F.col("prediction")
     else:
-        only = NEUTRAL_RATING if lowest is None else lowest
-        scored = examples.withColumn("prediction", F.lit(only))
+        model, estimate = None, F.lit(NEUTRAL_RATING if lowest is None else lowest)
 
-    stars = F.least(F.greatest("prediction", F.lit(1.0)), F.lit(5.0))
-    predictions = scored.select(
-        *REVIEW_KEY, "rating", "held_out", stars.alias("predicted_rating")
-    ).withColumn("filled_rating", F.coalesce("rating", "predicted_rating"))
+    stars = F.least(F.greatest(estimate, F.lit(1.0)), F.lit(5.0))
+    predictions = (
+        examples.scored_by(model)
+        .select(*REVIEW_KEY, "rating", "held_out", stars.alias("predicted_rating"))
+        .withColumn("filled_rating", F.coalesce("rating", "predicted_rating"))
+    )
     error = F.sqrt(F.avg((F.col("predicted_rating") - F.col("rating")) ** 2))
-    return _measured(predictions, "Root mean squared error of predicted ratings", error)
+    return examples.outcome(model, predictions, "Root mean squared error of ratings", error)
 
 
 def learn_budget_tier(listings: DataFrame) -> Learned:
     """Predict each clean listing's tier from its title, store and categories.
 
-    The model is a logistic regression. Quality is the accuracy where the tier is known.
+    The model is a logistic regression whose classes are the positions in `TIERS`. Quality is the
+    accuracy where the tier is known.
     """
     known = F.col("budget_tier").isin(*TIERS)
     tiers = F.lit(list(TIERS))
-    examples = _examples(listings, F.concat_ws(" ", "product_title", "store", "categories_raw"))
-    training = examples.where(known & ~F.col("held_out")).select(
+    examples = _Examples(listings, "concat_ws(' ', product_title, store, categories_raw)")
+    training = examples.training.where(known).select(
         "features", (F.array_position(tiers, F.col("budget_tier")) - 1).alias("label")
     )
     lowest, highest = training.agg(F.min("label"), F.max("label")).first()
     if lowest != highest:
-        regression = LogisticRegression(maxIter=_ITERATIONS, regParam=_RIDGE, standardization=False)
-        scored = regression.fit(training).transform(examples)
+        model, position = LogisticRegression(**_RIDGE).fit(training), F.col("prediction")
     else:
-        only = TIERS.index("mid") if lowest is None else lowest
-        scored = examples.withColumn("prediction", F.lit(only))
+        model, position = None, F.lit(TIERS.index("mid") if lowest is None else lowest)
 
-    tier = F.get(tiers, F.col("prediction").cast("int")).alias("predicted_tier")
-    predictions = scored.select("product_id", "budget_tier", "held_out", tier)
+    tier = F.get(tiers, position.cast("int")).alias("predicted_tier")
+    predictions = examples.scored_by(model).select("product_id", "budget_tier", "held_out", tier)
     is_right = (F.col("predicted_tier") == F.col("budget_tier")).cast("int")
-    return _measured(predictions, "Accuracy of predicted tiers", F.avg(F.when(known, is_right)))
-
-
-def _examples(rows: DataFrame, text: Column) -> DataFrame:
-    """The rows, stored with `held_out` and the hashed `features` of their text."""
-    words = rows.withColumn("words", F.array_remove(F.split(F.lower(text), r"\P{LD}+"), ""))
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True)
-    held_out = is_held_out(F.col("product_id")).alias("held_out")
-    return materialize(hashing.transform(words).select(*rows.columns, held_out, "features"))
-
-
-def _measured(predictions: DataFrame, name: str, measure: Column) -> Learned:
-    return measured(predictions, name, predictions.where("held_out").agg(measure))
+    return examples.outcome(model, predictions, "Accuracy of tiers", F.avg(F.when(known, is_right)))
+
+
+class _Examples:
+    """Rows stored with `held_out` and the hashed `features` of the SQL expression `text`."""
+
+    def __init__(self, rows: DataFrame, text: str):
+        self._stages = [
+            SQLTransformer(statement=f"SELECT *, {text} AS prose FROM __THIS__"),
+            RegexTokenizer(inputCol="prose", outputCol="words", pattern=r"\P{LD}+"),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True),
+        ]
+        hashed = PipelineModel(self._stages).transform(rows)
+        held_out = is_held_out(F.col("product_id")).alias("held_out")
+        self._rows = materialize(hashed.select(*rows.columns, held_out, "features"))
+        self.training = self._rows.where("NOT held_out")
+
+    def scored_by(self, model: Model | None) -> DataFrame:
+        """All rows, with the model's output columns if there is a model."""
+        return self._rows if model is None else model.transform(self._rows)
+
+    def outcome(
+        self, model: Model | None, predictions: DataFrame, name: str, quality: Column
+    ) -> Learned:
+        """Measure the predictions on the held-out rows, and bundle the model with its features."""
+        from_text = None if model is None else PipelineModel([*self._stages, model])
+        measurement = predictions.where("held_out").agg(quality)
+        return Learned(predictions, measure(name, measurement), from_text)

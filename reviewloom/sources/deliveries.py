@@ -1,7 +1,8 @@
 """Raw deliveries: folders of JSONL files with one review or listing per line.
 
 No line fails a read. A line that is not JSON gives a row of nulls, and a value of the wrong type
-makes only its own column null. `plans.audit_deliveries` tells how often either happens.
+makes only its own column null. Spark is lenient in two ways: it ignores whatever follows a complete
+object, and reads an array of objects as several rows. `plans.audit_deliveries` finds all of these.
 """
 
 from collections.abc import Sequence

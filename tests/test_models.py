@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from reviewloom.functions.hashing import is_held_out
@@ -93,6 +94,15 @@ def test_polarity_is_learned_from_text(spark, sample_data):
     assert (scored.held_out == first_digits.isin(["0", "1", "2"])).all()
 
 
+def test_a_saved_model_scores_new_reviews(spark, tmp_path):
+    rows = [*reviews_of("P1", [5.0] * 3, "Lovely"), *reviews_of("P1", [1.0] * 3, "Awful")]
+    learned = text_models.learn_review_polarity(clean_reviews(raw_reviews(spark, rows)))
+    learned.model.save(str(tmp_path / "model"))
+    new = frame(spark, zip(["So lovely!", "Just awful."]), "clean_text string")
+    scored = PipelineModel.load(str(tmp_path / "model")).transform(new)
+    assert [row.prediction for row in scored.collect()] == [1, 0]
+
+
 def test_held_out_labels_do_not_reach_the_model(spark, awkward_data):
     def scores(rating):
         reviews = Inputs(spark, awkward_data).reviews().withColumn("rating", rating)
