@@ -9,7 +9,6 @@ The input is scanned once, into the ledger. Each output replaces its predecessor
 row order, so a run that stopped is simply started again.
 """
 
-import hashlib
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -104,7 +103,7 @@ def _store_ledger(
     files, folder = FileSystem(spark), join_path(output, _LEDGER)
     stamp_file = join_path(folder, "_STAMP")
     names = [sorted(rows.inputFiles()) for rows in (raw_reviews, raw_listings) if rows is not None]
-    stamp = hashlib.sha256(repr((settings, names)).encode()).hexdigest()
+    stamp = settings.fingerprint(names)
     if resume and is_unfinished(spark, output) and files.read_text(stamp_file) == stamp:
         log.info("Resuming from %s.", folder)
         return spark.read.parquet(escape_glob(folder))

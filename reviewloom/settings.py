@@ -1,7 +1,9 @@
 """The thresholds and sizes that shape the data set."""
 
+import hashlib
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from reviewloom.lexicons import PERSONAL_CARE, Lexicons
 from reviewloom.wording import DEFAULT_TEMPLATES, Template
@@ -39,3 +41,7 @@ class DatasetSettings:
     preview_rows: int = PREVIEW_ROWS
     lexicons: Lexicons = PERSONAL_CARE
     templates: Sequence[Template] = DEFAULT_TEMPLATES
+
+    def fingerprint(self, *more: object) -> str:
+        """A digest of the settings and any further JSON values, for recognizing them later."""
+        return hashlib.sha256(json.dumps([asdict(self), *more]).encode()).hexdigest()
