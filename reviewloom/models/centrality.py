@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.functions.json_text import string_array
-from reviewloom.operators.skew import ROWS_PER_SHARD, HotKeys
+from reviewloom.operators.skew import HotKeys
 from reviewloom.sources.scratch import Scratch, materialize
 
 DAMPING = 0.85
@@ -33,7 +33,6 @@ def page_rank(
     links: DataFrame,
     damping: float = DAMPING,
     tolerance: float = TOLERANCE,
-    rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
     """Each linked product's `in_links`, `out_links` and `score`, to a relative `tolerance`."""
     if not 0 <= damping < 1:
@@ -41,7 +40,7 @@ def page_rank(
     with Scratch(links.sparkSession) as scratch:
         links = scratch.materialize(links)
         degrees = _degrees(links)
-        hubs = HotKeys.find(links, ["product_id"], rows_per_shard)
+        hubs = HotKeys.find(links, ["product_id"])
         along_links = hubs.join(links, degrees, "target").select(
             "product_id", "target", F.try_divide(F.lit(damping), "out_links").alias("share")
         )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewloom.functions.hashing import tie_breaker
-from reviewloom.operators.skew import ROWS_PER_SHARD, HotKeys
+from reviewloom.operators.skew import HotKeys
 from reviewloom.sources.scratch import Scratch
 
 PASSES = 4
@@ -19,12 +19,11 @@ PASSES = 4
 class Likes:
     """A stored table of distinct `user_id` and `product_id`, measured once for repeated joins."""
 
-    def __init__(self, rows: DataFrame, rows_per_shard: int = ROWS_PER_SHARD):
+    def __init__(self, rows: DataFrame):
         self.rows = rows
         self.total = rows.count()
-        self.rows_per_shard = rows_per_shard
-        self.hot_products = HotKeys.find(rows, ["product_id"], rows_per_shard)
-        self.hot_shoppers = HotKeys.find(rows, ["user_id"], rows_per_shard)
+        self.hot_products = HotKeys.find(rows, ["product_id"])
+        self.hot_shoppers = HotKeys.find(rows, ["user_id"])
 
     def with_product(self, products: DataFrame) -> DataFrame:
         """The likes joined to a table by `product_id`."""
@@ -40,7 +39,7 @@ def taste_communities(likes: Likes, scratch: Scratch, passes: int = PASSES) -> D
         ballots = likes.hot_shoppers.join(placed, _favourites(placed, number), "product_id")
         moved = scratch.materialize(_elect(ballots, likes.total))
         volumes = moved.groupBy("community").agg(F.sum("fans").alias("volume"))
-        crowded = HotKeys.find(moved, ["community"], likes.rows_per_shard)
+        crowded = HotKeys.find(moved, ["community"])
         products = crowded.join(moved, volumes, "product_id")
     return products
 

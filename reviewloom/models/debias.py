@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom.operators.skew import ROWS_PER_SHARD, HotKeys
+from reviewloom.operators.skew import HotKeys
 from reviewloom.sources.scratch import Scratch, materialize
 
 PENALTY = 5.0
@@ -27,7 +27,6 @@ def debiased_ratings(
     reviews: DataFrame,
     penalty: float = PENALTY,
     tolerance: float = TOLERANCE,
-    rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
     """Each product's plain `avg_rating`, and its `adjusted_rating` to a relative `tolerance`.
 
@@ -36,7 +35,7 @@ def debiased_ratings(
     if penalty <= 0:
         raise ValueError("Without a positive penalty the offsets are not unique.")
     with Scratch(reviews.sparkSession) as scratch:
-        system = _OffsetSystem.of(reviews, penalty, rows_per_shard, scratch)
+        system = _OffsetSystem.of(reviews, penalty, scratch)
         solved = _solve(system, tolerance, scratch)
         adjusted = (F.col("offset") + system.mean).alias("adjusted_rating")
         return materialize(solved.select("product_id", "review_count", "avg_rating", adjusted))
@@ -53,16 +52,14 @@ class _OffsetSystem:
     hot_authors: HotKeys
 
     @classmethod
-    def of(
-        cls, reviews: DataFrame, penalty: float, rows_per_shard: int, scratch: Scratch
-    ) -> "_OffsetSystem":
+    def of(cls, reviews: DataFrame, penalty: float, scratch: Scratch) -> "_OffsetSystem":
         cells = scratch.materialize(
             reviews.where(F.col("user_id").isNotNull())
             .groupBy("product_id", "user_id")
             .agg(F.count("*").alias("reviews"), F.sum("rating").alias("stars"))
         )
         (mean,) = cells.selectExpr("coalesce(sum(stars) / sum(reviews), 0)").first()
-        hot = [HotKeys.find(cells, [key], rows_per_shard) for key in ("product_id", "user_id")]
+        hot = [HotKeys.find(cells, [key]) for key in ("product_id", "user_id")]
         return cls(cells, mean, penalty, *hot)
 
     def initial_state(self) -> DataFrame:

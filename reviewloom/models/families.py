@@ -1,65 +1,24 @@
-"""Product families: the connected components of the links between products and their variants.
-
-The graph is shrunk by randomized contraction (Bögeholz, Brand and Todor, "In-database connected
-component analysis", 2020). In each pass every id joins the neighbour with the lowest hash. That
-removes a constant share of the ids on average, so even a long chain takes only logarithmically many
-passes, each smaller than the last.
-"""
+"""Product families: the connected components of the links between products and their variants."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom.operators.skew import ROWS_PER_SHARD, HotKeys
+from reviewloom.operators.components import connected_components
+from reviewloom.operators.skew import HotKeys
 from reviewloom.sources.scratch import Scratch, materialize
 
 
-def product_families(raw_reviews: DataFrame, rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
+def product_families(raw_reviews: DataFrame) -> DataFrame:
     """Every product or variant id as `member_id`, with its family's lowest id and its size."""
     variant, parent = (F.nullif(F.col(name), F.lit("")) for name in ("asin", "parent_asin"))
     links = raw_reviews.select(variant.alias("node"), parent.alias("neighbour"))
     with Scratch(raw_reviews.sparkSession) as scratch:
-        edges = scratch.materialize(_both_ways(links).where(F.col("node").isNotNull()))
-        members = materialize(_components(edges, scratch, rows_per_shard))
+        members = materialize(connected_components(links, scratch))
     families = members.groupBy("component").agg(
         F.min("node").alias("family_id"), F.count("*").alias("family_size")
     )
     return (
-        HotKeys.find(members, ["component"], rows_per_shard)
+        HotKeys.find(members, ["component"])
         .join(members, families, "node")
         .select(F.col("node").alias("member_id"), "family_id", "family_size")
     )
-
-
-def _both_ways(links: DataFrame) -> DataFrame:
-    forward = F.struct("node", "neighbour")
-    backward = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
-    return links.select(F.inline(F.array(forward, backward))).distinct()
-
-
-def _components(
-    edges: DataFrame, scratch: Scratch, rows_per_shard: int, depth: int = 0
-) -> DataFrame:
-    """A `component` label for every `node` of a stored, symmetric edge table."""
-    contenders = [
-        F.struct(F.xxhash64(F.lit(depth), end).alias("draw"), end.alias("id"))
-        for end in (F.col("node"), F.coalesce("neighbour", "node"))
-    ]
-    leaders = edges.groupBy("node").agg(F.min(F.least(*contenders))["id"].alias("leader"))
-
-    hubs = HotKeys.find(edges, ["node"], rows_per_shard)
-
-    def rename_and_flip(links: DataFrame) -> DataFrame:
-        led = hubs.join(links, leaders, "neighbour")
-        return led.selectExpr("neighbour AS node", "leader AS neighbour")
-
-    between_groups = rename_and_flip(rename_and_flip(edges).distinct()).where("node != neighbour")
-    contracted = scratch.materialize(_both_ways(between_groups))
-    if contracted.isEmpty():
-        return leaders.withColumnRenamed("leader", "component")
-
-    of_leaders = _components(contracted, scratch, rows_per_shard, depth + 1)
-    return (
-        hubs.renamed(["leader"])
-        .join(leaders, of_leaders.withColumnRenamed("node", "leader"), "node", "left")
-        .select("node", F.coalesce("component", "leader").alias("component"))
-    )

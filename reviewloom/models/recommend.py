@@ -17,7 +17,7 @@ from reviewloom.models.communities import Likes, taste_communities
 from reviewloom.models.evaluation import Learned, measure
 from reviewloom.operators.ordered import with_running_total
 from reviewloom.operators.reviews import identified_reviews
-from reviewloom.operators.skew import ROWS_PER_SHARD, HotKeys
+from reviewloom.operators.skew import HotKeys
 from reviewloom.sources.scratch import Scratch, materialize
 
 PLACES = 10
@@ -33,7 +33,7 @@ _CHART_PAGE = 1_000
 _SHRINKAGE = 50
 
 
-def likes_with_holdout(raw_reviews: DataFrame, rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
+def likes_with_holdout(raw_reviews: DataFrame) -> DataFrame:
     """Who rated which product well. One like of each shopper with several is `held_out`."""
     praise = identified_reviews(raw_reviews).where(is_positive(F.col("rating")))
     praise = praise.select(*_LIKE).dropna()
@@ -41,7 +41,7 @@ def likes_with_holdout(raw_reviews: DataFrame, rows_per_shard: int = ROWS_PER_SH
     spare = F.when(F.count("*") >= _MIN_LIKES_TO_HOLD_OUT, F.min("draw"))
     shoppers = likes.groupBy("user_id").agg(spare.alias("spare"))
     return (
-        HotKeys.find(praise, ["user_id"], rows_per_shard)
+        HotKeys.find(praise, ["user_id"])
         .join(likes, shoppers, "product_id")
         .select(*_LIKE, F.col("draw").eqNullSafe(F.col("spare")).alias("held_out"))
     )
@@ -65,7 +65,7 @@ def recommend(likes: Likes, places: int = PLACES) -> DataFrame:
         interests = scratch.materialize(by_chart.agg(F.count("*").alias("liked_there")))
         wanted = _places_to_look_at(interests, places)
         candidates = (
-            HotKeys.find(wanted, ["chart", "chart_place"], likes.rows_per_shard)
+            HotKeys.find(wanted, ["chart", "chart_place"])
             .join(wanted, charts, "user_id")
             .selectExpr(*_LIKE, "overall_share + liked_there * community_share AS score")
         )

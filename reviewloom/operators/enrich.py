@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from reviewloom.lexicons import DOMAIN_KEYWORDS, Phrase
 from reviewloom.operators.listings import clean_listings, with_placeholder_listing
 from reviewloom.operators.reviews import clean_reviews, identified_reviews
-from reviewloom.operators.skew import ROWS_PER_SHARD, HotKeys
+from reviewloom.operators.skew import HotKeys
 from reviewloom.settings import MIN_WORDS
 
 
@@ -16,7 +16,6 @@ def enrich_reviews(
     raw_listings: DataFrame | None,
     min_words: int = MIN_WORDS,
     keywords: Sequence[Phrase] = DOMAIN_KEYWORDS,
-    rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
     """Each clean review of a listed product, with that product's clean listing.
 
@@ -27,5 +26,5 @@ def enrich_reviews(
     reviews = clean_reviews(raw_reviews, min_words)
     if raw_listings is None:
         return with_placeholder_listing(reviews)
-    best_sellers = HotKeys.find(identified_reviews(raw_reviews), ["product_id"], rows_per_shard)
+    best_sellers = HotKeys.find(identified_reviews(raw_reviews), ["product_id"])
     return best_sellers.join(reviews, clean_listings(raw_listings, keywords), "clean_text")

@@ -13,16 +13,11 @@ from pyspark.sql import functions as F
 
 from reviewloom.sources.tables import constant_table
 
-ROWS_PER_SHARD = 2_500
-"""Shards are far smaller than a task, so that they spread evenly over any number of tasks."""
+HOT_SHARE_OF_TASK = 0.5
+"""A key is hot if it alone would fill this much of an average task."""
 
-MIN_SHARDS = 5
-"""A key that would fill fewer is not worth sharding."""
-
-MAX_SHARDS = 100_000
-
-MAX_HOT_KEYS = 10_000
-"""Bounds the broadcast list. A key that misses it holds at most a 10,000th of the rows."""
+SHARDS_PER_TASK = 32
+"""Shards are far smaller than a task, so that hashing spreads them evenly."""
 
 
 @dataclass(frozen=True)
@@ -33,19 +28,22 @@ class HotKeys:
     shards: DataFrame | None
 
     @classmethod
-    def find(
-        cls, rows: DataFrame, key: Sequence[str], rows_per_shard: int = ROWS_PER_SHARD
-    ) -> "HotKeys":
-        """Count the key in `rows`, which need only resemble the table that will be joined."""
-        hottest = (
+    def find(cls, rows: DataFrame, key: Sequence[str]) -> "HotKeys":
+        """Count the key in `rows`, which need only resemble the table that will be joined.
+
+        Every hot key is found. There cannot be more than two for each shuffle partition, which
+        bounds what is collected and broadcast.
+        """
+        task_rows = rows.count() / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        shard_count = F.ceil(F.col("count") / max(task_rows / SHARDS_PER_TASK, 1))
+        hot = (
             rows.groupBy(F.xxhash64(*key).alias("key_hash"))
-            .agg(F.ceil(F.count("*") / rows_per_shard).alias("shard_count"))
-            .where(F.col("shard_count") >= MIN_SHARDS)
-            .orderBy(F.desc("shard_count"))
-            .limit(MAX_HOT_KEYS)
+            .count()
+            .where(F.col("count") > max(task_rows * HOT_SHARE_OF_TASK, 1))
+            .select("key_hash", shard_count.alias("shard_count"))
         )
-        found = hottest.collect()
-        return cls(key, constant_table(rows.sparkSession, found, hottest.schema) if found else None)
+        found = hot.collect()
+        return cls(key, constant_table(rows.sparkSession, found, hot.schema) if found else None)
 
     def renamed(self, key: Sequence[str]) -> "HotKeys":
         """The same hot values, for tables that hold them under other column names."""
@@ -63,7 +61,7 @@ class HotKeys:
             raise ValueError(f"A {how} join would return the repeated lookup rows.")
         if self.shards is None:
             return rows.join(lookup, list(self.key), how)
-        shard_count = F.least(F.coalesce("shard_count", F.lit(1)), F.lit(MAX_SHARDS))
+        shard_count = F.coalesce("shard_count", F.lit(1))
         dealt = self._with_shard(rows, F.pmod(F.xxhash64(spread_by), shard_count))
         repeated = self._with_shard(lookup, F.explode(F.sequence(F.lit(0), shard_count - 1)))
         return dealt.join(repeated, [*self.key, "shard"], how).drop("shard")

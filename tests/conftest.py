@@ -31,16 +31,19 @@ def spark():
 @pytest.fixture
 def configure(spark):
     """Set SQL options for one test."""
-    changed = set()
+    before = {}
 
     def set_options(options):
         for name, value in options.items():
-            changed.add(name)
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield set_options
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture(scope="session")

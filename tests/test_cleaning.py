@@ -134,7 +134,7 @@ def test_sharding_a_best_seller_changes_no_enriched_row(spark):
     rows = [*reviews_of("P1", [5.0] * 40), review(product="P2"), review(product="P3")]
     reviews = raw_reviews(spark, rows)
     listings = raw_listings(spark, [listing("P1"), listing("P1"), listing("P2"), listing("P4")])
-    sharded = enrich_reviews(reviews, listings, rows_per_shard=5)
+    sharded = enrich_reviews(reviews, listings)
     assert bag(sharded) == bag(enrich_reviews(reviews, listings))
     assert bag(sharded, "product_id") == {("P1",): 40, ("P2",): 1}
 

@@ -34,7 +34,7 @@ def test_families_follow_long_chains_and_hubs(spark):
     groups = [chain, ["hub", *(f"V{n}" for n in range(100))], ["\uff5e", "\U0001f600"]]
     groups += [["alone"], ["single"], ["self"]]
     expected = Counter((member, min(group), len(group)) for group in groups for member in group)
-    assert bag(families.product_families(reviews, rows_per_shard=5)) == expected
+    assert bag(families.product_families(reviews)) == expected
 
 
 def test_links_come_only_from_arrays_of_strings(spark):
@@ -57,7 +57,7 @@ def test_page_rank_is_within_its_tolerance_of_the_dense_solution(spark):
     exact = np.linalg.solve(np.eye(60) - 0.85 * moves.T, np.full(60, 0.15 / 60))
 
     table = frame(spark, [map(str, link) for link in links], "product_id string, target string")
-    ranked = by_product_number(centrality.page_rank(table, rows_per_shard=5))
+    ranked = by_product_number(centrality.page_rank(table))
     assert [row.score for row in ranked] == pytest.approx(exact, rel=centrality.TOLERANCE)
     assert sum(row.score for row in ranked) == pytest.approx(1)
     assert [row.in_links for row in ranked] == list(adjacency.sum(axis=0))
@@ -78,7 +78,7 @@ def test_debiased_ratings_are_within_their_tolerance_of_the_dense_solution(spark
     reviews = [(str(product), str(author), float(rating)) for product, author, rating in rows]
     reviews.append(("99", None, 5.0))
     table = frame(spark, reviews, "product_id string, user_id string, rating float")
-    solved = by_product_number(debias.debiased_ratings(table, rows_per_shard=2))
+    solved = by_product_number(debias.debiased_ratings(table))
     _, counts, _, adjusted = zip(*solved)
     assert adjusted == pytest.approx(stars.mean() + offsets[:20], rel=debias.TOLERANCE)
     assert list(counts) == list(design[:, :20].sum(axis=0))
@@ -197,7 +197,7 @@ def test_recommendations_equal_scoring_every_product_for_every_shopper(spark):
 def test_a_shopper_who_likes_nearly_everything_is_offered_the_rest(spark):
     likes = [("collector", f"P{n}") for n in range(2_500)]
     likes += [("other", f"P{n}") for n in range(2_490, 2_503)]
-    table = Likes(frame(spark, likes, "user_id string, product_id string"), rows_per_shard=100)
+    table = Likes(frame(spark, likes, "user_id string, product_id string"))
     offers = recommend.recommend(table).toPandas().groupby("user_id").product_id
     assert set(offers.get_group("collector")) == {"P2500", "P2501", "P2502"}
     assert offers.get_group("other").nunique() == 10
