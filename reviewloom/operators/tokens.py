@@ -27,7 +27,7 @@ def with_token_counts(
     Pass the model's own `tokenizer.json` for exact counts. The default is a general byte-level
     vocabulary in the folder that `TOKENIZER_DIR` names. A chat marker is one token in either.
     """
-    definition = rows.sparkSession.sparkContext.broadcast(_read_tokenizer(tokenizer_file))
+    definition = rows.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_file))
 
     @F.arrow_udf("int")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -50,7 +50,8 @@ def with_token_counts(
     )
 
 
-def _read_tokenizer(tokenizer_file: str | None) -> str:
+def read_tokenizer(tokenizer_file: str | None) -> str:
+    """The content of a `tokenizer.json`, if it is small enough to be broadcast."""
     if tokenizer_file is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError("Name a tokenizer file, or set TOKENIZER_DIR.")
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))

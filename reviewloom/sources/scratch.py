@@ -6,16 +6,22 @@ and the planner learns its true size and can skip its unused columns.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewloom.sources.filesystem import FileSystem, join_path
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
 
-    Only a local session may go without the setting, and then gets a temporary folder.
+    Only a local session, whose one machine shares every folder with itself, may go without the
+    setting. It then uses the system's temporary folder, and its settings are left as they are.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -23,8 +29,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reviewloom-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 class Scratch:
@@ -45,7 +50,8 @@ class Scratch:
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute the rows now and return them as a table without lineage."""
         path = self.new_path("table")
-        rows.write.parquet(path)
+        with _shuffles_released(rows.sparkSession):
+            rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def close(self) -> None:
@@ -62,3 +68,14 @@ class Scratch:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them, without lineage, until the application exits."""
     return Scratch(rows.sparkSession).materialize(rows)
+
+
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle space when it ends, not at a later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
