@@ -3,10 +3,11 @@
 The graph is shrunk by randomized contraction (Bögeholz, Brand and Todor, "In-database connected
 component analysis", 2020). In each pass every node joins the neighbour with the lowest hash. That
 removes a constant share of the nodes on average, so even a long chain takes only logarithmically
-many passes, each smaller than the last.
+many passes, each smaller than the last. The first pass goes by the ids themselves, so that a star
+around its least node, the usual form of links that were merged before, needs no second one.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.operators.skew import HotKeys
@@ -31,10 +32,12 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _contract(edges: DataFrame, scratch: Scratch, depth: int) -> DataFrame:
     """A `component` label for every `node` of a stored, symmetric edge table."""
-    contenders = [
-        F.struct(F.xxhash64(F.lit(depth), end).alias("draw"), end.alias("id"))
-        for end in (F.col("node"), F.coalesce("neighbour", "node"))
-    ]
+
+    def ranked(end: Column) -> Column:
+        draw = F.xxhash64(F.lit(depth), end) if depth else F.lit(0)
+        return F.struct(draw.alias("draw"), end.alias("id"))
+
+    contenders = [ranked(F.col("node")), ranked(F.coalesce("neighbour", "node"))]
     leaders = edges.groupBy("node").agg(F.min(F.least(*contenders))["id"].alias("leader"))
 
     hubs = HotKeys.find(edges, ["node"])
