@@ -7,13 +7,18 @@
    tiles of bounded size, and each pair of tiles is a task of its own.
 4. A task returns no pairs, only a count of links and one spanning link for each of its sets. The
    connected components of those are the groups.
+
+Counting the links of n near copies takes n squared steps by any method. Where only the groups are
+wanted, each tile is first joined with the next alone. That connects the bulk of a large group in
+linear time, and only the sets that were left outside it then meet all the others.
 """
 
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewloom.llm.arrays import Ragged
@@ -36,6 +41,7 @@ def similarity_groups(
     documents: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
+    count_links: bool = True,
     tile_sets: int = TILE_SETS,
     sizing: Sizing = Sizing(),
 ) -> DataFrame:
@@ -47,7 +53,7 @@ def similarity_groups(
     - `doc_id`, and the `text_hash` that tells rows with the same id apart;
     - `n_shingles`: the size of its set;
     - `component_id`: the smallest `doc_id` that links lead to, its own included;
-    - `n_links`: the number of other rows that it links to directly.
+    - `n_links`: the number of other rows that it links to directly, if `count_links`.
 
     A row without words or without a `doc_id` links to nothing, and is its own component.
     """
@@ -61,28 +67,31 @@ def similarity_groups(
         sets = scratch.materialize(_distinct_sets(rows))
         texts = texts.where(F.col("doc_id").isNotNull())
         members = scratch.materialize(_neighbourhoods(texts, sets, shingling, sizing))
-        links = scratch.materialize(_join_tiles(_tile_pairs(members, texts, tile_sets), shingling))
+        tiling = _Tiling(texts, shingling, tile_sets, scratch)
+        links = tiling.all_links(members) if count_links else tiling.connecting_links(members)
         groups = _groups_of_sets(sets, links, scratch)
 
         takes_part = F.col("doc_id").isNotNull() & F.col("component_id").isNotNull()
         grouped = HotKeys.find(rows, ["digest"]).join(rows, groups, "doc_id", "left")
-        component_id = F.when(takes_part, F.col("component_id")).otherwise(F.col("doc_id"))
-        n_links = F.when(takes_part, F.col("n_links")).otherwise(0)
-        return materialize(
-            grouped.select(
-                *ROW_KEY, "n_shingles", component_id.alias("component_id"), n_links.alias("n_links")
-            )
-        )
+        results = {"component_id": F.coalesce(F.when(takes_part, F.col("component_id")), "doc_id")}
+        if count_links:
+            results["n_links"] = F.when(takes_part, F.col("n_links")).otherwise(0)
+        return materialize(grouped.withColumns(results).select(*ROW_KEY, "n_shingles", *results))
 
 
 def drop_near_duplicates(
-    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+    documents: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    tile_sets: int = TILE_SETS,
 ) -> DataFrame:
     """Keep one row of each of the `similarity_groups`: that with the smallest `doc_id`.
 
     Of rows that are equal in `doc_id` and `text`, one stays. All rows without a `doc_id` stay.
     """
-    groups = similarity_groups(documents, shingle_words, threshold)
+    groups = similarity_groups(
+        documents, shingle_words, threshold, count_links=False, tile_sets=tile_sets
+    )
     dropped = groups.where("doc_id != component_id").select(F.struct(*ROW_KEY).alias("__row"))
     row = F.struct(F.col("doc_id").cast("long"), F.xxhash64("text"))
     return (
@@ -121,29 +130,80 @@ def _neighbourhoods(
     return anchored.join(sets, ROW_KEY).distinct()
 
 
-def _tile_pairs(members: DataFrame, texts: DataFrame, tile_sets: int) -> DataFrame:
-    """Each member with its text, once for each pair of a `low` and `high` tile that it is in."""
-    needed = F.greatest(F.count("*") / tile_sets, F.sum("n_shingles") / TILE_SHINGLES)
-    neighbourhoods = (
-        members.groupBy("anchor")
-        .agg(F.count("*").alias("members"), F.ceil(needed).alias("tiles"))
-        .where("members > 1")
-    )
-    placed = (
-        HotKeys.find(members, ["anchor"])
-        .join(members, neighbourhoods, "digest")
-        .groupBy(*ROW_KEY, "digest", "copies")
-        .agg(F.collect_list(F.struct("anchor", "tiles")).alias("places"))
-    )
-    return (
-        placed.join(texts, ROW_KEY)
-        .dropDuplicates(ROW_KEY)
-        .selectExpr("digest", "copies", "text", "places.anchor AS anchors", "inline(places)")
-        .withColumn("tile", F.pmod(F.xxhash64("digest"), F.col("tiles")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
-        .drop("tiles", "other")
-    )
+@dataclass(frozen=True)
+class _Tiling:
+    """Cuts neighbourhoods into tiles, and joins the pairs of tiles that have to meet."""
+
+    texts: DataFrame
+    shingling: Shingling
+    tile_sets: int
+    scratch: Scratch
+
+    def all_links(self, members: DataFrame) -> DataFrame:
+        """The rows of `_join_tiles` for all pairs of tiles."""
+        return self._join(self._tiled(members), partners="sequence(0, tiles - 1)")
+
+    def connecting_links(self, members: DataFrame) -> DataFrame:
+        """Rows of `_join_tiles` that connect all that `all_links` would, but do not count it."""
+        tiled = self.scratch.materialize(self._tiled(members))
+        links = self._join(tiled, "sequence(greatest(tile - 1, 0), least(tile + 1, tiles - 1))")
+        unfinished = tiled.where("tiles > 2").select(members.columns)
+        if unfinished.isEmpty():
+            return links
+
+        components = connected_components(links, self.scratch).toDF("digest", "component")
+        labelled = self.scratch.materialize(
+            unfinished.join(components, "digest", "left").withColumn(
+                "component", F.coalesce("component", "digest")
+            )
+        )
+        loads = labelled.groupBy("anchor", "component").agg(self._load().alias("load"))
+        plans = loads.groupBy("anchor").agg(
+            F.max_by("component", F.struct("load", "component")).alias("bulk"),
+            F.ceil(F.max("load")).alias("bulk_tiles"),
+            F.ceil(F.sum("load") - F.max("load")).alias("outer_tiles"),
+        )
+        plans = self.scratch.materialize(plans.where("outer_tiles > 0"))
+        tile = F.when(
+            F.col("component") == F.col("bulk"), F.col("outer_tiles") + _dealt("bulk_tiles")
+        ).otherwise(_dealt("outer_tiles"))
+        retiled = HotKeys.find(labelled, ["anchor"]).join(labelled, plans, "digest")
+        partners = "sequence(0, outer_tiles - 1 + if(component = bulk, 0, bulk_tiles))"
+        further = self._join(retiled.withColumn("tile", tile), partners)
+        return components.toDF("node", "neighbour").unionByName(further, allowMissingColumns=True)
+
+    def _load(self) -> Column:
+        """How many tiles a group of sets would fill."""
+        return F.greatest(F.count("*") / self.tile_sets, F.sum("n_shingles") / TILE_SHINGLES)
+
+    def _tiled(self, members: DataFrame) -> DataFrame:
+        """The members that are not alone, each with its `tile` out of so many `tiles`."""
+        neighbourhoods = (
+            members.groupBy("anchor")
+            .agg(F.count("*").alias("members"), F.ceil(self._load()).alias("tiles"))
+            .where("members > 1")
+        )
+        placed = HotKeys.find(members, ["anchor"]).join(members, neighbourhoods, "digest")
+        return placed.withColumn("tile", _dealt("tiles"))
+
+    def _join(self, tiled: DataFrame, partners: str) -> DataFrame:
+        """Join each tile with those in the SQL array `partners`. Each text is fetched once."""
+        place = F.struct("anchor", "tile", F.expr(partners).alias("partners"))
+        tile_pairs = (
+            tiled.groupBy(*ROW_KEY, "digest", "copies")
+            .agg(F.collect_list(place).alias("places"))
+            .join(self.texts, ROW_KEY)
+            .dropDuplicates(ROW_KEY)
+            .selectExpr("digest", "copies", "text", "places.anchor AS anchors", "inline(places)")
+            .withColumn("other", F.explode("partners"))
+            .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+            .drop("partners", "other")
+        )
+        return self.scratch.materialize(_join_tiles(tile_pairs, self.shingling))
+
+
+def _dealt(tiles: str) -> Column:
+    return F.pmod(F.xxhash64("digest"), F.col(tiles))
 
 
 def _join_tiles(tile_pairs: DataFrame, shingling: Shingling) -> DataFrame:

@@ -81,7 +81,7 @@ class Grouping:
 def compress(values: np.ndarray) -> bytes:
     """Compress an array with the n-th bytes of all items together, where they repeat most."""
     planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
-    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    return pa.compress(planes.flatten(), "zstd", asbytes=True)
 
 
 def decompress(data: bytes, dtype: np.dtype, size: int) -> np.ndarray:

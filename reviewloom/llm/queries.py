@@ -5,6 +5,7 @@ Where plain SQL can state a result, a DuckDB statement of the query's name lies
 """
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,11 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 
 
+def statement(name: str) -> str:
+    """The DuckDB statement of a query's result, written for clarity rather than for scale."""
+    return Path(__file__).with_name(f"{name}.sql").read_text("utf-8")
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `documents` table with all of its columns."""
     return _read(spark, data_dir, "documents")
