@@ -21,6 +21,9 @@ TYPICAL_WORD_BYTES = 6
 ROW_KEY = ["doc_id", "text_hash"]
 """Tells rows apart even if a `doc_id` repeats. Rows that are equal in both get equal results."""
 
+MAX_BROADCAST_BYTES = 2**26
+_BROADCAST_ROW_BYTES = 128
+
 Columns = Mapping[str, np.ndarray | pa.Array]
 
 
@@ -41,6 +44,17 @@ def corpus_size(documents: DataFrame) -> tuple[int, int]:
     return rows, text_bytes or 0
 
 
+def broadcast_if_small(findings: DataFrame, *arrays: str) -> DataFrame:
+    """A stored table about some documents, hinted for broadcast if it measures small enough.
+
+    Then the texts that it is joined to stay where they are; otherwise Spark shuffles both sides.
+    `arrays` names its columns of variable size, which hold 32-bit integers.
+    """
+    row_bytes = sum((4 * F.size(name) for name in arrays), F.lit(_BROADCAST_ROW_BYTES))
+    (total,) = findings.agg(F.sum(row_bytes)).first()
+    return F.broadcast(findings) if (total or 0) <= MAX_BROADCAST_BYTES else findings
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow form of a Spark schema."""
     return to_arrow_schema(StructType.fromDDL(ddl))
@@ -53,9 +67,11 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, cuts, [*cuts[1:], len(texts)])
 
 
-def sliced(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of the batches in groups with about `size` bytes of `text`."""
-    return (batch[part] for batch in batches for part in slices(batch["text"], size))
+def sliced(
+    batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches in groups with about `size` bytes in one column."""
+    return (batch[part] for batch in batches for part in slices(batch[column], size))
 
 
 def with_text_measures(

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewloom.llm.arrays import Ragged
-from reviewloom.llm.frames import ROW_KEY, with_text_hash, with_text_measures
+from reviewloom.llm.frames import ROW_KEY, broadcast_if_small, with_text_hash, with_text_measures
 from reviewloom.llm.shared_keys import Sizing, find_shared_keys
 from reviewloom.llm.shingles import Shingling, anchors
 from reviewloom.llm.signature_tree import shared_token_bitmaps, similar_pairs
@@ -92,15 +92,21 @@ def drop_near_duplicates(
     groups = similarity_groups(
         documents, shingle_words, threshold, count_links=False, tile_sets=tile_sets
     )
-    dropped = groups.where("doc_id != component_id").select(F.struct(*ROW_KEY).alias("__row"))
-    row = F.struct(F.col("doc_id").cast("long"), F.xxhash64("text"))
-    return (
-        documents.withColumn("__row", row.cast(dropped.schema["__row"].dataType))
-        .join(dropped, "__row", "left_anti")
-        .withColumn("__repeat", F.row_number().over(Window.partitionBy("__row").orderBy("__row")))
-        .where("__repeat = 1 OR doc_id IS NULL")
-        .drop("__row", "__repeat")
+    row = F.expr("struct(bigint(doc_id) AS doc_id, xxhash64(text) AS text_hash)")
+    keyed = documents.withColumn("__row", row)
+    affected = materialize(
+        groups.where("doc_id IS NOT NULL")
+        .groupBy(F.struct(*ROW_KEY).alias("__row"), F.expr("doc_id = component_id AS is_first"))
+        .count()
+        .where("count > 1 OR NOT is_first")
     )
+    kept = keyed.join(broadcast_if_small(affected), "__row", "left_anti")
+    repeated = affected.where("is_first")
+    if not repeated.isEmpty():
+        repeat = F.row_number().over(Window.partitionBy("__row").orderBy("__row"))
+        numbered = keyed.join(repeated, "__row", "left_semi").withColumn("__repeat", repeat)
+        kept = kept.union(numbered.where("__repeat = 1").drop("__repeat"))
+    return kept.drop("__row")
 
 
 def _distinct_sets(rows: DataFrame) -> DataFrame:
@@ -145,7 +151,7 @@ class _Tiling:
 
     def connecting_links(self, members: DataFrame) -> DataFrame:
         """Rows of `_join_tiles` that connect all that `all_links` would, but do not count it."""
-        tiled = self.scratch.materialize(self._tiled(members))
+        tiled = self._tiled(members)
         links = self._join(tiled, "sequence(greatest(tile - 1, 0), least(tile + 1, tiles - 1))")
         unfinished = tiled.where("tiles > 2").select(members.columns)
         if unfinished.isEmpty():
@@ -169,7 +175,7 @@ class _Tiling:
         ).otherwise(_dealt("outer_tiles"))
         retiled = HotKeys.find(labelled, ["anchor"]).join(labelled, plans, "digest")
         partners = "sequence(0, outer_tiles - 1 + if(component = bulk, 0, bulk_tiles))"
-        further = self._join(retiled.withColumn("tile", tile), partners)
+        further = self._join(self.scratch.materialize(retiled.withColumn("tile", tile)), partners)
         return components.toDF("node", "neighbour").unionByName(further, allowMissingColumns=True)
 
     def _load(self) -> Column:
@@ -184,15 +190,16 @@ class _Tiling:
             .where("members > 1")
         )
         placed = HotKeys.find(members, ["anchor"]).join(members, neighbourhoods, "digest")
-        return placed.withColumn("tile", _dealt("tiles"))
+        return self.scratch.materialize(placed.withColumn("tile", _dealt("tiles")))
 
     def _join(self, tiled: DataFrame, partners: str) -> DataFrame:
         """Join each tile with those in the SQL array `partners`. Each text is fetched once."""
         place = F.struct("anchor", "tile", F.expr(partners).alias("partners"))
+        texts = self.texts.join(broadcast_if_small(tiled.select(ROW_KEY)), ROW_KEY, "left_semi")
         tile_pairs = (
             tiled.groupBy(*ROW_KEY, "digest", "copies")
             .agg(F.collect_list(place).alias("places"))
-            .join(self.texts, ROW_KEY)
+            .join(texts, ROW_KEY)
             .dropDuplicates(ROW_KEY)
             .selectExpr("digest", "copies", "text", "places.anchor AS anchors", "inline(places)")
             .withColumn("other", F.explode("partners"))
