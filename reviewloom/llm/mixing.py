@@ -63,7 +63,8 @@ def source_targets(
     words, weight = Fraction(share) * sum(sizes.values()), sum(weighed.values())
     targets = dict.fromkeys(sizes, Fraction(0))
     for source in sorted(weighed, key=lambda source: sizes[source] / weighed[source]):
-        targets[source] = min(words * weighed[source] / weight, Fraction(max_copies * sizes[source]))
+        most = Fraction(max_copies * sizes[source])
+        targets[source] = min(words * weighed[source] / weight, most)
         words, weight = words - targets[source], weight - weighed[source]
     return targets
 
@@ -80,8 +81,8 @@ def with_copies(
 
     Adds the `source_size` and `target` of its source, its `copies`, and the words so `taken`. A
     source's taken words miss its target by at most half of one of its documents. A null source is
-    a source like any other, a row of size 0 or null gets no copy, and repeated rows are each decided
-    on. The outcome depends on the seed and the rows, not on their order or partitioning.
+    a source like any other, a row of size 0 or null gets no copy, and repeated rows each get their
+    own. The outcome depends on the seed and the rows, not on their order or partitioning.
     """
     if node_documents < 2:
         raise ValueError("A node needs room for two documents to meet.")

@@ -62,8 +62,8 @@ class Grouping:
     def _per_group(self, packets: DataFrame, function: Callable, ddl: str) -> DataFrame:
         def unpacked(rows: pa.Table) -> pa.Table:
             contents = zip(rows["records"].to_pylist(), rows["size"].to_pylist(), strict=True)
-            parts = [decompress(data, self.record, size) for data, size in contents]
-            return function(rows["group"][0].as_py(), concatenate(parts))
+            records = concatenate([decompress(data, self.record, size) for data, size in contents])
+            return function(rows["group"][0].as_py(), records)
 
         return packets.groupBy("group").applyInArrow(unpacked, ddl)
 

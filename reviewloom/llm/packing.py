@@ -2,8 +2,8 @@
 
 Only documents longer than a sequence are cut (Ding et al., "Fewer truncations improve language
 modeling", 2024). The pieces are hashed into groups of bounded size, whatever their source or
-cluster, and each group is packed on its own, largest piece first. Open bins are kept in order of the
-room that they have left, and each carries a bitmap of its sources and one of its duplicate clusters.
+cluster, and each group is packed on its own, largest piece first. Open bins are kept in order of
+the room they have left, and each carries a bitmap of its sources and one of its duplicate clusters.
 A piece starts at the first bin with enough room and moves on until a bin is compatible.
 """
 
@@ -72,9 +72,9 @@ def pack_documents(
     ).select("doc_id", "source", "cluster", F.inline("pieces"))
     draw = F.xxhash64("doc_id", "cluster", "word_start")
     columns = ["doc_id", "source", "word_start", "n_words", "text"]
+    ties = [(name, "ascending") for name in ("doc_id", "word_start", "cluster", "source", "text")]
 
     def pack(group: pa.Table) -> pa.Table:
-        ties = [(name, "ascending") for name in ("doc_id", "word_start", "cluster", "source", "text")]
         group = group.sort_by([("n_words", "descending"), *ties])
         items = (group[name].to_pylist() for name in ("n_words", "source", "cluster"))
         bins, offsets = np.array(best_fit(zip(*items, strict=True), constraints), np.int64).T
@@ -122,7 +122,8 @@ def best_fit(
         for at in range(bisect_left(by_room, (size, 0)), len(by_room)):
             room, chosen = by_room[at]
             conflicts = clusters[chosen] & own_cluster or sources[chosen] & shunned
-            if not conflicts and (sources[chosen] | own_source).bit_count() <= constraints.max_sources:
+            mixed = (sources[chosen] | own_source).bit_count()
+            if not conflicts and mixed <= constraints.max_sources:
                 del by_room[at]
                 break
         else:
@@ -158,6 +159,5 @@ def _cut(texts: pa.Array, capacity: int) -> Columns:
         "n_words": np.minimum(words.counts[row] - starts.values, capacity),
         "text": pa.array([data[a:b] for a, b in zip(begin, end, strict=True)], pa.string()),
     }
-    return {
-        "pieces": pa.ListArray.from_arrays(starts.offsets, pa.record_batch(pieces).to_struct_array())
-    }
+    structs = pa.record_batch(pieces).to_struct_array()
+    return {"pieces": pa.ListArray.from_arrays(starts.offsets, structs)}

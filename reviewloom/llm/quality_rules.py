@@ -176,8 +176,8 @@ def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words with A to Z lower-cased, cut at ASCII signs and digits, and the row of each."""
     folded = bytes(code if code > 127 or chr(code).isalpha() else 32 for code in range(256)).lower()
     encoded = utf8_bytes(texts)
-    letters = Ragged(np.frombuffer(encoded.values.tobytes().translate(folded), "u1"), encoded.offsets)
-    lists = pc.ascii_split_whitespace(from_utf8_bytes(letters))
+    letters = np.frombuffer(encoded.values.tobytes().translate(folded), np.uint8)
+    lists = pc.ascii_split_whitespace(from_utf8_bytes(Ragged(letters, encoded.offsets)))
     is_word = pc.not_equal(lists.flatten(), "")
     return lists.flatten().filter(is_word), pc.list_parent_indices(lists).filter(is_word).to_numpy()
 

@@ -87,7 +87,7 @@ def _text_bytes() -> Column:
 
 
 def _directory(documents: DataFrame, max_bytes: int) -> list[_Page]:
-    """Split until every shard fits. The texts are read once, and nothing but totals is collected."""
+    """Split until every shard fits. The texts are read once, and only totals are collected."""
     must_split = (F.col("bytes") > max_bytes) & (F.col("first") < F.col("last"))
     sizes = documents.select(_path().alias("path"), _text_bytes().alias("bytes"))
     lasting, pages, depth = Scratch(documents.sparkSession), [], 0

@@ -1,6 +1,6 @@
 """Exact Jaccard joins of two bounded collections of sets, by dual traversal of signature trees.
 
-Each token that two or more of the sets hold gets a bit. A leaf is one set's bitmap, and a node holds
+Each token that two or more of the sets hold gets a bit. A leaf is one set's bitmap, and a node has
 the OR of its children's bitmaps and the range of their sizes. From those follows the greatest
 overlap that any set below one node can have with any set below another, and a pair of nodes is
 opened only if that would be enough. At the leaves the bound is the overlap itself.

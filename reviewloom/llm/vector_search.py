@@ -2,9 +2,9 @@
 
 Each dimension is cut into cells that hold about equally many vectors, and a vector is approximated
 by the numbers of its cells (Weber, Schek and Blott, "A quantitative analysis and performance study
-for similarity-search methods in high-dimensional spaces", 1998). A scan of the approximations bounds
-every score from both sides. Exact vectors are then read in the order of their best possible score,
-which is that of the lower bound on their distance, until no unread one could enter the top k.
+for similarity-search methods in high-dimensional spaces", 1998). A scan of those bounds every score
+from both sides. Exact vectors are then read in the order of their best possible score, which is
+that of the lower bound on their distance, until no unread one could enter the top k.
 
 Vectors are hashed into files and queries into blocks, both of bounded size. Each block meets each
 file in a task of its own, and only k rows per query leave it.
