@@ -6,7 +6,7 @@ and the planner learns its true size and can skip its unused columns.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -14,7 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewloom.sources.filesystem import FileSystem, join_path
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a table is written, Python workers get small batches, and shuffle space is freed as soon as
+# the query ends instead of at some later garbage collection.
+_FRUGAL_OPTIONS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -50,7 +55,7 @@ class Scratch:
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute the rows now and return them as a table without lineage."""
         path = self.new_path("table")
-        with _shuffles_released(rows.sparkSession):
+        with _options(rows.sparkSession, _FRUGAL_OPTIONS):
             rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -71,11 +76,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle space when it ends, not at a later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of the options that the session has not set."""
+    unset = [name for name in options if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, options[name])
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name in unset:
+            spark.conf.unset(name)
