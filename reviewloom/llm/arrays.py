@@ -1,5 +1,6 @@
 """NumPy building blocks for work inside a task: hashing, runs and lists of unequal length."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -75,6 +76,12 @@ class Ragged:
         counts = lists.value_lengths().fill_null(0).to_numpy()
         return cls.from_counts(lists.flatten().to_numpy(), counts)
 
+    @classmethod
+    def join(cls, parts: Sequence["Ragged"]) -> "Ragged":
+        """The lists of all parts, in turn."""
+        values, counts = zip(*((part.values, part.counts) for part in parts), strict=True)
+        return cls.from_counts(np.concatenate(values), np.concatenate(counts))
+
     def to_arrow(self) -> pa.ListArray:
         """The lists as an Arrow array."""
         return pa.ListArray.from_arrays(self.offsets, self.values)

@@ -26,7 +26,7 @@ from reviewloom.sources.filesystem import escape_glob, join_path
 from reviewloom.sources.scratch import Scratch
 
 FILE_TEXT_BYTES = 2**26
-BLOCK_TEXT_BYTES = 2**23
+BLOCK_TEXT_BYTES = 2**22
 
 _DOCUMENTS = "start long, doc_ids array<long>, doc_lengths array<long>, n_tokens long"
 _STAGED = f"file int, {_DOCUMENTS}, id_counts array<long>, id_bytes int, ids binary"
@@ -49,7 +49,8 @@ def write_token_files(
     """
     files = max(math.ceil(sum(corpus_size(documents)) / file_text_bytes), 1)
     order = [F.asc_nulls_last("doc_id"), F.col("text_hash")]
-    ordered = with_text_hash(documents).repartitionByRange(files, *order).sortWithinPartitions(order)
+    texts = with_text_hash(documents)
+    ordered = texts.repartitionByRange(files, *order).sortWithinPartitions(order)
     with Scratch(documents.sparkSession) as scratch:
         staged = scratch.materialize(_tokenize(ordered, tokenizer_file, end_id, block_text_bytes))
         frequencies = scaled_frequencies(_totals(staged.select(F.posexplode("id_counts"))))
@@ -120,6 +121,7 @@ def _tokenize(ordered: DataFrame, tokenizer_file: str, end_id: int, block_bytes:
             }
             yield pa.RecordBatch.from_pylist([block], schema)
             start += len(ids)
+            pa.default_memory_pool().release_unused()
 
     numbered = ordered.select(F.spark_partition_id().alias("file"), "doc_id", "text")
     return numbered.mapInArrow(tokenize, _STAGED)

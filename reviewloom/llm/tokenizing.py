@@ -1,33 +1,41 @@
 """Token ids from a `tokenizers` definition, encoding each distinct word of a task only once."""
 
 import os
-from itertools import chain
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from reviewloom.llm.arrays import Ragged
 from reviewloom.llm.frames import slices
 from reviewloom.llm.texts import from_utf8_bytes, utf8_bytes
 
-REMEMBERED_BYTES = 2**24
+REMEMBERED_BYTES = 12 * 2**20
 """Bounds the words whose ids a task remembers. Beyond it, the task starts afresh."""
 
 # Signs that are cut from a letter before them, so that "word," reuses the ids of "word".
 _CLOSING_SIGNS = ".,;:!?)#$%&*"
 
-_PROBE = " Two  words\tand\r\nmore\v\f3 " + " ".join(f"Ab{s} c{s}{s}d" for s in _CLOSING_SIGNS)
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_PROBE = " ".join(
+    [
+        " Two  wordsÀß\tand\r\nmore\v\f3",
+        *map(chr, range(0x21, 0x100)),
+        *(f"Ab{sign} c{sign}{sign}d" for sign in _CLOSING_SIGNS),
+    ]
+)
 _WORDS_PER_CALL = 1024
 
 
 class TextEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never truncated.
 
-    A tokenizer that drops white space and parts letters from punctuation encodes a word the same
-    wherever it stands, and most words of a corpus are repeats. Whether a tokenizer is of that kind
-    is tried on a probe; any other is given the whole texts.
+    A byte-level tokenizer that lower-cases, drops white space and parts letters from punctuation
+    encodes a word the same wherever it stands, and most words of a corpus are repeats. A word of
+    plain letters also needs none of its costly patterns, only its model. Whether a tokenizer is of
+    that kind is tried on a probe; any other is given the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -36,6 +44,8 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model_alone = Tokenizer(self._tokenizer.model)
+        self._model_alone.pre_tokenizer = pre_tokenizers.ByteLevel(False, use_regex=False)
         self._forget()
         probe = pa.array([_PROBE])
         self.reuses_words = np.array_equal(self._by_word(probe).values, self._whole(probe).values)
@@ -62,33 +72,44 @@ class TextEncoder:
         numbered = pa.concat_arrays([self._words, lists.flatten()]).dictionary_encode()
         numbers = numbered.indices.to_numpy()[len(self._words) :]
         self._learn(numbered.dictionary)
-        words = Ragged.from_counts(numbers, lists.value_lengths().to_numpy())
-        ids = self._ids.take(words.values)
-        return Ragged(ids.values, ids.offsets[words.offsets])
+        return Ragged.join([*self._look_up(numbers, lists.offsets.to_numpy(), slices(texts))])
+
+    def _look_up(
+        self, numbers: np.ndarray, first_words: np.ndarray, parts: Iterable[slice]
+    ) -> Iterator[Ragged]:
+        """The ids of each part of the texts, given the numbers of all their words."""
+        for part in parts:
+            offsets = first_words[part.start : part.stop + 1]
+            ids = self._ids.take(numbers[offsets[0] : offsets[-1]])
+            yield Ragged(ids.values, ids.offsets[offsets - offsets[0]])
 
     def _learn(self, words: pa.Array) -> None:
         """Encode the words that follow the known ones."""
-        encodings = (
-            self._tokenizer.encode(
-                words[at : at + _WORDS_PER_CALL].to_pylist(),
-                is_pretokenized=True,
-                add_special_tokens=False,
-            )
-            for at in range(len(self._words), len(words), _WORDS_PER_CALL)
-        )
-        found = (
-            (np.array(each.ids, np.uint32), np.bincount(each.word_ids, minlength=_WORDS_PER_CALL))
-            for each in encodings
+        new = words[len(self._words) :]
+        is_plain = pc.match_substring_regex(new, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain_first = Ragged.join(
+            [
+                *_encode_words(self._model_alone, pc.utf8_lower(new.filter(is_plain))),
+                *_encode_words(self._tokenizer, new.filter(~is_plain)),
+            ]
         )
-        ids, counts = zip(*chain([(self._ids.values, self._ids.counts)], found), strict=True)
-        self._words = words
-        self._ids = Ragged.from_counts(np.concatenate(ids), np.concatenate(counts)[: len(words)])
+        in_order = plain_first.take(np.argsort(np.argsort(~is_plain, kind="stable")))
+        self._words, self._ids = words, Ragged.join([self._ids, in_order])
 
     def _forget(self) -> None:
         self._words = pa.array([""])
         self._ids = Ragged.from_counts(np.zeros(0, np.uint32), [0])
 
 
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Iterator[Ragged]:
+    """The ids of each word, in one or more parts."""
+    for at in range(0, len(words) + 1, _WORDS_PER_CALL):
+        some = words[at : at + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
+        yield Ragged.from_counts(np.array(encoding.ids, np.uint32), counts)
+
+
 def _with_signs_apart(texts: pa.Array) -> pa.Array:
     """Put a space between each ASCII letter and a closing sign that follows it."""
     encoded = utf8_bytes(texts)
