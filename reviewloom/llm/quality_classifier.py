@@ -32,7 +32,7 @@ class Training:
 
     dimensions: int = 8
     epochs: int = 6
-    learning_rate: float = 0.05
+    learning_rate: float = 0.5
     seed: int = 0
 
 

@@ -1,14 +1,17 @@
 """A bounded, repeatable sample of labelled texts, for fitting a small model in one process."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice, zip_longest
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reviewloom.llm.arrays import Ragged
 from reviewloom.llm.frames import slices, whole_text
+from reviewloom.sources.scratch import Scratch
 from reviewloom.sources.tables import constant_table
 
 SAMPLE_BYTES = 2**24
@@ -27,14 +30,15 @@ def sample_texts(
         F.xxhash64("text").alias("draw"), "label", whole_text().alias("text")
     )
     sizes = pairs.select("draw", "label", F.octet_length("text").alias("size")).distinct()
-    order = ["draw", "label"]
-    if per_label is not None:
-        turn = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-        sizes = sizes.withColumn("turn", turn).where(F.col("turn") <= per_label)
-        order = ["turn", *order]
+    with Scratch(labelled.sparkSession) as scratch:
+        sizes = scratch.materialize(sizes)
+        if per_label is None:
+            candidates = sizes.orderBy("draw", "label").take(max_texts)
+        else:
+            candidates = _by_turns(sizes, max_texts, per_label)
 
     chosen, room = [], max_bytes
-    for row in sizes.orderBy(order).limit(max_texts).collect():
+    for row in candidates:
         if row.size <= room:
             chosen.append((row.draw, row.label))
             room -= row.size
@@ -44,6 +48,18 @@ def sample_texts(
     return sample["text"].combine_chunks(), sample["label"].to_numpy()
 
 
+def _by_turns(sizes: DataFrame, max_texts: int, per_label: int) -> list[Row]:
+    """The lowest draws of each label in turn. No label's rows are brought together to find them."""
+    counts = sizes.groupBy("label").count().orderBy(F.desc("count"), "label").limit(max_texts)
+    likely_turn = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    early = sizes.join(F.broadcast(counts), "label").where(likely_turn <= 2 * per_label + 20)
+    by_label = defaultdict(list)
+    for row in early.orderBy(likely_turn, "label").take(2 * max_texts):
+        by_label[row.label].append(row)
+    turns = islice(zip_longest(*by_label.values()), per_label)
+    return [row for turn in turns for row in turn if row is not None][:max_texts]
+
+
 def feature_counts(
     texts: pa.Array, features_of: Callable[[pa.Array], Iterable[Ragged]]
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
