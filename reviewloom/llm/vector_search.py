@@ -1,10 +1,10 @@
 """Exact search for the greatest inner products, with vector-approximation files.
 
-Each dimension is cut into cells that hold about equally many vectors, and a vector is approximated
-by the numbers of its cells (Weber, Schek and Blott, "A quantitative analysis and performance study
-for similarity-search methods in high-dimensional spaces", 1998). A scan of those bounds every score
-from both sides. Exact vectors are then read in the order of their best possible score, which is
-that of the lower bound on their distance, until no unread one could enter the top k.
+Each dimension is cut into a few cells, and a vector is approximated by the numbers of its cells
+(Weber, Schek and Blott, "A quantitative analysis and performance study for similarity-search
+methods in high-dimensional spaces", 1998). A scan of those bounds every score from both sides.
+Exact vectors are then read in the order of their best possible score, which is that of the lower
+bound on their distance, until no unread one could enter the top k.
 
 Vectors are hashed into files and queries into blocks, both of bounded size. Each block meets each
 file in a task of its own, and only k rows per query leave it.
@@ -133,7 +133,10 @@ class ApproximationFile:
         cells = np.empty(vectors.shape, np.uint8)
         lowest, highest = np.full(shape, np.inf), np.full(shape, -np.inf)
         for dimension, values in enumerate(vectors.T.astype(np.float64)):
-            cell = (np.searchsorted(np.sort(values), values) << cell_bits) // len(values)
+            # Halfway between equally full cells, whose outer ones are wide, and equally wide ones.
+            by_rank = np.searchsorted(np.sort(values), values) / len(values)
+            by_value = (values - values.min()) / (np.ptp(values) + 1)
+            cell = ((by_rank + by_value) / 2 * 2**cell_bits).astype(np.uint8)
             cells[:, dimension] = cell
             np.minimum.at(lowest[dimension], cell, values)
             np.maximum.at(highest[dimension], cell, values)
