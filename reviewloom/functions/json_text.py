@@ -22,6 +22,11 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\A\s*\{") & (F.get(seals, 1) == seal), F.lit(False))
 
 
+def starts_with_whole_json(text: Column) -> Column:
+    """Whether the text starts with a complete object or array of objects. Anything may follow."""
+    return F.from_json(text, "array<struct<>>", STRICT_JSON).isNotNull()
+
+
 def fits_schema(text: Column, schema: StructType) -> Column:
     """Whether every declared member of a JSON object is absent, null or of the declared type."""
     with_misfit = StructType([*schema.fields, StructField("__misfit", StringType())])

@@ -1,23 +1,26 @@
 """Raw deliveries: folders of JSONL files with one review or listing per line.
 
-No line fails a read. A line that is not JSON gives a row of nulls, and a value of the wrong type
-makes only its own column null. Spark is lenient in two ways: it ignores whatever follows a complete
-object, and reads an array of objects as several rows. `plans.audit_deliveries` finds all of these.
+No line fails a read. One that starts with a complete object gives a row, and a complete array of
+objects a row for each; whatever follows is ignored. Any other line, also one that is cut off at any
+depth, gives a row of nulls. A value of the wrong type makes only its own column null.
+`plans.audit_deliveries` finds all of these.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType, StructField, StructType
 
 from reviewloom import schemas
-from reviewloom.functions.json_text import STRICT_JSON
+from reviewloom.functions.json_text import STRICT_JSON, starts_with_whole_json
 from reviewloom.sources.filesystem import FileSystem, escape_glob, join_path, scanned_file_name
 
 DELIVERY_FILES = "part_*.jsonl"
 """The names of finished files. Others, such as half-written `.tmp` files, are ignored."""
 
-READ_OPTIONS = {**STRICT_JSON, "pathGlobFilter": DELIVERY_FILES}
+_FAULTY_LINE = "__faulty_line"
 
 Locations = str | Sequence[str]
 """A folder, a file or a glob pattern, or several of them."""
@@ -25,12 +28,31 @@ Locations = str | Sequence[str]
 
 def read_reviews(spark: SparkSession, locations: Locations) -> DataFrame:
     """Raw reviews, one per line that is not blank."""
-    return spark.read.schema(schemas.RAW_REVIEW).options(**READ_OPTIONS).json(_listed(locations))
+    return parse_deliveries(spark.read, _listed(locations), schemas.RAW_REVIEW)
 
 
 def read_listings(spark: SparkSession, locations: Locations) -> DataFrame:
     """Raw listings, one per line that is not blank."""
-    return spark.read.schema(schemas.RAW_LISTING).options(**READ_OPTIONS).json(_listed(locations))
+    return parse_deliveries(spark.read, _listed(locations), schemas.RAW_LISTING)
+
+
+def parse_deliveries(
+    reader: DataFrameReader | DataStreamReader, locations: Locations, schema: StructType
+) -> DataFrame:
+    """Read finished files by the rules above, as a batch or as a stream.
+
+    Spark may keep the first members of a line that is cut off. It does hand over the lines that it
+    found fault with, and only those are parsed again, to tell a wrong type from a broken line.
+    """
+    with_line = StructType([*schema.fields, StructField(_FAULTY_LINE, StringType())])
+    rows = (
+        reader.schema(with_line)
+        .options(**STRICT_JSON)
+        .json(locations, pathGlobFilter=DELIVERY_FILES, columnNameOfCorruptRecord=_FAULTY_LINE)
+    )
+    line = F.col(_FAULTY_LINE)
+    checked = rows.withColumn("is_whole", line.isNull() | starts_with_whole_json(line))
+    return checked.selectExpr(*(f"if(is_whole, {name}, NULL) AS {name}" for name in schema.names))
 
 
 def read_listings_if_any(spark: SparkSession, location: str | None) -> DataFrame | None:

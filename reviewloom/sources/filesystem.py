@@ -1,11 +1,16 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+import uuid
+from collections.abc import Sequence
 from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+GLOB_CHARACTER = r"[\\*?\[\]{}]"
+
 
 def join_path(folder: str, *names: str) -> str:
     """A path below `folder`, which may be a URI."""
@@ -14,7 +19,7 @@ def join_path(folder: str, *names: str) -> str:
 
 def escape_glob(path: str) -> str:
     """Protect a literal path from readers, which take every path as a glob pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    return re.sub(GLOB_CHARACTER, r"\\\g<0>", path)
 
 
 def scanned_file_name() -> Column:
@@ -22,6 +27,12 @@ def scanned_file_name() -> Column:
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
 
 
+def files_digest(spark: SparkSession, uris: Sequence[str]) -> int:
+    """A hash of the names, sizes and modification times of a frame's `inputFiles`."""
+    listing = spark.read.format("binaryFile").load([escape_glob(unquote(uri)) for uri in {*uris}])
+    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 class FileSystem:
     """File operations through the Hadoop configuration of a session."""
 
@@ -59,6 +70,14 @@ class FileSystem:
         with closing(system.create(path, True)) as stream:
             stream.write(text.encode())
 
+    def publish_text(self, file: str, text: str) -> None:
+        """Create a small UTF-8 file that must be new. Readers see all of it or nothing."""
+        draft = f"{file}.{uuid.uuid4().hex}.draft"
+        self.write_text(draft, text)
+        system, path = self._resolve(file)
+        if system.exists(path) or not system.rename(self._path(draft), path):
+            raise FileExistsError(file)
+
     def copy(self, source: str, target: str) -> None:
         """Write the bytes of one file to another."""
         source_system, source_path = self._resolve(source)
