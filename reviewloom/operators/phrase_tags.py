@@ -1,82 +1,70 @@
-"""Tagging reviews with a team's own phrase table (see `schemas.TAG_PHRASE`)."""
+"""Tagging reviews with a team's own phrase table (see `schemas.TAG_PHRASE`).
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+All phrases are found in one pass over each text, by an Aho-Corasick automaton, so the cost hardly
+depends on their number. The Python workers need the `pyahocorasick` package.
+"""
+
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 
-from reviewloom.functions.literals import constant
-from reviewloom.operators.columns import with_column_once
-from reviewloom.operators.reviews import review_digest
-from reviewloom.operators.skew import HotKeys
-from reviewloom.sources.scratch import materialize
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-MAX_INLINE_PHRASES = 2_000
+MAX_TABLE_BYTES = 2**23
+"""Bounds the phrase table, which goes to every executor. A larger one is an error."""
 
-_ANCHOR_LENGTH = 8
+_BYTES_PER_ROW = 16
 
 
-def phrase_votes(
-    reviews: DataFrame, phrase_table: DataFrame, max_inline: int = MAX_INLINE_PHRASES
-) -> DataFrame:
+def phrase_votes(reviews: DataFrame, phrase_table: DataFrame) -> DataFrame:
     """Per product, lexicon and label, the clean reviews that vote for it in two modes.
 
     `any_votes` counts the reviews that mention the label. `first_votes` counts those in which it
     comes first within its lexicon, by priority and then by name.
-
-    A table of up to `max_inline` phrases becomes part of the plan, and matching needs no shuffle.
-    A larger one is joined to the text instead, with the same result.
     """
-    phrases = phrase_table.select(
-        F.lower("phrase").alias("phrase"), F.struct("lexicon", "priority", "tag_label").alias("tag")
-    )
-    texts = with_column_once(reviews, "lowered", F.lower("clean_text"))
-    inline = phrases.limit(max_inline + 1).collect()
-    if len(inline) <= max_inline:
-        return _count_votes(_match_inline(texts, inline, phrases.schema))
-    return _count_votes(_match_by_join(texts, phrases))
-
-
-def _match_inline(texts: DataFrame, phrases: list[Row], schema: StructType) -> DataFrame:
-    table = constant([row.asDict(recursive=True) for row in phrases], ArrayType(schema))
-    found = F.filter(table, lambda entry: F.contains("lowered", entry["phrase"]))
-    return texts.select("product_id", found["tag"].alias("tags"))
-
-
-def _match_by_join(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Join each position in a text to the phrases that start alike, then check the rest."""
-    anchored = phrases.withColumn("anchor", F.left("phrase", F.lit(_ANCHOR_LENGTH)))
-    anchor_lengths, longest = anchored.agg(
-        F.collect_set(F.length("anchor")), F.max(F.length("phrase"))
-    ).first()
-    stretches = F.regexp_extract_all("lowered", F.lit(f"(?s)(?=(.{{0,{longest}}}))"), 1)
-    anchors = F.array(*(F.left("stretch", F.lit(length)) for length in anchor_lengths))
-    positions = (
-        materialize(texts.select("product_id", review_digest().alias("review"), "lowered"))
-        .select("product_id", "review", F.explode(F.array_distinct(stretches)).alias("stretch"))
-        .withColumn("anchor", F.explode(anchors))
-    )
-    return (
-        HotKeys.find(positions, ["anchor"])
-        .join(positions, anchored, "review")
-        .where(F.startswith("stretch", "phrase"))
-        .groupBy("product_id", "review")
-        .agg(F.collect_set("tag").alias("tags"))
-    )
-
-
-def _count_votes(matches: DataFrame) -> DataFrame:
-    """Count votes from one row per review, with the `tags` of the phrases that it contains."""
-    # Sorted tags run lexicon by lexicon, and the first label of each run is its winner.
-    labels = F.array_distinct(
-        F.transform(F.sort_array("tags"), lambda tag: tag.dropFields("priority"))
-    )
-    previous = F.get("labels", F.col("position") - 1)
-    is_first = ~previous["lexicon"].eqNullSafe(F.col("label.lexicon"))
     return (
-        matches.select("product_id", labels.alias("labels"))
-        .select("*", F.posexplode_outer("labels").alias("position", "label"))
-        .where(F.col("position").isNotNull())
-        .select("product_id", "label.*", is_first.alias("is_first"))
+        reviews.select("product_id", F.inline_outer(_voter(phrase_table)(F.lower("clean_text"))))
+        .where(F.col("is_first").isNotNull())
         .groupBy("product_id", "lexicon", "tag_label")
         .agg(F.count("*").alias("any_votes"), F.count_if("is_first").alias("first_votes"))
     )
+
+
+def _voter(phrase_table: DataFrame) -> Callable[[Column], Column]:
+    """A function from lower-cased text to the labels that it mentions."""
+    shared = phrase_table.sparkSession.sparkContext.broadcast(_tags_by_phrase(phrase_table))
+    vote = pa.struct({"lexicon": pa.string(), "tag_label": pa.string(), "is_first": pa.bool_()})
+
+    @F.arrow_udf("array<struct<lexicon: string, tag_label: string, is_first: boolean>>")
+    def votes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        from ahocorasick import Automaton
+
+        automaton, everywhere = Automaton(), shared.value.get("", set())
+        for phrase, tags in shared.value.items():
+            automaton.add_word(phrase, tags)
+        automaton.make_automaton()
+
+        def votes_of(text: str) -> list[tuple[str, str, bool]]:
+            matches = automaton.iter(text) if len(automaton) else ()
+            tags = everywhere.union(*(tags for _, tags in matches))
+            first = {lexicon: label for lexicon, _, label in sorted(tags, reverse=True)}
+            return [*{(lexicon, label, label == first[lexicon]) for lexicon, _, label in tags}]
+
+        for batch in batches:
+            yield pa.array([votes_of(text) for text in batch.to_pylist()], pa.list_(vote))
+
+    return votes
+
+
+def _tags_by_phrase(phrase_table: DataFrame) -> dict[str, set[tuple[str, int, str]]]:
+    """The lexicon, priority and label of each lower-cased phrase. Rows with a null are ignored."""
+    tag = ("lexicon", "priority", "tag_label")
+    phrases = phrase_table.select(F.lower("phrase").alias("phrase"), *tag).dropna()
+    row_bytes = F.octet_length(F.concat("phrase", "lexicon", "tag_label")) + _BYTES_PER_ROW
+    if (phrases.agg(F.sum(row_bytes)).first()[0] or 0) > MAX_TABLE_BYTES:
+        raise ValueError(f"A phrase table may hold at most {MAX_TABLE_BYTES:,} bytes.")
+    tags = defaultdict(set)
+    for row in phrases.collect():
+        tags[row.phrase].add(row[1:])
+    return dict(tags)

@@ -21,7 +21,8 @@ TABLE_SCHEMAS = {
     "conversations": schemas.CONVERSATION_TURN,
 }
 
-_MAX_TASKS_PER_SPLIT = 8
+INPUT_PARTITIONS = "spark.reviewloom.inputPartitions"
+"""The session option for `spread`. It is meant for small files, and unset by default."""
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,15 +38,12 @@ def replace_table(rows: DataFrame, output: str, name: str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that has too few splits to occupy the cores, ahead of costly work per row.
+    """Deal out a scan ahead of costly work per row, if the session sets `INPUT_PARTITIONS`.
 
-    A few megabytes of compressed text are one split but seconds of work. Large inputs pass
-    through untouched.
+    A few megabytes of compressed text are one split but seconds of work.
     """
-    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
-    if not 0 < splits < cores / 2:
-        return scan
-    return scan.repartition(min(cores, splits * _MAX_TASKS_PER_SPLIT))
+    partitions = scan.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return scan if partitions is None else scan.repartition(int(partitions))
 
 
 def constant_table(

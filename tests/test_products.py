@@ -1,6 +1,9 @@
 """Figures, labels and quotes per product."""
 
+import random
+from collections import Counter
 from dataclasses import replace
+from itertools import groupby
 
 import pytest
 
@@ -11,10 +14,17 @@ from reviewloom.operators.listings import clean_listings
 from reviewloom.operators.phrase_tags import phrase_votes
 from reviewloom.operators.reviews import clean_reviews
 from reviewloom.queries.inputs import Inputs
-from reviewloom.queries.statements import statement
 from reviewloom.settings import DatasetSettings
-from tests.builders import bag, listing, opening_of, raw_listings, raw_reviews, review, reviews_of
-from tests.comparison import assert_matches_sql
+from tests.builders import (
+    bag,
+    frame,
+    listing,
+    opening_of,
+    raw_listings,
+    raw_reviews,
+    review,
+    reviews_of,
+)
 
 
 @pytest.fixture
@@ -100,7 +110,29 @@ def test_the_ledger_gives_the_same_products_as_the_stages(spark, awkward_data):
     assert bag(ledger_products(ledger, settings), *staged.columns) == bag(staged)
 
 
-def test_a_phrase_table_too_large_to_inline_gives_the_same_votes(spark, awkward_data):
-    inputs = Inputs(spark, awkward_data)
-    joined = phrase_votes(inputs.reviews(), inputs.table("tag_phrases"), max_inline=2)
-    assert_matches_sql(joined, statement("tag_by_phrase_table"), awkward_data)
+@pytest.mark.parametrize("size", [0, 50, 5_000])
+def test_a_phrase_table_of_any_size_votes_as_plain_search_does(spark, size):
+    draw = random.Random(size)
+    texts = ["".join(draw.choices("abÉé.😀 ", k=12)) for _ in range(60)]
+    phrases = [
+        (f"list {n % 3}", draw.randrange(4), f"label {n % 40}", draw.choice(texts)[n % 13 :][:5])
+        for n in range(size)
+    ]
+    mentions, firsts = Counter(), Counter()
+    for text in texts:
+        found = sorted(row[:3] for row in phrases if row[3].lower() in text.lower())
+        mentions.update({(lexicon, label) for lexicon, _, label in found})
+        firsts.update((name, next(own)[2]) for name, own in groupby(found, lambda row: row[0]))
+
+    reviews = frame(spark, [("P", text) for text in texts], "product_id string, clean_text string")
+    table = frame(spark, phrases, "lexicon string, priority int, tag_label string, phrase string")
+    expected = Counter(("P", *tag, mentions[tag], firsts[tag]) for tag in mentions)
+    assert bag(phrase_votes(reviews, table)) == expected
+
+
+def test_a_phrase_table_too_large_to_broadcast_is_refused(spark, cleaned):
+    table = spark.range(10_000).selectExpr(
+        "'list' AS lexicon", "1 AS priority", "'label' AS tag_label", "repeat('x', 999) AS phrase"
+    )
+    with pytest.raises(ValueError, match="at most"):
+        phrase_votes(cleaned([review()]), table)

@@ -15,7 +15,7 @@ from reviewloom.sources import deliveries
 from reviewloom.sources.filesystem import FileSystem
 from reviewloom.sources.scratch import Scratch, checkpoint_root
 from reviewloom.sources.split_folders import read_splits
-from reviewloom.sources.tables import spread
+from reviewloom.sources.tables import INPUT_PARTITIONS, spread
 from tests.builders import bag, listing, pair, stored_pairs, write_jsonl
 
 
@@ -120,8 +120,15 @@ def test_a_cluster_must_name_a_shared_folder(master):
         checkpoint_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_only_scans_with_few_splits_are_spread(spark):
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(100, numPartitions=cores * 3)
-    assert spread(wide) is wide
-    assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() >= cores / 2
+def test_a_scan_is_spread_only_on_request(spark, configure):
+    scan = spark.range(100, numPartitions=1)
+    assert spread(scan) is scan
+    configure({INPUT_PARTITIONS: 5})
+    assert spread(scan).rdd.getNumPartitions() == 5
+
+
+def test_storing_a_table_leaves_the_session_as_it_was(spark):
+    before = spark.conf.getAll, spark.sparkContext.getCheckpointDir()
+    with Scratch(spark) as scratch:
+        scratch.materialize(spark.range(3))
+    assert (spark.conf.getAll, spark.sparkContext.getCheckpointDir()) == before
