@@ -4,8 +4,14 @@ Every product starts as a community of its own. In each pass, every like carries
 product: for the community that the shopper's other likes favour. The product joins the community
 whose votes most exceed what its size alone would bring, which keeps a best-seller from swallowing
 the rest. All likes vote, yet no pairs of likes are formed, so a pass is linear in their number.
+
+A pass counts only if it raises the modularity, and the search ends with the first that raises it by
+less than `MIN_GAIN`. So labels that swap back and forth cannot keep it going.
 """
 
+import logging
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +19,9 @@ from reviewloom.functions.hashing import tie_breaker
 from reviewloom.operators.skew import HotKeys
 from reviewloom.sources.scratch import Scratch
 
-PASSES = 4
+log = logging.getLogger(__name__)
+
+MIN_GAIN = 0.005
 
 
 class Likes:
@@ -30,28 +38,54 @@ class Likes:
         return self.hot_products.join(self.rows, products, "user_id")
 
 
-def taste_communities(likes: Likes, scratch: Scratch, passes: int = PASSES) -> DataFrame:
-    """Each product's `fans`, its `community` and that community's `volume` of likes."""
-    products = likes.rows.groupBy("product_id").agg(F.count("*").alias("fans"))
+def taste_communities(likes: Likes, scratch: Scratch, min_gain: float = MIN_GAIN) -> DataFrame:
+    """Each product's `fans`, its `community` and that community's `volume` of likes.
+
+    The passes shuffle 64-bit hashes instead of ids, and a community is the hash of a product.
+    """
+    if min_gain <= 0:
+        raise ValueError("Without a positive gain to ask for, the search might never end.")
+    hashes = {name: F.xxhash64(name) for name in ("user_id", "product_id")}
+    hashed = Likes(scratch.materialize(likes.rows.withColumns(hashes)))
+    tastes = hashed.rows.groupBy("user_id").agg(F.count("*").alias("tastes"))
+    products = hashed.rows.groupBy("product_id").agg(F.count("*").alias("fans"))
     products = products.withColumns({"community": F.col("product_id"), "volume": F.col("fans")})
-    for number in range(passes):
-        placed = likes.with_product(products)
-        ballots = likes.hot_shoppers.join(placed, _favourites(placed, number), "product_id")
+
+    best, highest = products, float("-inf")
+    for passes in count():
+        placed = scratch.materialize(hashed.with_product(products))
+        interests = scratch.materialize(placed.groupBy("user_id", "community", "volume").count())
+        reached = _modularity(hashed.hot_shoppers.join(interests, tastes, "community"), likes.total)
+        gain = reached - highest
+        if gain > 0:
+            best, highest = products, reached
+        if gain < min_gain:
+            break
+        ballots = hashed.hot_shoppers.join(placed, _favourites(interests, passes), "product_id")
         moved = scratch.materialize(_elect(ballots, likes.total))
         volumes = moved.groupBy("community").agg(F.sum("fans").alias("volume"))
-        crowded = HotKeys.find(moved, ["community"])
-        products = crowded.join(moved, volumes, "product_id")
-    return products
+        products = HotKeys.find(moved, ["community"]).join(moved, volumes, "product_id")
+
+    log.info("Communities reached a modularity of %.3f in %d passes.", highest, passes)
+    ids = likes.rows.select("product_id").distinct().withColumn("hash", hashes["product_id"])
+    return ids.join(best.withColumnRenamed("product_id", "hash"), "hash").drop("hash")
+
+
+def _modularity(interests: DataFrame, all_likes: int) -> float:
+    """How much likelier than by chance another like of its shopper lies in a like's community."""
+    liked_there = F.col("count")
+    surplus = (liked_there - 1) / (F.col("tastes") - 1) - F.col("volume") / all_likes
+    mean = F.sum(liked_there * surplus) / F.sum(liked_there)
+    return interests.where("tastes > 1").agg(mean).first()[0] or 0.0
 
 
-def _favourites(placed_likes: DataFrame, seed: int) -> DataFrame:
+def _favourites(interests: DataFrame, seed: int) -> DataFrame:
     """Each shopper's `first` and `second` community. Two suffice to leave any one like out."""
-    weight = F.count("*") + tie_breaker("user_id", "community", F.lit(seed))
+    weight = F.col("count") + tie_breaker("user_id", "community", F.lit(seed))
     strongest_first = Window.partitionBy("user_id").orderBy(F.desc("weight"))
     favourite = F.struct("weight", "community", "volume")
     return (
-        placed_likes.groupBy("user_id", "community", "volume")
-        .agg(weight.alias("weight"))
+        interests.withColumn("weight", weight)
         .withColumn("place", F.row_number().over(strongest_first))
         .where("place <= 2")
         .groupBy("user_id")

@@ -11,11 +11,10 @@ shoppers never have to be paired with all products.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewloom.functions.hashing import tie_breaker
 from reviewloom.functions.ratings import is_positive
 from reviewloom.models.communities import Likes, taste_communities
 from reviewloom.models.evaluation import Learned, measure
-from reviewloom.operators.ordered import with_running_total
+from reviewloom.operators.ordered import with_banded_total
 from reviewloom.operators.reviews import identified_reviews
 from reviewloom.operators.skew import HotKeys
 from reviewloom.sources.scratch import Scratch, materialize
@@ -25,8 +24,9 @@ PLACES = 10
 _LIKE = ("user_id", "product_id")
 _MIN_LIKES_TO_HOLD_OUT = 3
 
-# A chart is named after its community, which is named after a product and so is never empty.
-_OVERALL_CHART = ""
+# The other charts have the numbers of their communities, made non-negative.
+_OVERALL_CHART = -1
+_BAND_PRODUCTS = 100_000
 _CHART_PAGE = 1_000
 
 # Added to a community's likes, so that a tiny community does not outweigh the overall chart.
@@ -60,9 +60,13 @@ def recommend_products(raw_reviews: DataFrame) -> Learned:
 def recommend(likes: Likes, places: int = PLACES) -> DataFrame:
     """For each shopper, `places` products that they do not like yet, best first."""
     with Scratch(likes.rows.sparkSession) as scratch:
-        charts = scratch.materialize(_charts(taste_communities(likes, scratch), likes.total))
-        by_chart = likes.with_product(charts).groupBy("user_id", "chart")
+        chart = F.shiftrightunsigned("community", 1)
+        products = scratch.materialize(taste_communities(likes, scratch).withColumn("chart", chart))
+        entries = products.withColumn("chart", F.explode(F.array("chart", F.lit(_OVERALL_CHART))))
+        by_chart = likes.with_product(entries).groupBy("user_id", "chart")
         interests = scratch.materialize(by_chart.agg(F.count("*").alias("liked_there")))
+        depths = interests.groupBy("chart").agg((F.max("liked_there") + places).alias("limit"))
+        charts = scratch.materialize(_charts(entries, depths, likes.total))
         wanted = _places_to_look_at(interests, places)
         candidates = (
             HotKeys.find(wanted, ["chart", "chart_place"])
@@ -72,18 +76,17 @@ def recommend(likes: Likes, places: int = PLACES) -> DataFrame:
         return materialize(_best_not_liked(candidates, likes.rows, places))
 
 
-def _charts(products: DataFrame, all_likes: int) -> DataFrame:
-    """Each product twice: at its `chart_place` in its community's chart and in the overall one."""
+def _charts(entries: DataFrame, depths: DataFrame, all_likes: int) -> DataFrame:
+    """The entries of each chart with their `chart_place`, as far down as any shopper looks.
+
+    At most `all_likes / fans` products have equally many fans. They are hashed into enough bands
+    to keep each near `_BAND_PRODUCTS`, however large the catalogue is.
+    """
     fans = F.col("fans")
-    entries = products.withColumns(
-        {
-            "chart": F.explode(F.array("community", F.lit(_OVERALL_CHART))),
-            "rarity": 1 / (fans + tie_breaker("product_id")),
-            "one": F.lit(1),
-        }
-    )
+    tied_bands = F.ceil(all_likes / fans / _BAND_PRODUCTS)
+    band = F.struct(-fans, F.pmod(F.xxhash64("product_id"), tied_bands))
     in_community = F.when(F.col("chart") != _OVERALL_CHART, fans / (F.col("volume") + _SHRINKAGE))
-    return with_running_total(entries, ["chart"], "rarity", "one").select(
+    return with_banded_total(entries, ["chart"], band, ["product_id"], F.lit(1), depths).select(
         "chart",
         F.col("running_total").alias("chart_place"),
         "product_id",

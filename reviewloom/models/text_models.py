@@ -6,7 +6,9 @@ Where the training rows show fewer than two outcomes, there is no model and the
 constant.
 """
 
-from pyspark.ml import Model, PipelineModel
+import logging
+
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
@@ -20,11 +22,14 @@ from reviewloom.models.evaluation import Learned, measure
 from reviewloom.operators.reviews import REVIEW_KEY
 from reviewloom.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 FEATURES = 2**16
 TIERS = ("low", "mid", "high")
 
 # Unscaled features keep the penalty strong on rare words, which would otherwise be memorized.
-_RIDGE = {"maxIter": 15, "regParam": 0.01, "standardization": False}
+# A fit stops when its loss settles to within `tol`, however many iterations that takes.
+_RIDGE = {"regParam": 0.01, "standardization": False, "tol": 1e-4, "maxIter": 2**31 - 1}
 
 
 def learn_review_polarity(reviews: DataFrame) -> Learned:
@@ -62,7 +67,7 @@ def learn_missing_ratings(survivors: DataFrame) -> Learned:
     training = examples.training.select("rating", "features").dropna()
     lowest, highest = training.agg(F.min("rating"), F.max("rating")).first()
     if lowest != highest:
-        model = LinearRegression(labelCol="rating", **_RIDGE).fit(training)
+        model = _converge(LinearRegression(labelCol="rating", **_RIDGE), training)
         estimate = F.col("prediction")
     else:
         model, estimate = None, F.lit(NEUTRAL_RATING if lowest is None else lowest)
@@ -91,7 +96,7 @@ def learn_budget_tier(listings: DataFrame) -> Learned:
     )
     lowest, highest = training.agg(F.min("label"), F.max("label")).first()
     if lowest != highest:
-        model, position = LogisticRegression(**_RIDGE).fit(training), F.col("prediction")
+        model, position = _converge(LogisticRegression(**_RIDGE), training), F.col("prediction")
     else:
         model, position = None, F.lit(TIERS.index("mid") if lowest is None else lowest)
 
@@ -101,6 +106,13 @@ def learn_budget_tier(listings: DataFrame) -> Learned:
     return examples.outcome(model, predictions, "Accuracy of tiers", F.avg(F.when(known, is_right)))
 
 
+def _converge(estimator: Estimator, training: DataFrame) -> Model:
+    model = estimator.fit(training)
+    name, iterations = type(estimator).__name__, model.summary.totalIterations
+    log.info("%s converged after %d iterations.", name, iterations)
+    return model
+
+
 class _Examples:
     """Rows stored with `held_out` and the hashed `features` of the SQL expression `text`."""
 

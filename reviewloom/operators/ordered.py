@@ -1,26 +1,32 @@
-"""Running totals and exact medians over groups that may be too large for one task.
+"""Running totals, shuffles and exact medians over groups that may be too large for one task.
 
-Values are cut into narrow bands on a logarithmic scale. One window runs inside each band and
-another over the band totals. For 32-bit floats a band has under 200,000 distinct values and a group
-under 18,000 bands, whatever the data.
+A group is cut into bands that follow each other in its order. One window runs inside each band and
+another over the band totals.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BANDS_PER_DOUBLING = 64
 
 
-def with_running_total(
-    points: DataFrame, group: Sequence[str], value: str, weight: str
+def with_banded_total(
+    rows: DataFrame,
+    group: Sequence[str],
+    band: Column,
+    order: Sequence[str],
+    weight: Column,
+    limits: DataFrame | None = None,
 ) -> DataFrame:
-    """Add `running_total`, the weight up to and including each value, and `group_total`.
+    """Add `running_total`, the weight up to and including each row, and `group_total`.
 
-    `points` has one row per group and value. Values are positive and group columns not null.
+    Rows are ordered by `band` and then by `order`, and neither group nor band may be null. With a
+    `limit` for each group in `limits`, the bands that begin beyond it are left out unsorted.
     """
-    banded = points.withColumn("band", F.floor(F.log2(value) * _BANDS_PER_DOUBLING))
+    banded = rows.withColumn("band", band)
     whole_group = Window.partitionBy(*group)
     before = F.sum("band_total").over(whole_group.orderBy("band")) - F.col("band_total")
     offsets = (
@@ -28,8 +34,10 @@ def with_running_total(
         .agg(F.sum(weight).alias("band_total"))
         .withColumns({"band_offset": before, "group_total": F.sum("band_total").over(whole_group)})
     )
-    band = Window.partitionBy(*group, "band").orderBy(value)
-    in_band = F.sum(weight).over(band.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    if limits is not None:
+        offsets = offsets.join(limits, list(group)).where("band_offset < `limit`").drop("limit")
+    one_band = Window.partitionBy(*group, "band").orderBy(*order)
+    in_band = F.sum(weight).over(one_band.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
         banded.join(offsets, [*group, "band"])
         .withColumn("running_total", F.col("band_offset") + in_band)
@@ -37,6 +45,32 @@ def with_running_total(
     )
 
 
+def with_running_total(
+    points: DataFrame, group: Sequence[str], value: str, weight: str
+) -> DataFrame:
+    """`with_banded_total` in the order of a positive `value`, of which a group has each only once.
+
+    Bands are narrow on a logarithmic scale. For 32-bit floats a band has under 200,000 distinct
+    values and a group under 18,000 bands, whatever the data.
+    """
+    band = F.floor(F.log2(value) * _BANDS_PER_DOUBLING)
+    return with_banded_total(points, group, band, [value], F.col(weight))
+
+
+def with_shuffled_position(rows: DataFrame, key: Sequence[str], seed: int) -> DataFrame:
+    """Add `position`, a pseudo-random numbering from 0 that follows from the unique key and seed.
+
+    There are as many bands as rows in a band: a million each for a trillion rows.
+    """
+    draw = F.xxhash64(F.lit(seed), *key)
+    band = F.pmod(draw, F.lit(math.isqrt(rows.count()) + 1))
+    return (
+        with_banded_total(rows.withColumn("draw", draw), [], band, ["draw", *key], F.lit(1))
+        .withColumn("position", F.col("running_total") - 1)
+        .drop("draw", "running_total", "group_total")
+    )
+
+
 def exact_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Each group's `median` of a positive value. Groups with only nulls give no row."""
     points = rows.where(F.col(value).isNotNull()).groupBy(*group, value).count()

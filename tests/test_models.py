@@ -133,6 +133,12 @@ def test_predicted_tiers_beat_the_commonest_one(spark, data_root):
     assert set(tiers.predicted_tier) == set(text_models.TIERS)
 
 
+def test_a_fit_runs_until_its_loss_has_settled(spark, sample_data):
+    learned = text_models.learn_budget_tier(Inputs(spark, sample_data).listings())
+    *_, before, last = learned.model.stages[-1].summary.objectiveHistory
+    assert last == pytest.approx(before, rel=1e-4)
+
+
 def test_with_one_outcome_the_prediction_is_that_outcome(spark):
     reviews = clean_reviews(raw_reviews(spark, reviews_of("P1", [5.0, 5.0])))
     listings = clean_listings(raw_listings(spark, [listing("P1", price="99")]))
@@ -217,3 +223,11 @@ def test_a_shopper_who_likes_nearly_everything_is_offered_the_rest(spark):
 )
 def test_no_input_gives_no_rows(spark, empty_data, query):
     assert query(spark, empty_data).collect() == []
+
+
+def test_labels_that_would_swap_for_ever_do_not_keep_the_search_going(spark, caplog):
+    caplog.set_level("INFO", "reviewloom")
+    rows = [(user, product) for user in ("U1", "U2") for product in ("P1", "P2")]
+    likes = Likes(frame(spark, rows, "user_id string, product_id string"))
+    assert taste_communities(likes, Scratch(spark)).count() == 2
+    assert "in 1 passes" in caplog.text
