@@ -5,16 +5,17 @@ import inspect
 import logging
 import time
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from reviewloom import schemas, settings
-from reviewloom.plans import merge_deliveries
+from reviewloom.plans import merge_deliveries, prepare_training
 from reviewloom.plans.audit_deliveries import audit_folders
+from reviewloom.plans.batch_training import Epoch, write_training_batches
 from reviewloom.plans.build_dataset import build_dataset_from_files
-from reviewloom.plans.prepare_training import export_training_set, prepare_training_text
 from reviewloom.plans.preview import explore_preview
 from reviewloom.queries.catalog import QUERIES
 from reviewloom.sources.filesystem import FileSystem, join_path
@@ -22,7 +23,7 @@ from reviewloom.streaming import files, trends
 from reviewloom.streaming.reviews import keep_reviews_current
 from reviewloom.streaming.training import route_training_text
 from reviewloom.warehouse import Warehouse
-from reviewloom.wording import DEFAULT_TEMPLATES, Template, templates_from_table
+from reviewloom.wording import templates_from_table
 
 log = logging.getLogger(__name__)
 
@@ -30,9 +31,6 @@ Arguments = argparse.Namespace
 
 _SHOWN_ROWS = 50
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -47,12 +45,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _build_dataset(spark: SparkSession, arguments: Arguments) -> None:
     """Build train, val and test pairs, a preview and reports from raw JSONL files."""
-    chosen = settings.DatasetSettings(
+    chosen = replace(
+        _worded_settings(spark, arguments),
         min_words=arguments.min_words,
         min_reviews=arguments.min_reviews,
         max_reviews=arguments.max_reviews,
         seed=arguments.seed,
-        templates=_templates(spark, arguments.templates),
     )
     folders = (arguments.reviews, arguments.listings, arguments.output)
     build_dataset_from_files(spark, *folders, chosen, resume=arguments.resume)
@@ -60,8 +58,17 @@ def _build_dataset(spark: SparkSession, arguments: Arguments) -> None:
 
 def _prepare_training(spark: SparkSession, arguments: Arguments) -> None:
     """Gate a built data set, write its training text and export the fine-tuning set."""
-    prepared = prepare_training_text(spark, arguments.dataset, arguments.output)
-    export_training_set(prepared.texts, arguments.output, arguments.rows)
+    texts = prepare_training.prepare_training_text(spark, arguments.dataset, arguments.output).texts
+    prepare_training.export_training_set(texts, arguments.output, arguments.rows)
+    if arguments.tokenizer is not None:
+        prepare_training.report_token_counts(texts, arguments.output, arguments.tokenizer)
+
+
+def _batch_training(spark: SparkSession, arguments: Arguments) -> None:
+    """Write the whole train split as one epoch of shuffled, tokenized and padded batches."""
+    pairs = prepare_training.read_finished_dataset(spark, arguments.dataset)
+    epoch = Epoch(batch_size=arguments.batch_size, seed=arguments.seed)
+    write_training_batches(pairs, arguments.output, arguments.tokenizer, epoch)
 
 
 def _explore_preview(spark: SparkSession, arguments: Arguments) -> None:
@@ -107,8 +114,6 @@ def _compact(spark: SparkSession, arguments: Arguments) -> None:
 
 def _stream_reviews(spark: SparkSession, arguments: Arguments) -> None:
     """Keep a warehouse current while review files land in a folder."""
-    # The weekly counts grow with the data, so by default they are kept off the heap.
-    spark.conf.set(_STATE_STORE, spark.conf.get(_STATE_STORE, _ROCKS_DB))
     warehouse, checkpoint = _warehouse(spark, arguments), partial(join_path, arguments.checkpoint)
     stream = files.watch_review_files(spark, arguments.reviews, arguments.files_per_batch)
     writers = [
@@ -129,8 +134,7 @@ def _stream_training(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _warehouse(spark: SparkSession, arguments: Arguments) -> Warehouse:
-    chosen = settings.DatasetSettings(templates=_templates(spark, arguments.templates))
-    return Warehouse(spark, arguments.warehouse, chosen)
+    return Warehouse(spark, arguments.warehouse, _worded_settings(spark, arguments))
 
 
 def _existing_warehouse(spark: SparkSession, arguments: Arguments) -> Warehouse:
@@ -139,10 +143,12 @@ def _existing_warehouse(spark: SparkSession, arguments: Arguments) -> Warehouse:
     return Warehouse(spark, arguments.warehouse)
 
 
-def _templates(spark: SparkSession, path: str | None) -> Sequence[Template]:
-    if path is None:
-        return DEFAULT_TEMPLATES
-    return templates_from_table(spark.read.schema(schemas.TEMPLATE).parquet(path))
+def _worded_settings(spark: SparkSession, arguments: Arguments) -> settings.DatasetSettings:
+    chosen = settings.DatasetSettings(capitalized_slots=arguments.capitalized_slots)
+    if arguments.templates is None:
+        return chosen
+    table = spark.read.schema(schemas.TEMPLATE).parquet(arguments.templates)
+    return replace(chosen, templates=templates_from_table(table))
 
 
 def _run_streams(
@@ -181,6 +187,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def wording(add: Callable) -> None:
         add("--templates", help="Parquet table of wordings (default: the built-in ones)")
+        add("--capitalized-slots", action="store_true", help="let {Skin} print {skin} capitalized")
 
     def warehouse(add: Callable) -> None:
         add("--warehouse", required=True, help="folder of the stored tables")
@@ -212,6 +219,12 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command("prepare-training", _prepare_training, dataset, output)
     add("--rows", type=int, default=settings.TRAINING_ROWS, help="to export (%(default)s)")
+    add("--tokenizer", help="the model's tokenizer.json, to report texts over the token limit")
+
+    add = command("batch-training", _batch_training, dataset, output)
+    add("--tokenizer", help="the model's tokenizer.json (default: a general one in TOKENIZER_DIR)")
+    add("--batch-size", type=int, default=Epoch.batch_size, help="in texts (%(default)s)")
+    add("--seed", type=int, default=Epoch.seed, help="of the shuffle (%(default)s)")
 
     add = command("explore-preview", _explore_preview)
     add("file", help="a sample_preview.jsonl")

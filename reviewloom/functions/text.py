@@ -1,5 +1,8 @@
 """Cleaning, measuring and shortening text."""
 
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,11 +63,21 @@ def to_ascii(text: Column) -> Column:
 
     Foreign spaces, dashes and punctuation separate words. Other non-ASCII characters vanish.
     """
-    thinned = F.regexp_replace(text, r"[\P{ASCII}&&[^\p{Zs}\p{Po}\p{Pd}]]", "")
+    thinned = F.regexp_replace(text, rf"[\P{{ASCII}}&&[^{_separators()}]]", "")
     spaced = F.regexp_replace(thinned, r"[\s\x1c-\x1f\P{ASCII}]+", " ")
     return F.coalesce(F.trim(F.when(_is_plain(text), text).otherwise(spaced)), F.lit(""))
 
 
+@cache
+def _separators() -> str:
+    """The spaces, dashes and other punctuation as explicit ranges; a JVM may not know them all."""
+    codes = {
+        code for code in range(0x20000) if unicodedata.category(chr(code)) in ("Zs", "Pd", "Po")
+    }
+    firsts, lasts = (sorted(code for code in codes if code + step not in codes) for step in (-1, 1))
+    return "".join(rf"\x{{{a:x}}}-\x{{{b:x}}}" for a, b in zip(firsts, lasts, strict=True))
+
+
 def _is_plain(text: Column) -> Column:
     """True for printable ASCII with single spaces: the usual case, which needs no rewriting."""
     return text.rlike(r"\A[ -~]*\z") & ~text.contains("  ")
@@ -92,6 +105,11 @@ def first_words(text: Column, words: int) -> Column:
     return F.when(head == text, text).otherwise(F.concat(head, F.lit("...")))
 
 
+def capitalize(text: Column) -> Column:
+    """The first character in upper case and all others in lower case."""
+    return F.concat(F.upper(F.left(text, F.lit(1))), F.lower(F.substr(text, F.lit(2))))
+
+
 def display_name(label: Column) -> Column:
     """A label as a heading: 'acne_prone' becomes 'Acne Prone', and 'anti-aging' 'Anti-Aging'."""
     runs = F.regexp_extract_all(F.translate(label, "_", " "), F.lit(r"\p{L}+|\P{L}+"), 0)

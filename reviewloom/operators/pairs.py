@@ -5,7 +5,8 @@ text that is inserted into a slot is never searched for further slots.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from reviewloom.functions.hashing import md5_index
 from reviewloom.functions.prices import printable_price
 from reviewloom.functions.ratings import answer_class, nearest_percent, printed_rating
 from reviewloom.functions.reuse import built_once
-from reviewloom.functions.text import first_words, strip
+from reviewloom.functions.text import capitalize, first_words, strip
 from reviewloom.wording import (
     ANSWER_CLASSES,
     ANY_CLASS,
@@ -51,12 +52,18 @@ SLOT_COLUMNS = (
 PAIR_KEY = ("product_id", "type")
 PAIR_VALUES = ("instruction", "input", "output", "skin_type", "problem", "budget")
 
-_SLOT = re.compile(rf"\{{({'|'.join(SLOT_COLUMNS)}|(?:pos|neg):[0-9]+)\}}")
+_SLOT_NAMES = (*SLOT_COLUMNS, "pos:[0-9]+", "neg:[0-9]+")
+_SLOT = re.compile(rf"\{{({'|'.join(_SLOT_NAMES)})\}}")
+_ANY_SLOT = re.compile(rf"\{{({'|'.join([*_SLOT_NAMES, *map(str.capitalize, _SLOT_NAMES)])})\}}")
 _MAX_INT = 2**31 - 1
 
 
 def answer_slots(products: DataFrame) -> DataFrame:
     """Every value that the pairs print, for each row of `products.describe_products`."""
+    return _with_slots(products).select(*SLOT_COLUMNS)
+
+
+def _with_slots(products: DataFrame) -> DataFrame:
     printed = products.withColumns(
         {
             "title": F.substring(strip(F.col("title")), 1, TITLE_LENGTH),
@@ -66,45 +73,67 @@ def answer_slots(products: DataFrame) -> DataFrame:
             "liked_pct": nearest_percent(F.col("pos_count"), F.col("review_count")),
         }
     )
-    return printed.withColumn("answer_class", answer_class(F.col("rating"))).select(*SLOT_COLUMNS)
+    return printed.withColumn("answer_class", answer_class(F.col("rating")))
 
 
 def build_pairs(
-    products: DataFrame, templates: Sequence[Template] = DEFAULT_TEMPLATES
+    products: DataFrame,
+    templates: Sequence[Template] = DEFAULT_TEMPLATES,
+    capitalized_slots: bool = False,
 ) -> DataFrame:
     """Up to three pairs for each row of `products.describe_products`.
 
     The summary needs a quote. A pair whose question or answer comes out empty is left out.
     """
+    return with_pairs(products, templates, capitalized_slots).select(*PAIR_KEY, *PAIR_VALUES)
+
+
+def with_pairs(
+    products: DataFrame, templates: Sequence[Template], capitalized_slots: bool = False
+) -> DataFrame:
+    """The rows of `build_pairs`, together with their slots and the products' other columns."""
     has_quote = F.coalesce("pos_quote", "neg_quote").isNotNull()
-    pairs = F.array(*(_pair(qa_type, *templates) for qa_type in QUESTION_SALTS))
+    pairs = F.array(*(_pair(qa_type, capitalized_slots, *templates) for qa_type in QUESTION_SALTS))
     return (
-        answer_slots(products)
+        _with_slots(products)
         .select("*", F.inline(pairs), F.lit("").alias("input"))
         .where(has_quote | (F.col("type") != SUMMARY))
         .where((F.col("instruction") != "") & (F.col("output") != ""))
-        .select(*PAIR_KEY, *PAIR_VALUES)
     )
 
 
+def quoted_words(side: str, templates: Sequence[Template]) -> Column:
+    """The most words of its `pos` or `neg` quote that a row of `with_pairs` may print, or null."""
+    budgets = [F.lit(None).cast("int")]
+    for piece in templates:
+        slots = (slot.partition(":") for slot in _SLOT.findall(piece.wording))
+        words = [min(int(words), _MAX_INT) for name, _, words in slots if name == side]
+        if words and piece.pair_field == "output":
+            fits = F.lit(piece.answer_class).isin(ANY_CLASS, F.col("answer_class"))
+            is_printed = fits & (F.col("type") == piece.qa_type) & render(piece.wording).isNotNull()
+            budgets.append(F.when(is_printed, max(words)))
+    return F.array_max(F.array(*budgets))
+
+
 def with_chat_text(pairs: DataFrame, system_prompt: str = DATASET_PROMPT) -> DataFrame:
     """Set `text` to the pair's question and answer in the chat format."""
     return pairs.withColumn("text", full_chat(F.col("instruction"), F.col("output"), system_prompt))
 
 
 @built_once
-def _pair(qa_type: str, *templates: Template) -> Column:
+def _pair(qa_type: str, capitalized_slots: bool, *templates: Template) -> Column:
+    fill = partial(render, capitalized_slots=capitalized_slots)
     own = [template for template in templates if template.qa_type == qa_type]
     variants = [template for template in own if template.pair_field == "instruction"]
     pieces = [template for template in own if template.pair_field == "output"]
     return F.struct(
         F.lit(qa_type).alias("type"),
-        _question(variants, QUESTION_SALTS[qa_type]).alias("instruction"),
-        _answer(pieces).alias("output"),
+        _question(variants, QUESTION_SALTS[qa_type], fill).alias("instruction"),
+        _answer(pieces, fill).alias("output"),
     )
 
 
-def _question(variants: Sequence[Template], salt: str) -> Column:
+def _question(variants: Sequence[Template], salt: str, fill: Callable[[str], Column]) -> Column:
     """One of the variants open to the product's answer class, chosen by its id."""
     classes_by_wordings: dict[tuple[str, ...], list[str]] = {}
     for name in ANSWER_CLASSES:
@@ -114,30 +143,35 @@ def _question(variants: Sequence[Template], salt: str) -> Column:
     key = F.concat("product_id", F.lit(salt))
     question = F.lit(None).cast("string")
     for wordings, classes in classes_by_wordings.items():
-        chosen = F.elt(md5_index(key, len(wordings)) + 1, *map(_render, wordings))
+        chosen = F.elt(md5_index(key, len(wordings)) + 1, *map(fill, wordings))
         question = F.when(F.col("answer_class").isin(classes), chosen).otherwise(question)
     return question
 
 
-def _answer(pieces: Sequence[Template]) -> Column:
+def _answer(pieces: Sequence[Template], fill: Callable[[str], Column]) -> Column:
     """The pieces for the product's answer class in order, without those that lack a value."""
     applies = {name: F.col("answer_class") == name for name in ANSWER_CLASSES}
     applies[ANY_CLASS] = F.lit(True)
     rendered = [
-        F.when(applies[piece.answer_class], _render(piece.wording))
+        F.when(applies[piece.answer_class], fill(piece.wording))
         for piece in pieces
         if piece.answer_class in applies
     ]
     return strip(F.concat_ws("", *rendered))
 
 
-def _render(wording: str) -> Column:
-    """A wording with its slots filled; null if any of them is null."""
-    parts = enumerate(_SLOT.split(wording))
+def render(wording: str, capitalized_slots: bool = False) -> Column:
+    """A wording filled from a row of `answer_slots`; null if any of its slots is null.
+
+    With `capitalized_slots`, `{Skin}` gives the value of `{skin}` as the start of a sentence.
+    """
+    parts = enumerate((_ANY_SLOT if capitalized_slots else _SLOT).split(wording))
     return F.concat(*(_slot(part) if index % 2 else F.lit(part) for index, part in parts))
 
 
 def _slot(slot: str) -> Column:
+    if slot[0].isupper():
+        return capitalize(_slot(slot.lower()))
     side, _, words = slot.partition(":")
     if words:
         return first_words(F.col(f"{side}_quote"), min(int(words), _MAX_INT))

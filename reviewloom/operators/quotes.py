@@ -86,20 +86,24 @@ def _quotable(shortlist: DataFrame) -> DataFrame:
     )
 
 
-def quote_measures(complaints: Sequence[Phrase] = COMPLAINTS) -> list[Column]:
-    """Aggregates over `tags.ballots` for the first places of `rank_quotes`.
+def quoted_reviews(complaints: Sequence[Phrase] = COMPLAINTS, *carried: str) -> dict[str, Column]:
+    """Aggregates over `tags.ballots` for the first places of `rank_quotes`, as `pos` and `neg`.
 
-    Answers print one `pos_quote` and one `neg_quote`, and a running minimum finds them in the same
-    pass as the product's other figures.
+    Each is a struct with the review's `clean_text` and `carried` columns. A running minimum finds
+    it in the same pass as the product's other figures.
     """
-    order = [(-F.col("helpful_vote").cast("long")).alias("by_votes"), F.col("clean_text")]
+    review = [(-F.col("helpful_vote").cast("long")).alias("by_votes"), "clean_text", *carried]
     complains = contains_any("lowered", complaints).alias("complains")
-    praise = F.when(_side() == "positive", F.struct(complains, *order))
-    criticism = F.when(_side() == "negative", F.struct(*order))
-    return [
-        F.min(praise)["clean_text"].alias("pos_quote"),
-        F.min(criticism)["clean_text"].alias("neg_quote"),
-    ]
+    return {
+        "pos": F.min(F.when(_side() == "positive", F.struct(complains, *review))),
+        "neg": F.min(F.when(_side() == "negative", F.struct(*review))),
+    }
+
+
+def quote_measures(complaints: Sequence[Phrase] = COMPLAINTS) -> list[Column]:
+    """The texts of the `quoted_reviews`: the `pos_quote` and `neg_quote` that answers print."""
+    best = quoted_reviews(complaints)
+    return [review["clean_text"].alias(f"{side}_quote") for side, review in best.items()]
 
 
 def product_documents(

@@ -49,22 +49,36 @@ def tag_votes(reviews: DataFrame, lexicons: Lexicons = PERSONAL_CARE) -> DataFra
     )
 
 
+def vote_counts(lexicons: Lexicons = PERSONAL_CARE) -> dict[str, list[Column]]:
+    """Aggregates over `ballots`: the `skin_votes` and `concern_votes`, one counter per label."""
+    return {
+        "skin_votes": [F.count(hit) for hit in label_hits("lowered", lexicons.skin_types)],
+        "concern_votes": [F.count_if(F.col("concern") == label) for label in lexicons.concerns],
+    }
+
+
+def elected_labels(
+    skin_votes: Column, concern_votes: Column, lexicons: Lexicons = PERSONAL_CARE
+) -> list[Column]:
+    """The `skin_type` and `concern` that win, given arrays of the `vote_counts`."""
+    return [
+        _winner(list(lexicons.skin_types), skin_votes).alias("skin_type"),
+        _winner(list(lexicons.concerns), concern_votes).alias("concern"),
+    ]
+
+
 def label_measures(lexicons: Lexicons = PERSONAL_CARE) -> list[Column]:
     """Aggregates over `ballots` that elect a product's `skin_type` and `concern`.
 
     The state is one counter per label, however many reviews the product has.
     """
-    skin_votes = [F.count(hit) for hit in label_hits("lowered", lexicons.skin_types)]
-    concern_votes = [F.count_if(F.col("concern") == label) for label in lexicons.concerns]
-    return [
-        _winner(list(lexicons.skin_types), skin_votes).alias("skin_type"),
-        _winner(list(lexicons.concerns), concern_votes).alias("concern"),
-    ]
+    votes = {name: F.array(*counters) for name, counters in vote_counts(lexicons).items()}
+    return elected_labels(**votes, lexicons=lexicons)
 
 
-def _winner(labels: list[str], votes: list[Column]) -> Column:
+def _winner(labels: list[str], votes: Column) -> Column:
     """The earliest label with the most votes. A blank entry in front wins if nobody voted."""
-    tally = F.array(F.lit(0), *votes)
+    tally = F.concat(F.array(F.lit(0)), votes)
     place = F.array_position(tally, F.array_max(tally)).cast("int")
     return F.element_at(constant([None, *labels], "array<string>"), place)
 

@@ -1,6 +1,8 @@
-"""Token counts of training text, to see what the trainer's length limit would cut off.
+"""Model tokens of chat text: what the length limits would cut off, and the ids to train on.
 
-This is the one step that runs in Python workers, and they need the `tokenizers` package.
+These steps run in Python workers, which need the `tokenizers` package. Pass the model's own
+`tokenizer.json` for exact results. The default is a general byte-level vocabulary in the folder
+`TOKENIZER_DIR`. A chat marker is one token; those that a vocabulary lacks get its next ids.
 """
 
 import os
@@ -8,48 +10,87 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewloom.functions.chat import MARKERS
-from reviewloom.settings import TOKEN_LIMIT
+from reviewloom.functions.chat import END_OF_TURN, MARKERS
+from reviewloom.settings import ANSWER_TOKENS, TOKEN_LIMIT
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 MAX_TOKENIZER_BYTES = 64 * 2**20
 
+_TEXTS_PER_CALL = 256
 
-def with_token_counts(
-    rows: DataFrame, tokenizer_file: str | None = None, limit: int = TOKEN_LIMIT
-) -> DataFrame:
-    """Add `tokens` for the whole `text`, `over_limit`, and the `tokens_cut` by the limit.
 
-    Pass the model's own `tokenizer.json` for exact counts. The default is a general byte-level
-    vocabulary in the folder that `TOKENIZER_DIR` names. A chat marker is one token in either.
-    """
-    definition = rows.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_file))
+class ChatTokenizer:
+    """A tokenizer file with the chat markers, sent once to every executor."""
 
-    @F.arrow_udf("int")
-    def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def __init__(self, spark: SparkSession, tokenizer_file: str | None = None):
         from tokenizers import Tokenizer
 
-        # Spark already runs one task per core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(definition.value)
+        tokenizer = Tokenizer.from_str(read_tokenizer(tokenizer_file))
         tokenizer.add_special_tokens(list(MARKERS))
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        for batch in batches:
-            texts = batch.fill_null("").to_pylist()
-            encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            yield pa.array([len(encoding) for encoding in encoded], pa.int32())
+        self.end_of_turn_id = tokenizer.token_to_id(END_OF_TURN)
+        self._definition = spark.sparkContext.broadcast(tokenizer.to_str())
+
+    def ids(self, text: Column) -> Column:
+        """The token ids of the whole text; none for null."""
+        definition = self._definition
+
+        @F.arrow_udf("array<int>")
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            from tokenizers import Tokenizer
+
+            # Spark already runs one task per core.
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
+            tokenizer = Tokenizer.from_str(definition.value)
+            for batch in batches:
+                for at in range(0, len(batch), _TEXTS_PER_CALL):
+                    texts = batch[at : at + _TEXTS_PER_CALL].fill_null("").to_pylist()
+                    encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+                    yield pa.array([encoding.ids for encoding in encoded], pa.list_(pa.int32()))
+
+        return encode(text)
+
 
+def with_token_counts(
+    rows: DataFrame, tokenizer_file: str | None = None, limit: int = TOKEN_LIMIT
+) -> DataFrame:
+    """Add `tokens` for the whole `text`, `over_limit`, and the `tokens_cut` by the limit."""
+    ids = ChatTokenizer(rows.sparkSession, tokenizer_file).ids(F.col("text"))
     excess = F.col("tokens") - limit
-    return rows.withColumn("tokens", count_tokens("text")).withColumns(
+    return rows.withColumn("tokens", F.size(ids)).withColumns(
         {"over_limit": excess > 0, "tokens_cut": F.greatest(excess, F.lit(0))}
     )
 
 
+def with_prompt_budget(
+    prompts: DataFrame,
+    tokenizer_file: str | None = None,
+    limit: int = TOKEN_LIMIT,
+    answer_tokens: int = ANSWER_TOKENS,
+) -> DataFrame:
+    """Add each `prompt`'s `tokens`, the `lost_tokens` that the answer displaces, and a `verdict`.
+
+    That is 'fits', or 'header_cut' if the loss lies within the tail that starts at the last end of
+    turn and opens the assistant's, or else 'question_cut'.
+    """
+    if not 0 <= answer_tokens <= limit:
+        raise ValueError(f"An answer of {answer_tokens} tokens does not fit a limit of {limit}.")
+    tokenizer = ChatTokenizer(prompts.sparkSession, tokenizer_file)
+    lost = F.greatest(F.size("token_ids") - (limit - answer_tokens), F.lit(0))
+    tail = F.array_position(F.reverse("token_ids"), tokenizer.end_of_turn_id)
+    verdict = F.when(lost == 0, "fits").when(lost <= tail, "header_cut").otherwise("question_cut")
+    return (
+        prompts.withColumn("token_ids", tokenizer.ids(F.col("prompt")))
+        .withColumns({"tokens": F.size("token_ids"), "lost_tokens": lost, "verdict": verdict})
+        .drop("token_ids")
+    )
+
+
 def read_tokenizer(tokenizer_file: str | None) -> str:
     """The content of a `tokenizer.json`, if it is small enough to be broadcast."""
     if tokenizer_file is None and "TOKENIZER_DIR" not in os.environ:

@@ -25,7 +25,7 @@ from reviewloom.reports.funnel import stage_funnel
 from reviewloom.reports.profile import dataset_profile
 from reviewloom.settings import DatasetSettings
 from reviewloom.sources.deliveries import read_listings_if_any, read_reviews
-from reviewloom.sources.filesystem import FileSystem, escape_glob, join_path
+from reviewloom.sources.filesystem import FileSystem, escape_glob, files_digest, join_path
 from reviewloom.sources.split_folders import is_unfinished
 from reviewloom.sources.tables import replace_table
 
@@ -76,11 +76,12 @@ def build_dataset(
     """Run the job on tables of raw rows. `on_split_written` hears of each finished folder.
 
     With `resume`, the input is not scanned again if the last run stopped while writing the splits
-    and had the same settings and file names. The caller vouches that the rows are the same too.
+    and had the same settings and files, by name, size and modification time. Pass it only for plain
+    scans of files; a table without any is always read again.
     """
     ledger = _store_ledger(raw_reviews, raw_listings, output, settings, resume)
     products = ledger_products(ledger, settings)
-    pairs = with_chat_text(build_pairs(products, settings.templates))
+    pairs = with_chat_text(build_pairs(products, settings.templates, settings.capitalized_slots))
     stored, sizes = split_and_save(pairs, output, settings.seed, on_split_written)
     profile = dataset_profile(stored, products)
     return Dataset(
@@ -103,8 +104,8 @@ def _store_ledger(
     files, folder = FileSystem(spark), join_path(output, _LEDGER)
     stamp_file = join_path(folder, "_STAMP")
     names = [sorted(rows.inputFiles()) for rows in (raw_reviews, raw_listings) if rows is not None]
-    stamp = settings.fingerprint(names)
-    if resume and is_unfinished(spark, output) and files.read_text(stamp_file) == stamp:
+    stamp = settings.fingerprint(names, files_digest(spark, sum(names, []))) if all(names) else ""
+    if resume and stamp and is_unfinished(spark, output) and files.read_text(stamp_file) == stamp:
         log.info("Resuming from %s.", folder)
         return spark.read.parquet(escape_glob(folder))
 

@@ -3,6 +3,7 @@
     <output>/train, val, test        the text of each pair that passes the gate, and where it lay
     <output>/export                  the capped fine-tuning set, text only
     <output>/report/gate_counts      the pairs read and kept per folder
+    <output>/report/token_counts     on request, the tokens and over-long texts per folder
 """
 
 import logging
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reviewloom import schemas
 from reviewloom.operators.sampling import first_stored_rows
+from reviewloom.operators.tokens import with_token_counts
 from reviewloom.operators.training import training_pairs
 from reviewloom.plans.reporting import publish_report
 from reviewloom.settings import SPLITS, TRAINING_ROWS
@@ -36,8 +38,10 @@ def prepare_training_text(spark: SparkSession, dataset: str, output: str) -> Tra
 
     A split whose folder is absent or empty gives no rows.
     """
-    _check_locations(spark, dataset, output)
-    pairs = read_splits(spark, dataset)
+    pairs = read_finished_dataset(spark, dataset)
+    files = FileSystem(spark)
+    if files.qualified(dataset) == files.qualified(output):
+        raise ValueError("The training text would overwrite the pairs that it is made from.")
     kept = training_pairs(pairs).select(*schemas.TRAINING_TEXT.names)
     # A folder's name is a constant in its scan, so each write reads that folder alone.
     written = [replace_table(kept.where(F.col("folder") == name), output, name) for name in SPLITS]
@@ -59,14 +63,25 @@ def _gate_counts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _check_locations(spark: SparkSession, dataset: str, output: str) -> None:
-    files = FileSystem(spark)
-    if not files.exists(dataset):
+def read_finished_dataset(spark: SparkSession, dataset: str) -> DataFrame:
+    """The stored pairs of a data set, unless it is missing or the run that writes it stopped."""
+    if not FileSystem(spark).exists(dataset):
         raise FileNotFoundError(f"There is no data set at {dataset}.")
     if is_unfinished(spark, dataset):
         raise RuntimeError(f"The run that writes {dataset} has not finished. Start it again.")
-    if files.qualified(dataset) == files.qualified(output):
-        raise ValueError("The training text would overwrite the pairs that it is made from.")
+    return read_splits(spark, dataset)
+
+
+def report_token_counts(texts: DataFrame, output: str, tokenizer_file: str | None) -> DataFrame:
+    """Report per folder the tokens of the training texts, and what the trainer's limit cuts off."""
+    counted = with_token_counts(texts, tokenizer_file)
+    by_folder = counted.groupBy("folder").agg(
+        F.count("*").alias("texts"),
+        F.sum("tokens").alias("tokens"),
+        F.count_if("over_limit").alias("over_limit"),
+        F.sum("tokens_cut").alias("tokens_cut"),
+    )
+    return publish_report(by_folder, output, "token_counts")
 
 
 def export_training_set(texts: DataFrame, output: str, rows: int = TRAINING_ROWS) -> DataFrame:

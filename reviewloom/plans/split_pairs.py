@@ -4,9 +4,11 @@ import logging
 from collections.abc import Callable
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewloom import schemas
 from reviewloom.operators.splits import split_sizes, with_split
 from reviewloom.plans.reporting import publish_report
 from reviewloom.settings import SPLIT_SEED, SPLITS
@@ -31,20 +33,24 @@ def split_and_save(
 ) -> SavedSplits:
     """Replace the train, val and test folders of `output`, and report their sizes.
 
-    Each folder is a filter of `pairs`, so nothing is shuffled and a product with very many pairs is
-    still written by many tasks.
+    The pairs are evaluated once and held on the executors' disks; only a lost part is computed
+    again. Each folder is a filter of them, so nothing is shuffled and a product with very many
+    pairs is still written by many tasks.
     """
     spark = pairs.sparkSession
     replaced = tuple(f"{FileSystem(spark).qualified(output)}/{name}/" for name in SPLITS)
     if any(file.startswith(replaced) for file in pairs.inputFiles()):
         raise ValueError("The pairs are read from the folders that they would replace.")
 
-    assigned = with_split(pairs, seed)
-    with replacing_splits(spark, output):
-        for name in SPLITS:
-            write_split(assigned.where(F.col("split") == name), output, name)
-            if on_split_written is not None:
-                on_split_written(name)
+    assigned = with_split(pairs.select(*schemas.PAIR.names), seed).persist(StorageLevel.DISK_ONLY)
+    try:
+        with replacing_splits(spark, output):
+            for name in SPLITS:
+                write_split(assigned.where(F.col("split") == name), output, name)
+                if on_split_written is not None:
+                    on_split_written(name)
+    finally:
+        assigned.unpersist()
 
     stored = read_splits(spark, output)
     sizes = publish_report(split_sizes(stored), output, "split_sizes")

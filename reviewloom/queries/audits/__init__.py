@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reviewloom.plans.audit_deliveries import audit_lines
 from reviewloom.queries.inputs import Inputs, output_folder
 from reviewloom.reports import quality
+from reviewloom.sources.scratch import Scratch
 from reviewloom.sources.tables import replace_table
 
 
@@ -30,8 +31,9 @@ def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine every raw review that misses the product table, and list them with the reason."""
     inputs = Inputs(spark, data_dir)
-    rejected = quality.rejected_reviews(inputs.raw_reviews(), inputs.listings())
-    quarantine = replace_table(rejected, output_folder(spark, output), "rejected_reviews")
+    with Scratch(spark) as scratch:
+        rejected = quality.rejected_reviews(inputs.raw_reviews(), inputs.listings(), scratch)
+        quarantine = replace_table(rejected, output_folder(spark, output), "rejected_reviews")
     return quarantine.select("product_id", "user_id", "timestamp", "word_count", "reason")
 
 

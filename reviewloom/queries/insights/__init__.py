@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewloom.queries.inputs import Inputs
-from reviewloom.reports import advice, catalog, opinions
+from reviewloom.reports import advice, catalog, opinions, phrases
 
 
 def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +71,8 @@ def verified_rating_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's rating month by month, and from when it has enough reviews for pairs."""
     return opinions.monthly_rating_trend(Inputs(spark, data_dir).reviews())
+
+
+def mine_complaint_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases that mark negative reviews, and whether the complaint list knows them."""
+    return phrases.complaint_phrases(Inputs(spark, data_dir).reviews())

@@ -1,14 +1,20 @@
 """Building, splitting and previewing question/answer pairs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewloom import schemas
 from reviewloom.operators import pairs, splits
 from reviewloom.operators.reviews import identified_reviews
 from reviewloom.plans import preview, split_pairs
 from reviewloom.queries.inputs import Inputs, output_folder
+from reviewloom.reports import grounding
 from reviewloom.sources.exports import read_preview
 
+SENTENCE = (
+    "{Skin} and {title}: rated {rating}/5. {Problem} is the main topic, so judge it on {problem}."
+)
+
 
 def answer_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's answer class and every value that its pairs print."""
@@ -21,6 +27,18 @@ def qa_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.build_pairs(inputs.described_products(), inputs.settings().templates)
 
 
+def capitalized_slots(spark: SparkSession, data_dir: str, wording: str = SENTENCE) -> DataFrame:
+    """A wording whose sentences may start with a slot, filled in for every product."""
+    sentence = F.coalesce(pairs.render(wording, capitalized_slots=True), F.lit(""))
+    return answer_slots(spark, data_dir).select("product_id", sentence.alias("sentence"))
+
+
+def trace_answer_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review behind every quote in an answer, and whether it shares the pair's labels."""
+    inputs = Inputs(spark, data_dir)
+    return grounding.trace_quotes(inputs.reviews(), inputs.listings(), inputs.settings().templates)
+
+
 def chat_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored pair in the chat format."""
     formatted = pairs.with_chat_text(Inputs(spark, data_dir).stored_pairs())

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewloom.operators import products, quotes
 from reviewloom.queries.inputs import Inputs, output_folder
 from reviewloom.sources import exports
+from reviewloom.sources.scratch import Scratch
 
 
 def product_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +33,10 @@ def product_rating_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_json_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish each product with its quotes as nested JSON lines, and read them back."""
     inputs = Inputs(spark, data_dir)
-    reviews = inputs.reviews()
-    table = products.summarize_products(reviews, inputs.listings())
-    documents = quotes.product_documents(reviews, table)
-    folder = exports.write_product_documents(documents, output_folder(spark, output))
+    with Scratch(spark) as scratch:
+        # Cleaned once. The totals then read no text, and the quotes are cut before their shuffle.
+        reviews = scratch.materialize(inputs.reviews().drop("word_count", "user_id", "timestamp"))
+        table = products.summarize_products(reviews, inputs.listings())
+        documents = quotes.product_documents(reviews, table)
+        folder = exports.write_product_documents(documents, output_folder(spark, output))
     return exports.read_product_documents(spark, folder)

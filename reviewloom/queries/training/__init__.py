@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewloom import schemas
 from reviewloom.operators import tokens, training
+from reviewloom.plans.batch_training import write_training_batches
 from reviewloom.plans.prepare_training import export_training_set
 from reviewloom.queries.inputs import Inputs, output_folder
 from reviewloom.sources.tables import spread
@@ -38,6 +39,24 @@ def token_lengths(
     return counted.select(*_LOCATION, "tokens", "over_limit", "tokens_cut")
 
 
+def training_batches(
+    spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Write the train split as one epoch of padded batches; list each row's place and own ids."""
+    stored = spread(Inputs(spark, data_dir).stored_pairs())
+    batches = write_training_batches(stored, output_folder(spark, output), tokenizer_file)
+    token_ids = "slice(input_ids, 1, size(input_ids) - padding) AS token_ids"
+    place = ("file_name", "row_no", "position", "batch_no", "step_no")
+    return batches.selectExpr(*place, token_ids, "padding")
+
+
 def prompt_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user question as a prompt that ends in an open assistant turn."""
     return training.user_prompts(Inputs(spark, data_dir).table("conversations"))
+
+
+def prompt_token_budget(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Each prompt's tokens, and what it would lose beyond the 112 that the answer leaves it."""
+    return tokens.with_prompt_budget(prompt_text(spark, data_dir), tokenizer_file).drop("prompt")

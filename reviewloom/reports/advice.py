@@ -1,5 +1,7 @@
 """Which products to point a shopper to, for a skin type and a problem."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from reviewloom.sources.scratch import materialize
 _NEED = ("skin", "problem")
 _PRICE_POINT = (*_NEED, "price")
 
+_WIDENING = 8
+
 
 def best_products_by_need(labelled_products: DataFrame, places: int = 5) -> DataFrame:
     """The best-rated products for every skin, problem and budget tier.
@@ -30,8 +34,8 @@ def best_products_by_need(labelled_products: DataFrame, places: int = 5) -> Data
 def better_alternatives(labelled_products: DataFrame, places: int = 3) -> DataFrame:
     """For each badly rated product, the well-rated ones for the same need nearest in price.
 
-    Products are never compared in pairs. The search is done once per distinct price, and looks
-    only at the `places` next prices on offer in either direction.
+    Products are never compared in pairs. The search is done once per distinct price, and goes from
+    there along the prices on offer until no further one can be as near as those found.
     """
     priced = materialize(
         labelled_products.select(
@@ -74,15 +78,31 @@ def _price_ladder(priced: DataFrame, places: int) -> DataFrame:
 
 
 def _nearest_offers(ladder: DataFrame, places: int) -> DataFrame:
-    nearby = F.sequence(F.col("rung") - places + 1, F.col("rung") + places)
+    """The best offers for each sought price.
+
+    Upwards the gaps always grow, so `places` rungs are enough. Far below a huge price they round
+    to one number, and the search widens for as long as its last stretch ends as near as it began.
+    """
+    offers = ladder.select(*_NEED, F.col("rung").alias("reached"), F.inline("offers"))
+    sought, found = ladder.where("is_sought").select(*_PRICE_POINT, "rung"), []
+    first, edge, last = -places, places - 1, places
+    while True:
+        seen = materialize(
+            sought.withColumn("down", F.explode(F.sequence(F.lit(min(first, edge)), F.lit(last))))
+            .withColumn("reached", F.col("rung") - F.col("down"))
+            .join(offers, [*_NEED, "reached"])
+            .withColumn("price_gap", F.abs(F.col("price") - F.col("asked")))
+        )
+        found.append(seen.where(F.col("down") >= first))
+        begins, ends = (F.max(F.when(F.col("down") == n, F.col("price_gap"))) for n in (edge, last))
+        stretches = seen.groupBy(*sought.columns).agg((begins == ends).alias("is_level"))
+        sought = stretches.where("is_level").drop("is_level")
+        if sought.isEmpty():
+            break
+        first, edge, last = last + 1, last, _WIDENING * last
+
     nearest_first = Window.partitionBy(*_PRICE_POINT).orderBy(
         "price_gap", F.desc("review_count"), "alternative_id"
     )
-    return (
-        ladder.where("is_sought")
-        .select(*_PRICE_POINT, F.explode(nearby).alias("rung"))
-        .join(ladder.select(*_NEED, "rung", F.inline("offers")), [*_NEED, "rung"])
-        .withColumn("price_gap", F.abs(F.col("price") - F.col("asked")))
-        .withColumn("place", F.row_number().over(nearest_first))
-        .where(F.col("place") <= places)
-    )
+    ranked = reduce(DataFrame.union, found).withColumn("place", F.row_number().over(nearest_first))
+    return ranked.where(F.col("place") <= places)

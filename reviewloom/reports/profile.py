@@ -91,10 +91,12 @@ def _median() -> Column:
     return F.percentile("value", 0.5, F.col("row_count"))
 
 
+def _answer_words() -> Column:
+    return F.when(F.col("output").isNotNull(), word_count(F.col("output"))).alias("output_words")
+
+
 def _answer_lengths(pairs: DataFrame) -> DataFrame:
-    answers = pairs.where(F.col("output").isNotNull())
-    lengths = answers.select(word_count(F.col("output")).alias("output_words"))
-    return materialize(value_counts(lengths, ANSWER_BINNING))
+    return materialize(value_counts(pairs.select(_answer_words()), ANSWER_BINNING))
 
 
 def _product_values(products: DataFrame) -> DataFrame:
@@ -121,20 +123,30 @@ def product_histograms(products: DataFrame) -> DataFrame:
 
 def label_distributions(pairs: DataFrame) -> DataFrame:
     """Pairs per type, per budget tier and for the commonest skin types, as shares of all pairs."""
-    labelled = pairs.fillna(NO_LABEL, ["type", "budget"])
-    exhaustive = value_counts(labelled, ["type", "budget"]).withColumn("display", F.col("value"))
+    return _distributions(_label_counts(pairs))
+
+
+def _label_counts(pairs: DataFrame, *further: Column) -> DataFrame:
+    """The stored `value_counts` of the labels and any further string columns, from one pass."""
+    labelled = pairs.fillna(NO_LABEL, ["type", "budget"]).select(*LABEL_COLUMNS, *further)
+    return materialize(value_counts(labelled, labelled.columns))
+
+
+def _distributions(counts: DataFrame) -> DataFrame:
+    exhaustive = counts.where("measure IN ('type', 'budget')").withColumn("display", F.col("value"))
     skin_types = (
-        value_counts(pairs, ["skin_type"])
+        counts.where("measure = 'skin_type'")
         .orderBy(F.desc("row_count"), "value")
         .limit(TOP_SKIN_TYPES)
         .withColumn("display", display_name(F.col("value")))
     )
+    all_pairs = counts.where("measure = 'type'").agg(F.sum("row_count")).scalar()
     return exhaustive.unionByName(skin_types).select(
         "measure",
         F.col("value").alias("label"),
         "display",
         F.col("row_count").alias("pairs"),
-        (F.col("row_count") * 100 / pairs.agg(F.count("*")).scalar()).alias("share_pct"),
+        (F.col("row_count") * 100 / all_pairs).alias("share_pct"),
     )
 
 
@@ -152,11 +164,14 @@ def dataset_profile(pairs: DataFrame, products: DataFrame) -> DataFrame:
 
     The amount is a label's share in percent, a bin's lower edge or a summary's value.
     """
-    lengths, product_values = _answer_lengths(pairs), _product_values(products)
+    counts = _label_counts(pairs, _answer_words().cast("string").alias("output_words"))
+    words = F.col("value").try_cast("int")
+    lengths = counts.where("measure = 'output_words'").withColumn("value", words)
+    product_values = _product_values(products)
     bins = histograms(lengths.unionByName(product_values), ANSWER_BINNING | PRODUCT_BINNING)
     summary = F.lit("summary")
     sections = [
-        label_distributions(pairs).select("measure", "label", "pairs", "share_pct"),
+        _distributions(counts).select("measure", "label", "pairs", "share_pct"),
         bins.select("measure", F.col("bin").cast("string"), "row_count", "lower_edge"),
         products.agg(summary, F.lit("mean_rating"), F.count("*"), F.avg("avg_rating")),
         lengths.agg(summary, F.lit("median_output_words"), _rows_counted(), _median()),

@@ -22,7 +22,7 @@ from reviewloom.operators.reviews import (
 )
 from reviewloom.operators.skew import HotKeys
 from reviewloom.settings import MIN_REVIEWS, MIN_WORDS
-from reviewloom.sources.scratch import materialize
+from reviewloom.sources.scratch import Scratch
 from reviewloom.sources.tables import constant_table
 
 
@@ -112,13 +112,14 @@ def unmatched_products(
 def rejected_reviews(
     raw_reviews: DataFrame,
     listings: DataFrame,
+    scratch: Scratch,
     min_words: int = MIN_WORDS,
     min_reviews: int = MIN_REVIEWS,
 ) -> DataFrame:
     """Every raw review that misses the product table, whole, with the first `reason` why.
 
-    Rows are numbered and stored, so that survivors can be matched back by number. No step then
-    brings together the copies of a text or the reviews of a product.
+    Rows are numbered and stored in `scratch`, so that survivors can be matched back by number. No
+    step then brings together the copies of a text or the reviews of a product.
     """
     flaw = (
         F.when(F.coalesce("product_id", F.lit("")) == "", "no_product")
@@ -126,7 +127,7 @@ def rejected_reviews(
         .when(F.col("word_count") < min_words, "too_short")
     )
     kept_columns = [*raw_reviews.columns, "product_id", "word_count"]
-    numbered = materialize(
+    numbered = scratch.materialize(
         with_clean_text(raw_reviews).select(
             *kept_columns,
             flaw.alias("flaw"),

@@ -22,6 +22,9 @@ _RANK_ACCURACY = 10_000
 _COUNTERS = 6_000
 _COUNT_ERROR = 0.0005
 
+# For a million splits, no task merges more than about this many sketches.
+_MERGERS = 1_000
+
 
 def distinct_reviewers(raw_reviews: DataFrame) -> DataFrame:
     """Each product's exact `review_count` and estimated number of different `reviewers`."""
@@ -51,16 +54,22 @@ def length_quantiles(raw_reviews: DataFrame, percentiles: Sequence[int] = PERCEN
 def heavy_products(raw_reviews: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """Every product with `share` of the raw reviews or more, with an estimated `review_count`.
 
-    Products slightly below the share may appear too. The ids are never shuffled: each core fills
-    one sketch, however many splits it reads, and only those are merged.
+    Products slightly below the share may appear too. The ids are never shuffled: each split fills
+    one sketch, and those are merged in two levels.
     """
     if share <= 2 * _COUNT_ERROR:
         raise ValueError(f"Shares of {2 * _COUNT_ERROR} or less need an exact count.")
-    frequent = F.expr(f"approx_top_k(product_id, {_COUNTERS}, {_COUNTERS})")
+    sketch = F.expr(f"approx_top_k_accumulate(product_id, {_COUNTERS})")
+    merged = f"approx_top_k_combine(sketch, {_COUNTERS})"
+    frequent = F.expr(f"approx_top_k_estimate({merged}, {_COUNTERS})")
     return (
         identified_reviews(raw_reviews)
-        .coalesce(raw_reviews.sparkSession.sparkContext.defaultParallelism)
-        .agg(F.count("*").alias("reviews"), frequent.alias("frequent"))
+        .withColumn("merger", F.spark_partition_id() % _MERGERS)
+        .groupBy("merger")
+        .agg(F.count("*").alias("reviews"), sketch.alias("sketch"))
+        # A constant key, so that no reviews give no row instead of a sketch without a type.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("reviews").alias("reviews"), frequent.alias("frequent"))
         .select("reviews", F.inline("frequent"))
         .where(F.col("count") >= F.col("reviews") * (share - _COUNT_ERROR))
         .selectExpr("item AS product_id", "count AS review_count")

@@ -29,6 +29,9 @@ TRAINING_ROWS = 10_000
 TOKEN_LIMIT = 512
 """The trainer cuts off longer texts."""
 
+ANSWER_TOKENS = 400
+"""At inference, this much of the limit is kept free for the answer."""
+
 
 @dataclass(frozen=True)
 class DatasetSettings:
@@ -41,6 +44,7 @@ class DatasetSettings:
     preview_rows: int = PREVIEW_ROWS
     lexicons: Lexicons = PERSONAL_CARE
     templates: Sequence[Template] = DEFAULT_TEMPLATES
+    capitalized_slots: bool = False
 
     def fingerprint(self, *more: object) -> str:
         """A digest of the settings and any further JSON values, for recognizing them later."""

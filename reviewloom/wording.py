@@ -2,6 +2,7 @@
 
 A wording is text with slots. `{title}` prints that column of `pairs.answer_slots`, and `{pos:35}`
 or `{neg:30}` prints so many words of the product's best quote. Other braces are ordinary text.
+With the setting `capitalized_slots`, `{Skin}` prints `{skin}` capitalized, and so for any slot.
 """
 
 from typing import NamedTuple

@@ -1,8 +1,11 @@
 """Every command, run the way a team would chain them."""
 
+import os
+
 import pytest
 
 from reviewloom.cli import main
+from reviewloom.operators.tokens import DEFAULT_TOKENIZER
 from tests.builders import listing, reviews_of, write_jsonl
 
 
@@ -34,15 +37,19 @@ def test_from_delivered_files_to_a_training_set(run, rows_in, caplog):
     assert "stage=pairs, row_count=6" in caplog.text
     assert "acne" in run("explore-preview ~/dataset/sample_preview.jsonl")
 
-    run("prepare-training --dataset ~/dataset --output ~/training --rows 2")
+    folders = "--dataset ~/dataset --output ~/training"
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+    run(f"prepare-training {folders} --rows 2 --tokenizer {tokenizer}")
     assert rows_in("training/export") == 2
+    assert "over_limit=0" in caplog.text
+    run(f"batch-training {folders} --batch-size 2")
+    assert rows_in("training/batches") == rows_in("training/train")
 
     run("stream-training --dataset ~/dataset --output ~/streamed --checkpoint ~/progress")
     assert rows_in("streamed/kept") == 6
 
 
-def test_keeping_a_warehouse(spark, run, rows_in, request):
-    request.addfinalizer(lambda: spark.conf.unset("spark.sql.streaming.stateStore.providerClass"))
+def test_keeping_a_warehouse(run, rows_in):
     run("stream-reviews --warehouse ~/store --reviews ~/reviews --checkpoint ~/progress")
     run("merge-listings --warehouse ~/store ~/listings")
     run("merge-reviews --warehouse ~/store ~/reviews/part_0.jsonl")

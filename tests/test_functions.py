@@ -79,6 +79,7 @@ def test_to_ascii(check):
         None: "",
         "你好": "",
         " plain ": "plain",
+        "a\u061db\u2e5dc": "a b c",
         "Crème “d’or” — a…b\xa0c": "Crme dor a b c",
         "a\x85b\u2028c\x1cd\r\n\U0001f600 e\x00": "abc d e\x00",
     }

@@ -12,6 +12,7 @@ from reviewloom.plans.build_dataset import build_dataset, build_dataset_from_fil
 from reviewloom.plans.prepare_training import export_training_set, prepare_training_text
 from reviewloom.plans.split_pairs import split_and_save
 from reviewloom.settings import SPLITS, DatasetSettings
+from reviewloom.sources.deliveries import read_reviews
 from tests.builders import (
     arrow_table,
     bag,
@@ -21,6 +22,7 @@ from tests.builders import (
     raw_reviews,
     review,
     reviews_of,
+    stored_pairs,
     write_jsonl,
 )
 
@@ -108,22 +110,48 @@ def test_a_stopped_run_is_completed_by_starting_it_again(spark, dataset, tmp_pat
     assert content(build_dataset(*arguments)) == content(dataset)
 
 
-def test_only_a_stopped_run_with_the_same_settings_is_resumed(spark, dataset, tmp_path):
-    def run(reviews, **options):
-        listings = raw_listings(spark, LISTINGS)
-        return build_dataset(reviews, listings, str(tmp_path), resume=True, **options)
+def test_only_a_stopped_run_with_the_same_settings_and_files_is_resumed(spark, tmp_path, caplog):
+    def is_resumed(**options):
+        caplog.clear()
+        reviews = read_reviews(spark, str(file.parent))
+        with pytest.raises(InterruptedError):
+            build_dataset(reviews, None, output, resume=True, on_split_written=stop, **options)
+        return "Resuming" in caplog.text
 
-    unreadable = spark.range(1).where("raise_error('scanned') IS NULL").to(schemas.RAW_REVIEW)
-    with pytest.raises(InterruptedError):
-        run(raw_reviews(spark, REVIEWS), on_split_written=stop)
-    assert content(run(unreadable)) == content(dataset)
-    with pytest.raises(Exception, match="scanned"):
-        run(unreadable)
+    caplog.set_level("INFO", "reviewloom")
+    file, output = tmp_path / "in +%" / "part_0.jsonl", str(tmp_path / "out")
+    write_jsonl(file, reviews_of("old", [5.0] * 5))
+    assert not is_resumed(settings=DatasetSettings(min_words=5))
+    assert not is_resumed()
+    assert is_resumed()
+
+    write_jsonl(file, reviews_of("new", [5.0] * 5))
+    finished = build_dataset_from_files(spark, str(file.parent), None, output, resume=True)
+    assert bag(finished.pairs, "product_id") == {("new",): 3}
+    assert not is_resumed()
+
+
+def test_rows_that_come_from_no_file_are_never_resumed(spark, tmp_path):
+    def run(reviews):
+        build_dataset(reviews, None, str(tmp_path), resume=True, on_split_written=stop)
 
     with pytest.raises(InterruptedError):
-        run(raw_reviews(spark, REVIEWS), on_split_written=stop)
+        run(raw_reviews(spark, REVIEWS))
     with pytest.raises(Exception, match="scanned"):
-        run(unreadable, settings=DatasetSettings(min_words=5))
+        run(spark.range(1).where("raise_error('scanned') IS NULL").to(schemas.RAW_REVIEW))
+
+
+def test_pairs_are_evaluated_once_for_all_three_folders(spark, tmp_path):
+    evaluated = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            evaluated.add(len(batch))
+            yield batch
+
+    pairs = stored_pairs(spark, map(pair, range(60)))
+    saved = split_and_save(pairs.mapInArrow(counted, pairs.schema), str(tmp_path))
+    assert saved.pairs.count() == evaluated.value == 60
 
 
 def test_without_listings_the_job_warns_and_goes_on(spark, root, tmp_path, caplog):

@@ -46,6 +46,15 @@ def test_slots(products):
     assert slots["bland"].title == "\U0001f600" * 59 + " "
 
 
+def test_capitalized_slots_are_filled_only_on_request(products):
+    sentence = "{Skin}, {Title}, {Pos:2} {SKIN}"
+    templates = [Template(SPECIFIC, field, "any", sentence) for field in ("instruction", "output")]
+    loved = products.where("product_id = 'loved'")
+    assert build_pairs(loved, templates).first().output == sentence
+    filled = build_pairs(loved, templates, capitalized_slots=True).first()
+    assert filled.instruction == filled.output == "Dry skin, Cream {skin} $1 \\, Kind to... {SKIN}"
+
+
 def test_inserted_text_and_unknown_braces_are_left_alone(products):
     rendered = answers(products, "{title} for {skin} {colour} {pos:} {{rating}}")
     assert rendered["loved"] == "Cream {skin} $1 \\ for dry skin {colour} {pos:} {5.0}"

@@ -5,15 +5,17 @@ import re
 import pytest
 
 from reviewloom.queries.catalog import QUERIES
+from reviewloom.sources import exports
 
 TEXT_QUERIES = [
     "clean_reviews",
     "enrich_reviews",
     "tag_votes",
-    "tag_by_phrase_table",
     "product_aggregate",
     "top_quotes",
     "qa_pairs",
+    "trace_answer_quotes",
+    "capitalized_slots",
     "threshold_sweep",
     "complaint_rates",
     "rating_by_skin_type",
@@ -73,3 +75,25 @@ def test_row_by_row_queries_do_not_shuffle(plan_of, name):
 
 def test_the_role_filter_reaches_the_scan(plan_of):
     assert "EqualTo(role,user)" in plan_of("prompt_text")
+
+
+def test_a_phrase_table_costs_one_pass_over_the_text_and_no_join(plan_of):
+    plan = plan_of("tag_by_phrase_table")
+    assert (plan.count("<[^>]+>"), plan.count("ArrowEvalPython"), plan.count("Join")) == (1, 1, 0)
+
+
+def test_best_sellers_are_sketched_by_all_tasks_of_the_scan(plan_of):
+    plan = plan_of("approx_heavy_products")
+    assert "Coalesce" not in plan
+    assert "product_id" not in "".join(keyed_shuffles(plan))
+
+
+def test_the_json_export_draws_totals_and_quotes_from_one_cleaning(
+    spark, sample_data, monkeypatch, capsys
+):
+    write = exports.write_product_documents
+    monkeypatch.setattr(
+        exports, "write_product_documents", lambda rows, to: rows.explain() or write(rows, to)
+    )
+    QUERIES["product_json_export"](spark, sample_data)
+    assert "<[^>]+>" not in capsys.readouterr().out

@@ -11,7 +11,8 @@ from reviewloom import schemas
 from reviewloom.operators.listings import clean_listings
 from reviewloom.operators.reviews import identified_reviews, with_clean_text
 from reviewloom.queries import audits, profiles
-from reviewloom.reports import advice, profile, quality, sketches
+from reviewloom.reports import advice, phrases, profile, quality, sketches
+from reviewloom.sources.scratch import Scratch
 from reviewloom.sources.tables import read_table
 from tests.builders import bag, frame, listing, raw_listings, raw_reviews, review, reviews_of
 
@@ -32,9 +33,13 @@ def test_histograms_agree_with_numpy(spark, values):
 def test_alternatives_agree_with_comparing_every_pair(spark):
     pick = random.Random(5).choice
     prices = [None, float("inf"), *(n / 4 for n in range(1, 60)), *[20.0] * 30, 1e6]
+    # From these the gaps to many, or all, of the others round to the same number.
+    prices += [2.0**55, 2.0**67] * 2
     needs = ["dry"] * 20 + ["oily"] * 2 + [f"rare {n}" for n in range(3)]
     ratings = [1.0, 3.5, 4.5]
     rows = [(f"P{n}", pick(needs), "spf", pick(prices), pick(ratings), n % 3) for n in range(400)]
+    rows += [(f"Q{n}", "dear", "spf", n + 1.0, 4.5, 50 - n) for n in range(40)]
+    rows += [(f"R{bits}", "dear", "spf", 2.0**bits, 1.0, 5) for bits in (30, 54, 57, 67)]
     columns = "product_id string, skin string, problem string, price_num float, avg_rating double"
     found = advice.better_alternatives(frame(spark, rows, f"{columns}, review_count long"))
 
@@ -58,7 +63,7 @@ def test_rejected_reviews_are_whole_and_all_but_one_tied_copy_are_duplicates(spa
         {},
     ]
     listings = clean_listings(raw_listings(spark, [listing("P1"), listing("P2")]))
-    rejected = quality.rejected_reviews(raw_reviews(spark, rows), listings)
+    rejected = quality.rejected_reviews(raw_reviews(spark, rows), listings, Scratch(spark))
     assert set(schemas.RAW_REVIEW.names) < set(rejected.columns)
     assert bag(rejected, "title", "reason") == {
         ("tied", "duplicate"): 2,
@@ -126,3 +131,22 @@ def test_heavy_products_stand_out_among_more_ids_than_counters(spark):
     reviews = spark.range(600_000).select(F.expr(product).alias("parent_asin"))
     found = dict(sketches.heavy_products(reviews.to(schemas.RAW_REVIEW)).collect())
     assert found == pytest.approx({"third": 200_000, "at the limit": 3_000}, abs=300)
+
+
+def test_phrases_end_at_punctuation_and_count_once_per_review(spark):
+    rows = [
+        ("P1", "A CRASH, didn’t work - didn’t work", 1.0),
+        ("P1", "crash didn’t", 2.0),
+        ("P2", "a crash. Didn’t work", 0.0),
+        ("P3", "didn’t work", 3.0),
+        ("P3", "a work of art", 4.0),
+        ("P3", "fine", 5.0),
+    ]
+    reviews = frame(spark, rows, "product_id string, clean_text string, rating float")
+    assert sorted(phrases.complaint_phrases(reviews, min_products=2).collect()) == [
+        ("a crash", 2, 0, 2, 2.0, True),
+        ("crash", 3, 0, 2, 3.0, True),
+        ("didn’t", 3, 0, 2, 3.0, False),
+        ("didn’t work", 2, 0, 2, 2.0, False),
+    ]
+    assert phrases.complaint_phrases(reviews.where("rating > 2"), 0, 0).collect() == []

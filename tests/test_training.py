@@ -2,10 +2,11 @@
 
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from reviewloom.functions.chat import END_OF_TURN, TUNING_PROMPT
-from reviewloom.operators.tokens import with_token_counts
-from reviewloom.operators.training import gate_pairs, rejected_pairs, training_pairs
-from reviewloom.queries.training import token_lengths, training_gate
+from reviewloom.functions.chat import END_OF_TURN, MARKERS, TUNING_PROMPT
+from reviewloom.operators.tokens import read_tokenizer, with_prompt_budget, with_token_counts
+from reviewloom.operators.training import gate_pairs, rejected_pairs, training_pairs, user_prompts
+from reviewloom.plans.batch_training import write_training_batches
+from reviewloom.queries.training import token_lengths, training_batches, training_gate
 from tests.builders import bag, frame, pair, stored_pairs
 
 
@@ -52,3 +53,47 @@ def test_every_training_text_gets_a_token_count(spark, awkward_data):
     counted = token_lengths(spark, awkward_data).where("tokens > 50")
     kept = training_gate(spark, awkward_data).where("verdict = 'kept'")
     assert bag(counted, *place) == bag(kept, *place)
+
+
+def test_a_long_prompt_loses_its_header_first_and_then_its_question(spark):
+    # Made-up turns of so many one-token words. The frame around them has 61 tokens.
+    expected = {
+        0: (61, 0, "fits"),
+        51: (112, 0, "fits"),
+        52: (113, 1, "header_cut"),
+        58: (119, 7, "header_cut"),
+        59: (120, 8, "question_cut"),
+    }
+    turns = [(words, None, "user", " a" * words) for words in expected]
+    turns.append((-1, 1, "user", END_OF_TURN + " a" * 58))
+    prompts = user_prompts(frame(spark, turns, "conv_id long, turn long, role string, text string"))
+    found = {row.conv_id: row[3:] for row in with_prompt_budget(prompts).collect()}
+    assert found == expected | {-1: expected[59]}
+
+
+def test_an_epoch_holds_every_fit_train_pair_once_in_padded_batches(spark, tmp_path):
+    rows = [pair(n, output="Fine. " * (6 + n % 9)) for n in range(1, 1_001)]
+    rows += [pair(1, file_name="b.parquet", output="Long. " * 999)]
+    pairs = stored_pairs(spark, [*rows, pair(2_000, output=""), pair(1, folder="val")])
+    written = write_training_batches(pairs, str(tmp_path / "one")).orderBy("position").collect()
+    again = write_training_batches(pairs.repartition(7), str(tmp_path / "two"))
+    assert again.orderBy("position").collect() == written
+
+    places = [(row.position, row.batch_no, row.step_no) for row in written]
+    assert places == [(n, n // 4, n // 16) for n in range(len(rows))]
+    batch_of = {(row.file_name, row.row_no): row.batch_no for row in written}
+    assert sum(batch_of.get((file, n - 1)) == own for (file, n), own in batch_of.items()) < 20
+
+    tokenizer = Tokenizer.from_str(read_tokenizer(None))
+    tokenizer.add_special_tokens(list(MARKERS))
+    train = training_pairs(pairs).where("folder = 'train'").collect()
+    text_of = {(row.file_name, row.row_no): row.text for row in train}
+    ids = [tokenizer.encode(text_of[row.file_name, row.row_no]).ids[:512] for row in written]
+    for n, row in enumerate(written):
+        assert row.padding == max(map(len, ids[n - n % 4 :][:4])) - len(ids[n])
+        assert row.input_ids == ids[n] + [50_260] * row.padding
+        assert row.attention_mask == [1] * len(ids[n]) + [0] * row.padding
+
+
+def test_no_train_pairs_give_no_batches(spark, empty_data):
+    assert training_batches(spark, empty_data).collect() == []
