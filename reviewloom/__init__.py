@@ -1,3 +1,3 @@
 """Turn shop reviews and product listings into question/answer training data, on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
