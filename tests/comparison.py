@@ -19,14 +19,24 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The result has the statement's columns and, in any order, its rows."""
+    """The result has the statement's columns, of the same kinds, and in any order its rows."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names
+    assert [*map(_kind, actual.schema.types)] == [*map(_kind, expected.schema.types)]
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted(actual.to_pylist()), _sorted(expected.to_pylist()), strict=True):
         assert all(_same(got[name], wanted[name]) for name in got), f"{got} != {wanted}"
 
 
+def _kind(column: pa.DataType) -> str:
+    """A type without its width, in which the engines differ. DuckDB sums integers as decimals."""
+    if pa.types.is_integer(column) or (pa.types.is_decimal(column) and column.scale == 0):
+        return "integer"
+    if pa.types.is_floating(column):
+        return "float"
+    return "nested" if pa.types.is_nested(column) else str(column)
+
+
 def _sorted(rows: Iterable[dict]) -> list[dict]:
     def key(row: dict) -> list[str]:
         return [f"{v:.6g}" if isinstance(v, float) else repr(v) for v in row.values()]
