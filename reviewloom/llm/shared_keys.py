@@ -82,18 +82,20 @@ def find_shared_keys(
 ) -> DataFrame:
     """The rows that `conclude` makes from the keys that two or more holders have.
 
-    `rows` has a `ROW_KEY` without nulls and a `text`. No shared key is ever missed. Unless `exact`,
-    keys are shortened, and about one in 10,000 is taken for another.
+    `rows` has a `ROW_KEY` without nulls, and as its last column the text or bytes that the keys
+    come from. No shared key is ever missed. Unless `exact`, keys are shortened, and about one in
+    10,000 is taken for another.
     """
     buckets = max(math.ceil(expected_keys / sizing.bucket_keys), 1)
     outward = Grouping(_QUESTION, lambda sent: sent["bucket"], buckets, sizing.max_fan_out)
     back = Grouping(
         _ANSWER, lambda sent: sent["holder"] >> _HOLDER_BITS, buckets, sizing.max_fan_out
     )
-    schema = arrow_schema(ddl)
+    schema, source = arrow_schema(ddl), rows.columns[-1]
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (_questions(part, keys_of(part), buckets, exact) for part in sliced(batches))
+        some_rows = sliced(batches, column=source)
+        parts = (_questions(some, keys_of(some), buckets, exact) for some in some_rows)
         first_batch = TaskContext.get().partitionId() << _BATCH_BITS
         for batch, questions in enumerate(_batched(parts, sizing.batch_keys), first_batch):
             questions["holder"] += batch << _HOLDER_BITS

@@ -3,8 +3,11 @@
 A window of words can only occur in two documents if all shorter windows inside it do. So the first
 level looks up every window of half the minimum length, and each further level looks only at those
 windows of twice the length whose parts were all repeated, until no candidate is left. The level of
-the minimum length decides what is removed; the later ones tell how long the repeats are. Only the
-first level reads the whole corpus.
+the minimum length decides what is removed; the later ones tell how long the repeats are.
+
+Only the first level reads the whole corpus, and it sieves with short fingerprints. The second reads
+the texts that have candidates. From there on a window is named by the fingerprints of its halves,
+and no text is read.
 """
 
 from functools import partial, reduce
@@ -19,6 +22,7 @@ from reviewloom.llm.frames import (
     ROW_KEY,
     TYPICAL_WORD_BYTES,
     Columns,
+    broadcast_if_small,
     corpus_size,
     with_text_hash,
     with_text_measures,
@@ -32,7 +36,10 @@ WINDOW = 50
 _ANY_POSITION = 2**31 - 1
 
 # Ranges of word positions are held flat, as start, stop, start, stop and so on.
-_LEVEL = "doc_id long, text_hash long, candidates array<int>, n_candidates long, copied array<int>"
+_LEVEL = (
+    "doc_id long, text_hash long, copied array<int>,"
+    " n_candidates long, candidates array<int>, fingerprints binary"
+)
 
 
 def remove_repeated_passages(
@@ -58,7 +65,7 @@ def remove_repeated_passages(
         texts = with_text_hash(documents).where(F.col("doc_id").isNotNull())
         found = materialize(_find_repeats(texts, window, measure, sizing, scratch))
 
-    found = found.select(F.struct(*found.columns).alias("__found"))
+    found = broadcast_if_small(found, "copied").select(F.struct(*found.columns).alias("__found"))
     same_row = F.expr("doc_id = __found.doc_id AND xxhash64(text) = __found.text_hash")
     cut = with_text_measures(
         documents.join(found, same_row, "left"),
@@ -79,30 +86,32 @@ def _find_repeats(
     texts: DataFrame, window: int, measure: bool, sizing: Sizing, scratch: Scratch
 ) -> DataFrame:
     """The `copied` ranges and the `longest_repeat` of each row that shares a window."""
-    survivors = texts.withColumn("candidates", F.array(F.lit(0), F.lit(_ANY_POSITION)))
+    everywhere = F.array(F.lit(0), F.lit(_ANY_POSITION)).alias("candidates")
+    survivors = texts.select(*ROW_KEY, everywhere, "text")
     length, n_candidates = (window + 1) // 2, corpus_size(texts)[1] // TYPICAL_WORD_BYTES
     levels = []
     while True:
-        longer = window if length < window else 2 * length
         repeats = find_shared_keys(
             survivors,
-            partial(_candidate_windows, length=length),
-            partial(_extend, length=length, longer=longer),
+            partial(_windows_of_texts, length=length) if length <= window else _named_windows,
+            partial(_extend, length=length, window=window),
             _LEVEL,
             n_candidates,
             exact=length >= window,
             sizing=sizing,
         )
-        level = scratch.materialize(repeats)
-        levels.append(level.withColumn("length", F.lit(length)))
-        (n_candidates,) = level.agg(F.sum("n_candidates")).first()
-        if not n_candidates or (length == window and not measure):
+        is_last = length == window and not measure
+        level = scratch.materialize(repeats.drop("fingerprints") if is_last else repeats)
+        levels.append(level.select(*ROW_KEY, "copied", F.lit(length).alias("length")))
+        if is_last or not (n_candidates := level.agg(F.sum("n_candidates")).first()[0]):
             break
-        extended = level.where("n_candidates > 0").select(*ROW_KEY, "candidates")
-        survivors = scratch.materialize(
-            survivors.drop("candidates").join(extended.dropDuplicates(ROW_KEY), ROW_KEY)
-        )
-        length = longer
+        extended = level.where("n_candidates > 0").select(*ROW_KEY, "candidates", "fingerprints")
+        if length < window:
+            wanted = broadcast_if_small(extended.drop("fingerprints").distinct(), "candidates")
+            survivors = texts.join(wanted, ROW_KEY).select(*ROW_KEY, "candidates", "text")
+            length = window
+        else:
+            survivors, length = extended, 2 * length
 
     return (
         reduce(DataFrame.union, levels)
@@ -112,32 +121,45 @@ def _find_repeats(
     )
 
 
-def _candidate_windows(rows: pa.RecordBatch, length: int) -> Keys:
+def _windows_of_texts(rows: pa.RecordBatch, length: int) -> Keys:
     """Two independent hashes of each window that starts in a range of `candidates`."""
-    words = Words.of(rows["text"]).hashes()
-    bounds = Ragged.from_arrow(rows["candidates"])
-    row, start, stop = bounds.rows[0::2], bounds.values[0::2], bounds.values[1::2]
-    counts = np.maximum(np.minimum(stop, words.counts[row] - length + 1) - start, 0)
-    at = ranges(words.offsets[row] + start, counts)
+    words, bounds = Words.of(rows["text"]).hashes(), Ragged.from_arrow(rows["candidates"])
+    n_windows = np.maximum(words.counts - length + 1, 0)
+    starts = _positions(Ragged(np.minimum(bounds.values, bounds.spread(n_windows)), bounds.offsets))
+    at = starts.spread(words.offsets[:-1]) + starts.values
     halves = window_hashes(words.values, (length + 1) // 2)
     left, right = halves[at], halves[at + length // 2]
-    per_row = Ragged(counts, bounds.offsets // 2).sums(counts)
-    keys = Ragged.from_counts(combine(left, right), per_row)
-    return Keys(np.arange(len(words)), keys, combine(right, left), ranges(start, counts))
-
-
-def _extend(shared: SharedKeys, length: int, longer: int) -> Columns:
-    """From the repeated windows of one level, the candidates of the next and the copied words."""
-    records = shared.records
-    positions = Ragged(records.values["value"], records.offsets)
-    candidates = _runs(positions, max_step=1, reach=1 - (longer - length))
-    is_copy = records.values["first_doc_id"] < records.values["doc_id"]
+    keys = Ragged(combine(left, right), starts.offsets)
+    return Keys(np.arange(len(rows)), keys, combine(right, left), starts.values)
+
+
+def _named_windows(rows: pa.RecordBatch) -> Keys:
+    """The `fingerprints` that the level before made for the `candidates`."""
+    starts = _positions(Ragged.from_arrow(rows["candidates"]))
+    keys = np.frombuffer(b"".join(rows["fingerprints"].to_pylist()), np.uint64)
+    return Keys(np.arange(len(rows)), Ragged(keys, starts.offsets), keys, starts.values)
+
+
+def _extend(shared: SharedKeys, length: int, window: int) -> Columns:
+    """From the repeated windows of one level, the copied words and the candidates of the next."""
+    records, growth = shared.records.values, window - length if length < window else length
+    positions = Ragged(records["value"], shared.records.offsets)
+    candidates = _runs(positions, max_step=1, reach=1 - growth)
+    is_copy = records["first_doc_id"] < records["doc_id"]
+
+    fingerprints = pa.nulls(len(positions), pa.binary())
+    if length >= window:
+        starts = _positions(candidates)
+        at = np.searchsorted(*(found.rows << 32 | found.values for found in (positions, starts)))
+        doubled = Ragged(combine(records["key"][at], records["key"][at + length]), starts.offsets)
+        fingerprints = pa.array(map(bytes, doubled), pa.binary())
     return {
         "doc_id": shared.doc_id,
         "text_hash": shared.text_hash,
-        "candidates": candidates.to_arrow(),
-        "n_candidates": _covered(candidates),
         "copied": _runs(positions.where(is_copy), max_step=length, reach=length).to_arrow(),
+        "n_candidates": _covered(candidates),
+        "candidates": candidates.to_arrow(),
+        "fingerprints": fingerprints,
     }
 
 
@@ -157,6 +179,12 @@ def _covered(bounds: Ragged) -> np.ndarray:
     return Ragged(widths, bounds.offsets // 2).sums(widths)
 
 
+def _positions(bounds: Ragged) -> Ragged:
+    """All positions in each row's ranges."""
+    start, stop = bounds.values[0::2], bounds.values[1::2]
+    return Ragged.from_counts(ranges(start, stop - start), _covered(bounds))
+
+
 def _cut(texts: pa.Array, copied: pa.Array) -> Columns:
     """Count the words, and return what is left of the texts that lose some."""
     words, bounds = Words.of(texts), Ragged.from_arrow(copied)
