@@ -5,6 +5,8 @@ the second step see only the two related languages that they tell apart, so all
 the few n-grams in which these differ, and a text meets only the machines of its own family.
 """
 
+import math
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -43,6 +45,9 @@ SAMPLE_DOCUMENTS = 20_000
 SAMPLE_PER_LANGUAGE = 500
 MIN_SCORE = 0.25
 
+MAX_MACHINES = 512
+"""Bounds the model, which goes to every executor, at a MiB each. More are an error."""
+
 _EXCERPT_WORDS = 3
 _LOG_ODDS_PER_MARGIN = 3.0
 
@@ -94,6 +99,9 @@ def fit_language_model(
 
     family_of = {code: name for name, codes in families.items() for code in codes}
     family_labels = np.array([family_of.get(code, code) for code in labels], object)
+    sizes = Counter(family_of.get(code, code) for code in set(labels))
+    if sum(math.comb(size, 2) for size in (len(sizes), *sizes.values())) > MAX_MACHINES:
+        raise ValueError(f"These families and languages need over {MAX_MACHINES} machines.")
     between = OneVersusOne.fit(examples, family_labels, 2**HASH_BITS)
     within = {}
     for name in between.classes:

@@ -73,3 +73,8 @@ def test_a_model_of_no_language_or_of_one(spark, rows, expected):
     model = fit_language_model(documents(spark, rows))
     assert with_language(documents(spark, [(1, "text")]), model).first().lang_pred == expected
     assert with_language(documents(spark, []), model).collect() == []
+
+
+def test_a_model_too_large_to_send_to_executors_is_refused(spark):
+    with pytest.raises(ValueError, match="machines"):
+        fit_language_model(documents(spark, [(n, "text", None, f"x{n}") for n in range(40)]))
