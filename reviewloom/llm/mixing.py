@@ -8,6 +8,7 @@ the other until one of them is decided. That changes neither a document's chance
 
 A source's documents are hashed into leaves of bounded size. Each leaf ends with one undecided
 document, those meet in the nodes of a tree, and only the one that is left at the root is rounded.
+That tends to be a long one, so the root takes the best of a few runs: the one that rounds least.
 """
 
 import math
@@ -31,6 +32,7 @@ MAX_COPIES = 3
 
 NODE_DOCUMENTS = 1024
 LEAF_WORDS = 2**22
+ROOT_RUNS = 32
 
 MAX_SOURCES = 100_000
 """Bounds the table of targets, which goes to every executor. More sources are an error."""
@@ -100,6 +102,7 @@ def with_copies(
         F.when(F.col("size") > 0, F.floor("rate")).otherwise(0).alias("copies"),
         (F.col("rate") % 1 * F.col("size")).alias("mass"),
         F.pmod("draw", "leaves").alias("node"),
+        (F.col("leaves") - 1).alias("last_node"),
     )
 
     scratch, decided = Scratch(sized.sparkSession), []
@@ -108,8 +111,8 @@ def with_copies(
         if nodes == 1:
             break
         decided.append(level.where("mass = 0"))
-        parent = F.floor(F.col("node") / node_documents)
-        undecided = level.where("mass > 0").withColumn("node", parent)
+        parents = {name: F.floor(F.col(name) / node_documents) for name in ("node", "last_node")}
+        undecided = level.where("mass > 0").withColumns(parents)
         nodes = math.ceil(nodes / node_documents)
 
     copies = F.col("copies") + (2 * F.col("mass") > F.col("size")).cast("int")
@@ -195,11 +198,13 @@ def _meet_in_nodes(undecided: DataFrame, height: int) -> DataFrame:
     """Run the pivotal method within each node. All rows but one of each end with a `mass` of 0."""
 
     def meet(node: pa.Table) -> pa.Table:
-        # Largest first, so that the document left undecided tends to be a small one.
+        # Largest first, so that long documents meet rivals that can decide them.
         node = node.sort_by([("size", "descending"), ("draw", "ascending")])
         sizes, masses, copies = (node[name].to_numpy() for name in ("size", "mass", "copies"))
-        draws = (mix(node["draw"].to_numpy() ^ height) >> 11) / 2**53
-        extra, left = pivot(sizes, masses, draws)
+        seeds = mix(node["draw"].to_numpy() ^ height)
+        runs = range(1 if node["last_node"][0].as_py() else ROOT_RUNS)
+        outcomes = (pivot(sizes, masses, (mix(seeds + run) >> 11) / 2**53) for run in runs)
+        extra, left = min(outcomes, key=lambda found: np.minimum(found[1], sizes - found[1]).sum())
         columns = dict(zip(node.column_names, node.columns, strict=True))
         return pa.table({**columns, "copies": copies + extra, "mass": left})
 

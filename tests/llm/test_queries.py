@@ -81,7 +81,7 @@ def test_the_mix_is_as_large_as_the_corpus(spark, sample_data, sample_documents)
     sources = mixed.groupBy("source", "target").sum("taken").collect()
     words = sum(len(words_of(row["text"])) for row in sample_documents)
     assert sum(target for _, target, _ in sources) == pytest.approx(words)
-    assert all(taken == pytest.approx(target, rel=0.15) for _, target, taken in sources)
+    assert all(taken == pytest.approx(target, rel=0.03) for _, target, taken in sources)
 
 
 def test_shards_and_sequences_hold_every_document(spark, sample_data, sample_documents):
