@@ -63,16 +63,17 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> Columns:
         """The `lang_pred`, `score` and `family_pred` of each text."""
-        features = list(_features(texts, self.is_letter))
+        by_text = zip(*_features(texts, self.is_letter), strict=True)
+        features = [np.concatenate(kinds) for kinds in by_text]
         language = np.full(len(texts), UNDETERMINED, object)
         family, score = language.copy(), np.zeros(len(texts))
-        has_letters = features[0].counts > 0
-        for name, in_family, of_family in _decide(self.families, features, has_letters):
+        with_letters = np.flatnonzero([len(of_text) for of_text in features])
+        for name, in_family, of_family in _decide(self.families, features, with_letters):
             family[in_family], score[in_family] = name, of_family
-            for code, chosen, of_language in _decide(self.languages[name], features, in_family):
-                familiar, count = _totals(self.seen[code][None], features, chosen)
-                language[chosen] = code
-                score[chosen] *= of_language * familiar[0] / count
+            for code, rows, of_language in _decide(self.languages[name], features, in_family):
+                seen = (self.seen[code].take(features[row]) for row in rows)
+                language[rows] = code
+                score[rows] *= of_language * [np.count_nonzero(each) / len(each) for each in seen]
         return {"lang_pred": language, "score": score, "family_pred": family}
 
 
@@ -154,29 +155,16 @@ def _excerpts(texts: pa.Array) -> pa.Array:
     return pa.array([" ".join(words[:_EXCERPT_WORDS]) for words in middles], texts.type)
 
 
-def _totals(
-    weights: np.ndarray, features: Sequence[Ragged], chosen: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """For the chosen texts, the sum of each row of weights over their n-grams, and their count."""
-    totals, count = np.zeros((len(weights), chosen.sum())), 0
-    for kind in features:
-        kind = Ragged.from_counts(kind.values[kind.spread(chosen)], kind.counts[chosen])
-        count += kind.counts
-        for total, row in zip(totals, weights, strict=True):
-            total += kind.sums(row.take(kind.values), np.float64)
-    return totals, count
-
-
 def _decide(
-    machines: OneVersusOne, features: Sequence[Ragged], chosen: np.ndarray
+    machines: OneVersusOne, features: Sequence[np.ndarray], rows: np.ndarray
 ) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-    """Each class that wins any of the chosen texts, which texts those are, and how surely."""
+    """Each class that wins any of the texts in `rows`, which those are, and how surely."""
     if not machines.classes:
         return
-    totals, count = _totals(machines.weights, features, chosen)
-    winners, margins = machines.elect(totals / np.sqrt(count))
-    confidence = (1 + np.tanh(margins * _LOG_ODDS_PER_MARGIN / 2)) / 2
+    margins = np.empty((len(machines.weights), len(rows)))
+    for of_machine, weights in zip(margins, machines.weights, strict=True):
+        of_machine[:] = [weights.take(features[row]).sum() for row in rows]
+    winners, narrowest = machines.elect(margins / np.sqrt([len(features[row]) for row in rows]))
+    confidence = (1 + np.tanh(narrowest * _LOG_ODDS_PER_MARGIN / 2)) / 2
     for winner in np.unique(winners):
-        won = chosen.copy()
-        won[chosen] = winners == winner
-        yield machines.classes[winner], won, confidence[winners == winner]
+        yield machines.classes[winner], rows[winners == winner], confidence[winners == winner]

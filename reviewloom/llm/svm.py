@@ -60,12 +60,13 @@ def fit_svm(
     SVM", 2008) runs until no example breaks the optimality conditions by more than `tolerance`.
     """
     weights, multipliers = np.zeros(width, np.float32), np.zeros(len(examples))
-    ridge = 1 / (2 * cost)
+    random, ridge = np.random.default_rng(0), 1 / (2 * cost)
     curvatures = [float(values @ values) + ridge for _, values in examples]
-    random, violation = np.random.default_rng(0), np.inf
-    while violation > tolerance:
+
+    def improve(rows: np.ndarray) -> float:
+        """Optimize each of the examples' multipliers once. Returns the worst violation met."""
         violation = 0.0
-        for row in random.permutation(len(examples)):
+        for row in random.permutation(rows):
             features, values = examples[row]
             slope = signs[row] * (weights.take(features) @ values) - 1 + ridge * multipliers[row]
             if slope < 0 or multipliers[row] > 0:
@@ -73,4 +74,10 @@ def fit_svm(
                 multipliers[row] += change
                 weights[features] += np.float32(change * signs[row]) * values
                 violation = max(violation, abs(slope))
+        return violation
+
+    while improve(np.arange(len(examples))) > tolerance:
+        # Most examples lie far from the margin, so the support vectors settle among themselves.
+        while improve(np.flatnonzero(multipliers)) > tolerance:
+            pass
     return weights
