@@ -56,10 +56,10 @@ def _review_entries(raw_reviews: DataFrame, settings: DatasetSettings) -> DataFr
     }
     survivors = best_copies(pooled, **counts).fillna(DEFAULTS)
     return product_totals(
-        ballots(survivors, settings.lexicons.concerns),
+        ballots(survivors, settings.lexicons),
         *(F.sum(name).alias(name) for name in counts),
         *label_measures(settings.lexicons),
-        *quote_measures(settings.lexicons.complaints),
+        *quote_measures(),
     )
 
 

@@ -101,7 +101,7 @@ def label_products(
 ) -> DataFrame:
     """The product table with the elected `skin_type` and `concern`, and `skin` and `problem`."""
     products = summarize_products(
-        ballots(reviews, lexicons.concerns),
+        ballots(reviews, lexicons),
         listings,
         *label_measures(lexicons),
         *measures,
@@ -117,7 +117,7 @@ def describe_products(
     lexicons: Lexicons = PERSONAL_CARE,
 ) -> DataFrame:
     """The labelled product table with `pos_quote` and `neg_quote`: all that answers draw on."""
-    quotes = quote_measures(lexicons.complaints)
+    quotes = quote_measures()
     return label_products(reviews, listings, *quotes, min_reviews=min_reviews, lexicons=lexicons)
 
 

@@ -86,23 +86,22 @@ def _quotable(shortlist: DataFrame) -> DataFrame:
     )
 
 
-def quoted_reviews(complaints: Sequence[Phrase] = COMPLAINTS, *carried: str) -> dict[str, Column]:
+def quoted_reviews(*carried: str) -> dict[str, Column]:
     """Aggregates over `tags.ballots` for the first places of `rank_quotes`, as `pos` and `neg`.
 
     Each is a struct with the review's `clean_text` and `carried` columns. A running minimum finds
     it in the same pass as the product's other figures.
     """
     review = [(-F.col("helpful_vote").cast("long")).alias("by_votes"), "clean_text", *carried]
-    complains = contains_any("lowered", complaints).alias("complains")
     return {
-        "pos": F.min(F.when(_side() == "positive", F.struct(complains, *review))),
+        "pos": F.min(F.when(_side() == "positive", F.struct("complains", *review))),
         "neg": F.min(F.when(_side() == "negative", F.struct(*review))),
     }
 
 
-def quote_measures(complaints: Sequence[Phrase] = COMPLAINTS) -> list[Column]:
+def quote_measures() -> list[Column]:
     """The texts of the `quoted_reviews`: the `pos_quote` and `neg_quote` that answers print."""
-    best = quoted_reviews(complaints)
+    best = quoted_reviews()
     return [review["clean_text"].alias(f"{side}_quote") for side, review in best.items()]
 
 

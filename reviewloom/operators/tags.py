@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.functions.literals import constant
-from reviewloom.functions.matching import all_labels, first_label, label_hits
+from reviewloom.functions.matching import all_labels, contains_any, first_label, label_hits
+from reviewloom.functions.ratings import is_positive
 from reviewloom.lexicons import CONCERNS, PERSONAL_CARE, SKIN_TYPES, Lexicon, Lexicons
 
 ANY_SKIN = "all"
@@ -24,12 +25,23 @@ def with_skin_types(reviews: DataFrame, lexicon: Lexicon = SKIN_TYPES) -> DataFr
 
 def with_concern(reviews: DataFrame, lexicon: Lexicon = CONCERNS) -> DataFrame:
     """Add `concern`: the first concern in the lexicon that the review mentions, or null."""
-    return ballots(reviews, lexicon).drop("lowered")
+    label = first_label("lowered", lexicon)
+    return with_lowered_text(reviews).withColumn("concern", label).drop("lowered")
 
 
-def ballots(reviews: DataFrame, concerns: Lexicon = CONCERNS) -> DataFrame:
-    """Reviews with the columns that votes are counted from: `lowered` and `concern`."""
-    return with_lowered_text(reviews).withColumn("concern", first_label("lowered", concerns))
+def ballots(reviews: DataFrame, lexicons: Lexicons = PERSONAL_CARE) -> DataFrame:
+    """Reviews with all that their phrases decide, so that no aggregate carries a second text.
+
+    `mentions` has one entry per skin type, null if it is not mentioned. `concern` is the first one,
+    and `complains` marks praise that holds a complaint. What is not used is not computed.
+    """
+    complains = is_positive(F.col("rating")) & contains_any("lowered", lexicons.complaints)
+    marks = {
+        "mentions": F.array(*label_hits("lowered", lexicons.skin_types)),
+        "concern": first_label("lowered", lexicons.concerns),
+        "complains": complains,
+    }
+    return with_lowered_text(reviews).withColumns(marks).drop("lowered")
 
 
 def tag_votes(reviews: DataFrame, lexicons: Lexicons = PERSONAL_CARE) -> DataFrame:
@@ -37,11 +49,11 @@ def tag_votes(reviews: DataFrame, lexicons: Lexicons = PERSONAL_CARE) -> DataFra
 
     A review votes for each skin type that it mentions, but for one concern only.
     """
-    choices = [("skin_type", hit) for hit in label_hits("lowered", lexicons.skin_types)]
+    choices = [("skin_type", F.col("mentions")[n]) for n in range(len(lexicons.skin_types))]
     choices.append(("concern", F.col("concern")))
     votes = [F.struct(F.lit(kind).alias("kind"), label.alias("label")) for kind, label in choices]
     return (
-        ballots(reviews, lexicons.concerns)
+        ballots(reviews, lexicons)
         .select("product_id", F.inline(F.array(*votes)))
         .where(F.col("label").isNotNull())
         .groupBy("product_id", "kind", "label")
@@ -52,7 +64,7 @@ def tag_votes(reviews: DataFrame, lexicons: Lexicons = PERSONAL_CARE) -> DataFra
 def vote_counts(lexicons: Lexicons = PERSONAL_CARE) -> dict[str, list[Column]]:
     """Aggregates over `ballots`: the `skin_votes` and `concern_votes`, one counter per label."""
     return {
-        "skin_votes": [F.count(hit) for hit in label_hits("lowered", lexicons.skin_types)],
+        "skin_votes": [F.count(F.col("mentions")[n]) for n in range(len(lexicons.skin_types))],
         "concern_votes": [F.count_if(F.col("concern") == label) for label in lexicons.concerns],
     }
 

@@ -31,7 +31,7 @@ def trace_quotes(
     whether the whole review has the product's label, and are null if the product has none. The
     review travels with its quote through the product aggregate, so nothing is joined back.
     """
-    best = quoted_reviews(lexicons.complaints, *_SOURCE)
+    best = quoted_reviews(*_SOURCE)
     sources = [review.alias(f"{side}_source") for side, review in best.items()]
     products = label_products(
         reviews, listings, *sources, min_reviews=min_reviews, lexicons=lexicons
