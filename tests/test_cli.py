@@ -53,7 +53,9 @@ def test_keeping_a_warehouse(run, rows_in):
     run("stream-reviews --warehouse ~/store --reviews ~/reviews --checkpoint ~/progress")
     run("merge-listings --warehouse ~/store ~/listings")
     run("merge-reviews --warehouse ~/store ~/reviews/part_0.jsonl")
-    assert "/reviews/0000000001-delta-" in run("compact --warehouse ~/store")
+    redundant = run("compact --warehouse ~/store")
+    assert "/reviews/0000000002-delta-" in redundant
+    assert "/reviews/0000000001-delta-" not in redundant
 
     sizes = {"reviews": 15, "products": 2, "quotes": 6, "pairs": 6, "daily_tags": 1, "spikes": 21}
     for table, rows in sizes.items():
