@@ -60,11 +60,14 @@ def test_spans_layout_and_the_longest_repeat(spark):
         (4, None),
         (5, long),
         (6, f"{long} end"),
+        *((n, f"{long} " + "more " * 11) for n in (7, 8)),
+        *((n, "same " * 11) for n in (9, 10)),
     ]
     table = documents(spark, rows).withColumns({"n_words": F.lit("old"), "copied": F.lit("mine")})
     cut = {row.doc_id: row for row in remove_repeated_passages(table, window=3).collect()}
-    assert {n: row.text for n, row in cut.items()} == dict(rows) | {2: " x\n\ny  ", 6: "end"}
-    assert [cut[n].longest_repeat for n in range(1, 7)] == [3, 3, 0, 0, 12, 12]
+    changed = {2: " x\n\ny  ", 6: "end", 7: "more " * 11, 8: "", 10: ""}
+    assert {n: row.text for n, row in cut.items()} == dict(rows) | changed
+    assert [cut[n].longest_repeat for n in range(1, 11)] == [3, 3, 0, 0, 12, 12, 24, 24, 6, 6]
     assert [tuple(span) for span in cut[2].removed_spans] == [(1, 4), (5, 8)]
     assert (cut[2].n_words, cut[2].n_removed, cut[2].copied) == (8, 6, "mine")
 
