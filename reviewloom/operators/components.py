@@ -3,22 +3,31 @@
 The graph is shrunk by randomized contraction (Bögeholz, Brand and Todor, "In-database connected
 component analysis", 2020). In each pass every node joins the neighbour with the lowest hash. That
 removes a constant share of the nodes on average, so even a long chain takes only logarithmically
-many passes, each smaller than the last. The first pass goes by the ids themselves, so that a star
-around its least node, the usual form of links that were merged before, needs no second one.
+many passes, each smaller than the last. An order is kept for a few passes, since a star is gone
+after two of those but only halved by each new one. The first order is that of the ids themselves,
+which suits links that already lead to a least node.
+
+The last passes would each cost several shuffles for a handful of links. So once the contracted
+graph is counted to be small, one task finishes it.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.operators.skew import HotKeys
 from reviewloom.sources.scratch import Scratch
 
+LAST_TASK_EDGES = 200_000
+
+_PASSES_PER_ORDER = 3
+
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Every `node` or `neighbour` of the links as `node`, with a `component` label.
 
     The label is one of the component's nodes. A link with a null end only declares the other end.
-    The result reads tables in `scratch`.
+    The result is a table in `scratch`.
     """
     edges = scratch.materialize(_both_ways(links).where(F.col("node").isNotNull()))
     return _contract(edges, scratch, depth=0)
@@ -34,12 +43,13 @@ def _contract(edges: DataFrame, scratch: Scratch, depth: int) -> DataFrame:
     """A `component` label for every `node` of a stored, symmetric edge table."""
 
     def ranked(end: Column) -> Column:
-        draw = F.xxhash64(F.lit(depth), end) if depth else F.lit(0)
+        order = depth // _PASSES_PER_ORDER
+        draw = F.xxhash64(F.lit(order), end) if order else F.lit(0)
         return F.struct(draw.alias("draw"), end.alias("id"))
 
     contenders = [ranked(F.col("node")), ranked(F.coalesce("neighbour", "node"))]
-    leaders = edges.groupBy("node").agg(F.min(F.least(*contenders))["id"].alias("leader"))
-
+    leader = F.min(F.least(*contenders))["id"].alias("leader")
+    leaders = scratch.materialize(edges.groupBy("node").agg(leader))
     hubs = HotKeys.find(edges, ["node"])
 
     def rename_and_flip(links: DataFrame) -> DataFrame:
@@ -48,12 +58,33 @@ def _contract(edges: DataFrame, scratch: Scratch, depth: int) -> DataFrame:
 
     between_groups = rename_and_flip(rename_and_flip(edges).distinct()).where("node != neighbour")
     contracted = scratch.materialize(_both_ways(between_groups))
-    if contracted.isEmpty():
-        return leaders.withColumnRenamed("leader", "component")
-
-    of_leaders = _contract(contracted, scratch, depth + 1)
-    return (
+    if contracted.count() <= LAST_TASK_EDGES:
+        of_leaders = _finish(contracted)
+    else:
+        of_leaders = _contract(contracted, scratch, depth + 1)
+    return scratch.materialize(
         hubs.renamed(["leader"])
-        .join(leaders, of_leaders.withColumnRenamed("node", "leader"), "node", "left")
+        .join(leaders, of_leaders.toDF("leader", "component"), "node", "left")
         .select("node", F.coalesce("component", "leader").alias("component"))
     )
+
+
+def _finish(edges: DataFrame) -> DataFrame:
+    """Each node of a small, symmetric edge table with the least node of its component."""
+
+    def union_find(links: pa.Table) -> pa.Table:
+        nodes, neighbours = links.to_pydict().values()
+        parent = dict(zip(nodes, nodes, strict=True))
+
+        def root(node):
+            while parent[node] != node:
+                parent[node] = parent[parent[node]]
+                node = parent[node]
+            return node
+
+        for link in zip(nodes, neighbours, strict=True):
+            least, other = sorted(map(root, link))
+            parent[other] = least
+        return pa.table([list(parent), [*map(root, parent)]], schema=links.schema)
+
+    return edges.groupBy(F.lit(True)).applyInArrow(union_find, edges.schema)

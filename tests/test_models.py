@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reviewloom.functions.hashing import is_held_out
 from reviewloom.models import centrality, debias, families, recommend, text_models
 from reviewloom.models.communities import Likes, taste_communities
+from reviewloom.operators import components
 from reviewloom.operators.listings import clean_listings
 from reviewloom.operators.reviews import clean_reviews
 from reviewloom.queries import models as queries
@@ -24,7 +25,9 @@ def by_product_number(rows):
     return sorted(rows.collect(), key=lambda row: int(row.product_id))
 
 
-def test_families_follow_long_chains_and_hubs(spark):
+@pytest.mark.parametrize("last_task_edges", [0, components.LAST_TASK_EDGES])
+def test_families_follow_long_chains_and_hubs(spark, monkeypatch, last_task_edges):
+    monkeypatch.setattr(components, "LAST_TASK_EDGES", last_task_edges)
     chain = [f"C{n:03}" for n in random.Random(2).sample(range(150), 150)]
     links = [*zip(chain, chain[1:]), *((f"V{n}", "hub") for n in range(100))]
     links += [("alone", None), ("", "single"), ("self", "self"), (None, None)]
