@@ -93,8 +93,9 @@ def fit_language_model(
     texts, labels = sample_texts(labelled, max_documents, max_bytes, per_language)
     texts, labels = pa.concat_arrays([texts, _excerpts(texts)]), np.tile(labels, 2)
     is_letter = np.strings.isalpha(all_characters())
+    # At unit length the fit converges quickly, even if long texts contradict each other.
     examples = [
-        (features, counts / np.sqrt(counts.sum()))
+        (features, counts / np.linalg.norm(counts))
         for features, counts in feature_counts(texts, partial(_features, is_letter=is_letter))
     ]
 
@@ -164,6 +165,7 @@ def _decide(
     margins = np.empty((len(machines.weights), len(rows)))
     for of_machine, weights in zip(margins, machines.weights, strict=True):
         of_machine[:] = [weights.take(features[row]).sum() for row in rows]
+    # This is unit length for a short text, and lets a long one gain margin from its evidence.
     winners, narrowest = machines.elect(margins / np.sqrt([len(features[row]) for row in rows]))
     confidence = (1 + np.tanh(narrowest * _LOG_ODDS_PER_MARGIN / 2)) / 2
     for winner in np.unique(winners):

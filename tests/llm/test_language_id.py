@@ -41,6 +41,15 @@ def test_related_languages_get_machines_of_their_own(model):
     assert within == {"germanic": ["de", "en"], "romance": ["es", "fr"]}
 
 
+def test_near_copies_with_contradicting_labels_do_not_spoil_the_model(spark):
+    draw = random.Random(25)
+    rows = [(n, prose(draw, code), None, code) for n, code in enumerate([*SYLLABLES] * 15)]
+    rows += [(n, f"{rows[0][1] * 9} {n}", None, code) for n, code in enumerate([*SYLLABLES] * 2)]
+    model = fit_language_model(documents(spark, rows))
+    unseen = documents(spark, [(0, prose(draw, code), code) for code in SYLLABLES])
+    assert all(row.lang_pred == row.source for row in with_language(unseen, model).collect())
+
+
 def test_unseen_short_texts_get_their_language(spark, model):
     draw = random.Random(22)
     rows = [(n, prose(draw, code, 6), code, "xx") for n, code in enumerate([*SYLLABLES] * 50)]
