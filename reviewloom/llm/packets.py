@@ -1,13 +1,13 @@
 """Grouping records that are too small and too many to shuffle as one row each.
 
 A task packs all of its records for one group into a single compressed row, and Spark groups those
-rows. That costs some seven bytes for each window of a text, and no work per record in the JVM. With
+rows. That costs some six bytes for each window of a text, and no work per record in the JVM. With
 very many groups the packets would shrink to single records, so they are then regrouped in several
 steps, as in a radix sort, each of which splits its input at most `MAX_FAN_OUT` ways.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +30,9 @@ class Grouping:
     groups: int
     max_fan_out: int = MAX_FAN_OUT
 
+    ascending: Sequence[str] = ()
+    """Integer fields that mostly grow from record to record. They travel as differences."""
+
     @property
     def steps(self) -> int:
         """The number of shuffles that a record goes through."""
@@ -41,6 +44,9 @@ class Grouping:
         order = np.argsort(groups.astype(np.min_scalar_type(groups.max(initial=0))), kind="stable")
         is_start = run_starts(groups[order])
         packets = Ragged.from_starts(records.take(order), is_start)
+        for name in self.ascending:
+            field = packets.values[name]
+            field[:] = np.where(is_start, field, np.diff(field, prepend=0))
         return pa.table(
             {
                 "group": pa.array(groups[order[is_start]], pa.int64()),
@@ -62,11 +68,17 @@ class Grouping:
     def _per_group(self, packets: DataFrame, function: Callable, ddl: str) -> DataFrame:
         def unpacked(rows: pa.Table) -> pa.Table:
             contents = zip(rows["records"].to_pylist(), rows["size"].to_pylist(), strict=True)
-            records = concatenate([decompress(data, self.record, size) for data, size in contents])
+            records = concatenate([self._unpack(data, size) for data, size in contents])
             return function(rows["group"][0].as_py(), records)
 
         return packets.groupBy("group").applyInArrow(unpacked, ddl)
 
+    def _unpack(self, data: bytes, size: int) -> np.ndarray:
+        records = decompress(data, self.record, size)
+        for name in self.ascending:
+            records[name] = records[name].cumsum()
+        return records
+
     def _next_groups(self, records: np.ndarray, sender: int, step: int) -> np.ndarray:
         """Each step but the last shifts one digit of the final group's hash into the number."""
         final = self.group_of(records).astype(np.int64)

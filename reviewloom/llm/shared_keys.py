@@ -87,10 +87,9 @@ def find_shared_keys(
     10,000 is taken for another.
     """
     buckets = max(math.ceil(expected_keys / sizing.bucket_keys), 1)
-    outward = Grouping(_QUESTION, lambda sent: sent["bucket"], buckets, sizing.max_fan_out)
-    back = Grouping(
-        _ANSWER, lambda sent: sent["holder"] >> _HOLDER_BITS, buckets, sizing.max_fan_out
-    )
+    layout = (buckets, sizing.max_fan_out, ("doc_id", "holder"))
+    outward = Grouping(_QUESTION, lambda sent: sent["bucket"], *layout)
+    back = Grouping(_ANSWER, lambda sent: sent["holder"] >> _HOLDER_BITS, *layout)
     schema, source = arrow_schema(ddl), rows.columns[-1]
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,7 +163,8 @@ def _answers(questions: np.ndarray) -> np.ndarray:
     shared = shared[np.argsort(keys[shared])]
     by_key = Ragged.from_starts(shared, run_starts(keys[shared]))
 
-    returned = questions.take(np.concatenate([shared, np.flatnonzero(counts == 0)]))
+    places = np.concatenate([shared, np.flatnonzero(counts == 0)])
+    returned = questions.take(places)
     answers = np.zeros(len(returned), _ANSWER)
     for name, _ in _COMMON_FIELDS:
         answers[name] = returned[name]
@@ -173,7 +173,7 @@ def _answers(questions: np.ndarray) -> np.ndarray:
     answered["first_doc_id"] = by_key.spread(
         np.minimum.reduceat(answered["doc_id"], by_key.offsets[:-1])
     )
-    return answers
+    return answers.take(np.argsort(places))
 
 
 def _by_holder(answers: np.ndarray) -> SharedKeys:

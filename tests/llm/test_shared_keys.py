@@ -18,7 +18,7 @@ from tests.llm.corpus import documents, random_words
 
 def test_grouping_in_several_steps_keeps_every_record_and_bounds_the_fan_out(spark):
     record = np.dtype([("number", "i8")])
-    grouping = Grouping(record, lambda records: records["number"] % 50, 50, max_fan_out=4)
+    grouping = Grouping(record, lambda sent: sent["number"] % 50, 50, 4, ascending=["number"])
     sent = [
         grouping.pack(np.arange(first, first + 500).view(record), sender=first)
         for first in range(0, 5_000, 500)
