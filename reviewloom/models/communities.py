@@ -3,7 +3,9 @@
 Every product starts as a community of its own. In each pass, every like carries one vote to its
 product: for the community that the shopper's other likes favour. The product joins the community
 whose votes most exceed what its size alone would bring, which keeps a best-seller from swallowing
-the rest. All likes vote, yet no pairs of likes are formed, so a pass is linear in their number.
+the rest. All likes vote, yet no pairs of likes are formed, so a pass is linear in their number:
+a like picks up its product's community, travels to its shopper and returns as a ballot. Only the
+outcome for each product is stored.
 
 A pass counts only if it raises the modularity, and the search ends with the first that raises it by
 less than `MIN_GAIN`. So labels that swap back and forth cannot keep it going.
@@ -12,7 +14,7 @@ less than `MIN_GAIN`. So labels that swap back and forth cannot keep it going.
 import logging
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewloom.functions.hashing import tie_breaker
@@ -46,23 +48,24 @@ def taste_communities(likes: Likes, scratch: Scratch, min_gain: float = MIN_GAIN
     if min_gain <= 0:
         raise ValueError("Without a positive gain to ask for, the search might never end.")
     hashes = {name: F.xxhash64(name) for name in ("user_id", "product_id")}
-    hashed = Likes(scratch.materialize(likes.rows.withColumns(hashes)))
-    tastes = hashed.rows.groupBy("user_id").agg(F.count("*").alias("tastes"))
+    # In this order a product's hash repeats from row to row, so it compresses away in each join.
+    order = ("product_id", "user_id")
+    in_order = likes.rows.withColumns(hashes).repartitionByRange(*order)
+    hashed = Likes(scratch.materialize(in_order.sortWithinPartitions(*order)))
     products = hashed.rows.groupBy("product_id").agg(F.count("*").alias("fans"))
     products = products.withColumns({"community": F.col("product_id"), "volume": F.col("fans")})
 
     best, highest = products, float("-inf")
     for passes in count():
-        placed = scratch.materialize(hashed.with_product(products))
-        interests = scratch.materialize(placed.groupBy("user_id", "community", "volume").count())
-        reached = _modularity(hashed.hot_shoppers.join(interests, tastes, "community"), likes.total)
+        products = scratch.materialize(products)
+        moved = scratch.materialize(_moved(hashed, products, passes))
+        reached = _modularity(moved)
         gain = reached - highest
         if gain > 0:
             best, highest = products, reached
         if gain < min_gain:
             break
-        ballots = hashed.hot_shoppers.join(placed, _favourites(interests, passes), "product_id")
-        moved = scratch.materialize(_elect(ballots, likes.total))
+        moved = moved.select("product_id", "fans", "community")
         volumes = moved.groupBy("community").agg(F.sum("fans").alias("volume"))
         products = HotKeys.find(moved, ["community"]).join(moved, volumes, "product_id")
 
@@ -71,43 +74,102 @@ def taste_communities(likes: Likes, scratch: Scratch, min_gain: float = MIN_GAIN
     return ids.join(best.withColumnRenamed("product_id", "hash"), "hash").drop("hash")
 
 
-def _modularity(interests: DataFrame, all_likes: int) -> float:
-    """How much likelier than by chance another like of its shopper lies in a like's community."""
-    liked_there = F.col("count")
-    surplus = (liked_there - 1) / (F.col("tastes") - 1) - F.col("volume") / all_likes
-    mean = F.sum(liked_there * surplus) / F.sum(liked_there)
-    return interests.where("tastes > 1").agg(mean).first()[0] or 0.0
+def _moved(likes: Likes, products: DataFrame, seed: int) -> DataFrame:
+    """One pass. The ballots of a best-seller are added up before they travel."""
+    placed = likes.with_product(products.drop("fans"))
+    ballots = likes.hot_shoppers.route(
+        placed,
+        ordinary=lambda rows: _ballots(_with_favourites(rows, seed)),
+        hot=lambda rows: _ballots(_with_broadcast_favourites(rows, seed)),
+    )
+    best_sellers = F.broadcast(likes.hot_products.only(products))
+    return likes.hot_products.route(
+        ballots,
+        ordinary=lambda rows: _elect(rows.repartition("product_id"), products, likes.total),
+        hot=lambda rows: _elect(rows, best_sellers, likes.total),
+    )
 
 
-def _favourites(interests: DataFrame, seed: int) -> DataFrame:
-    """Each shopper's `first` and `second` community. Two suffice to leave any one like out."""
-    weight = F.col("count") + tie_breaker("user_id", "community", F.lit(seed))
-    strongest_first = Window.partitionBy("user_id").orderBy(F.desc("weight"))
-    favourite = F.struct("weight", "community", "volume")
+def _modularity(moved: DataFrame) -> float:
+    """How much likelier than by chance another like of its shopper lies in a like's community.
+
+    This is about the communities that the pass started from.
+    """
+    return moved.agg(F.try_divide(F.sum("cohesion"), F.sum("voters"))).first()[0] or 0.0
+
+
+def _with_favourites(placed: DataFrame, seed: int) -> DataFrame:
+    """Add the shopper's `first` and `second` community. Two suffice to leave any one like out.
+
+    `kinship` is the share of the shopper's other likes that lie in this like's community, and null
+    if there are no others.
+    """
+    shopper = Window.partitionBy("user_id")
+    kinship = F.try_divide(F.col("count") - 1, F.count("*").over(shopper) - 1)
     return (
-        interests.withColumn("weight", weight)
-        .withColumn("place", F.row_number().over(strongest_first))
-        .where("place <= 2")
-        .groupBy("user_id")
-        .agg(
-            F.max(favourite).alias("first"),
-            F.min(favourite).alias("second"),
-            (F.sum("weight") >= 2).alias("has_others"),
-        )
+        placed.repartition("user_id")
+        .withColumn("count", F.count("*").over(Window.partitionBy("user_id", "community")))
+        .withColumn("interest", _interest(seed))
+        .withColumns({"first": F.max("interest").over(shopper), "kinship": kinship})
+        .withColumn("second", _runner_up().over(shopper))
+    )
+
+
+def _with_broadcast_favourites(placed: DataFrame, seed: int) -> DataFrame:
+    """`_with_favourites` for the few shoppers who have too many likes for one task.
+
+    Each like gets its shopper's mean `kinship`, which adds up to the same.
+    """
+    interests = placed.groupBy("user_id", "community", "volume").count()
+    interests = interests.withColumn("interest", _interest(seed))
+    firsts = interests.groupBy("user_id").agg(F.max("interest").alias("first"))
+    liked_there, tastes = F.col("count"), F.sum("count")
+    kinship = F.try_divide(F.sum(liked_there * (liked_there - 1)), tastes * (tastes - 1))
+    favourites = (
+        interests.join(F.broadcast(firsts), "user_id")
+        .groupBy("user_id", "first")
+        .agg(_runner_up().alias("second"), kinship.alias("kinship"))
     )
+    return placed.join(F.broadcast(favourites), "user_id")
+
+
+def _interest(seed: int) -> Column:
+    """A community, ordered by the `count` of likes that a shopper has there."""
+    weight = F.col("count") + tie_breaker("user_id", "community", F.lit(seed))
+    return F.struct(weight.alias("weight"), "community", "volume")
+
+
+def _runner_up() -> Column:
+    return F.max(F.when(F.col("community") != F.col("first.community"), F.col("interest")))
 
 
-def _elect(ballots: DataFrame, all_likes: int) -> DataFrame:
-    """Each product's next `community`. One whose fans like nothing else stays where it is."""
+def _ballots(likes: DataFrame) -> DataFrame:
+    """Each like's `choice`: the community that its shopper's other likes favour."""
     hangs_on_this_like = F.expr("community = first.community AND first.weight - 1 < second.weight")
     vote = F.when(hangs_on_this_like, F.col("second")).otherwise(F.col("first"))
-    others_volume = F.expr("vote.volume - if(vote.community = community, fans, 0)")
-    votes = F.count_if("has_others")
-    by_chance = F.col("fans") * F.try_divide("others_volume", F.lit(all_likes))
+    return likes.withColumn("vote", vote).selectExpr(
+        "product_id", "vote.community AS choice", "vote.volume AS choice_volume", "kinship"
+    )
+
+
+def _elect(ballots: DataFrame, products: DataFrame, all_likes: int) -> DataFrame:
+    """Each product's next `community`. One whose fans like nothing else stays where it is.
+
+    Its `voters` are the other fans, and `cohesion` is their kinship beyond what chance would bring.
+    """
+    votes = F.col("votes")
+    others_volume = F.expr("choice_volume - if(choice = community, fans, 0)")
+    by_chance = F.col("fans") * F.try_divide(others_volume, F.lit(all_likes))
+    surplus = F.when(votes > 0, votes - by_chance)
+    cohesion = F.col("kinship") - votes * F.try_divide("volume", F.lit(all_likes))
     return (
-        ballots.withColumn("vote", vote)
-        .groupBy("product_id", "fans", "vote.community", others_volume.alias("others_volume"))
-        .agg(F.when(votes > 0, votes - by_chance).alias("surplus"))
+        ballots.groupBy("product_id", "choice", "choice_volume")
+        .agg(F.count("kinship").alias("votes"), F.sum("kinship").alias("kinship"))
+        .join(products, "product_id")
         .groupBy("product_id", "fans")
-        .agg(F.max(F.struct("surplus", "community"))["community"].alias("community"))
+        .agg(
+            F.max(F.struct(surplus.alias("surplus"), "choice"))["choice"].alias("community"),
+            F.sum(votes).alias("voters"),
+            F.sum(cohesion).alias("cohesion"),
+        )
     )

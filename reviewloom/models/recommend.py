@@ -5,10 +5,11 @@ likes, plus its share of its community's likes for each like that the shopper ha
 
 Within a community the score rises with popularity. So a shopper's best products, over the whole
 catalogue, are certain to lie near the top of their communities' charts or of the overall chart, and
-shoppers never have to be paired with all products.
+shoppers never have to be paired with all products. The tops of the charts travel to a shopper as
+pages, in one row each, and are merged there.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewloom.functions.ratings import is_positive
@@ -27,7 +28,10 @@ _MIN_LIKES_TO_HOLD_OUT = 3
 # The other charts have the numbers of their communities, made non-negative.
 _OVERALL_CHART = -1
 _BAND_PRODUCTS = 100_000
-_CHART_PAGE = 1_000
+_CHART_PAGE = 32
+
+# A shopper with more likes is a collector, whose candidates are too many to be ranked in one row.
+_COLLECTOR_LIKES = 1_000
 
 # Added to a community's likes, so that a tiny community does not outweigh the overall chart.
 _SHRINKAGE = 50
@@ -37,13 +41,22 @@ def likes_with_holdout(raw_reviews: DataFrame) -> DataFrame:
     """Who rated which product well. One like of each shopper with several is `held_out`."""
     praise = identified_reviews(raw_reviews).where(is_positive(F.col("rating")))
     praise = praise.select(*_LIKE).dropna()
-    likes = praise.distinct().withColumn("draw", F.md5(F.concat(*_LIKE)))
-    spare = F.when(F.count("*") >= _MIN_LIKES_TO_HOLD_OUT, F.min("draw"))
-    shoppers = likes.groupBy("user_id").agg(spare.alias("spare"))
+    draw = F.md5(F.concat(*_LIKE))
+    totals = {"tastes": F.count("*"), "lowest_draw": F.min(draw)}
+    held_out = (F.col("tastes") >= _MIN_LIKES_TO_HOLD_OUT) & draw.eqNullSafe(F.col("lowest_draw"))
+
+    def with_window_totals(rows: DataFrame) -> DataFrame:
+        likes, shopper = rows.repartition("user_id").distinct(), Window.partitionBy("user_id")
+        return likes.withColumns({name: total.over(shopper) for name, total in totals.items()})
+
+    def with_broadcast_totals(rows: DataFrame) -> DataFrame:
+        likes, named = rows.distinct(), [total.alias(name) for name, total in totals.items()]
+        return likes.join(F.broadcast(likes.groupBy("user_id").agg(*named)), "user_id")
+
     return (
         HotKeys.find(praise, ["user_id"])
-        .join(likes, shoppers, "product_id")
-        .select(*_LIKE, F.col("draw").eqNullSafe(F.col("spare")).alias("held_out"))
+        .route(praise, ordinary=with_window_totals, hot=with_broadcast_totals)
+        .select(*_LIKE, held_out.alias("held_out"))
     )
 
 
@@ -52,9 +65,19 @@ def recommend_products(raw_reviews: DataFrame) -> Learned:
     with Scratch(raw_reviews.sparkSession) as scratch:
         likes = scratch.materialize(likes_with_holdout(raw_reviews))
         offers = recommend(Likes(likes.where("NOT held_out").select(*_LIKE)))
-        trials = likes.where("held_out").join(offers, list(_LIKE), "left")
-        hit_rate = F.try_divide(F.count("place"), F.count("*"))
-        return Learned(offers, measure("Share of likes recommended", trials.agg(hit_rate)))
+        hit_rate = _hit_rate(offers, likes.where("held_out"))
+        return Learned(offers, measure("Share of likes recommended", hit_rate))
+
+
+def _hit_rate(offers: DataFrame, held_out: DataFrame) -> DataFrame:
+    """The share of the held-out likes, at most one per shopper, that are among the offers.
+
+    Joined by shopper alone, a list stays together and compresses well. Both sides grow with the
+    shoppers and are far larger in memory than their files, so neither is broadcast.
+    """
+    trials = held_out.selectExpr("user_id", "product_id AS wanted").hint("merge")
+    hits = F.count_if(F.col("product_id") == F.col("wanted"))
+    return offers.join(trials, "user_id").agg(F.try_divide(hits, F.lit(held_out.count())))
 
 
 def recommend(likes: Likes, places: int = PLACES) -> DataFrame:
@@ -66,14 +89,38 @@ def recommend(likes: Likes, places: int = PLACES) -> DataFrame:
         by_chart = likes.with_product(entries).groupBy("user_id", "chart")
         interests = scratch.materialize(by_chart.agg(F.count("*").alias("liked_there")))
         depths = interests.groupBy("chart").agg((F.max("liked_there") + places).alias("limit"))
-        charts = scratch.materialize(_charts(entries, depths, likes.total))
-        wanted = _places_to_look_at(interests, places)
-        candidates = (
-            HotKeys.find(wanted, ["chart", "chart_place"])
-            .join(wanted, charts, "user_id")
-            .selectExpr(*_LIKE, "overall_share + liked_there * community_share AS score")
-        )
-        return materialize(_best_not_liked(candidates, likes.rows, places))
+        pages = scratch.materialize(_pages(_charts(entries, depths, likes.total)))
+        has_many = (F.col("chart") == _OVERALL_CHART) & (F.col("liked_there") > _COLLECTOR_LIKES)
+        collectors = scratch.materialize(interests.where(has_many).select("user_id"))
+        return materialize(_offers(likes, interests, pages, collectors, places))
+
+
+def _offers(
+    likes: Likes, interests: DataFrame, pages: DataFrame, collectors: DataFrame, places: int
+) -> DataFrame:
+    """The best of each shopper's charts, read down to where `places` products must be new."""
+    depth = F.col("liked_there") + places
+    wanted = interests.withColumn("page", F.explode(F.sequence(F.lit(0), _page_of(depth))))
+    hot_pages = HotKeys.find(wanted, ["chart", "page"])
+
+    def excerpts(rows: DataFrame) -> DataFrame:
+        length = F.least(depth - F.col("page") * _CHART_PAGE, F.lit(_CHART_PAGE)).cast("int")
+        tops = [F.slice(name, 1, length).alias(name) for name in ("product_ids", "fans")]
+        excerpt = F.struct("liked_there", "volume", *tops)
+        return hot_pages.join(rows, pages, "user_id").select("user_id", excerpt.alias("excerpt"))
+
+    def matched_with_collectors(how: str) -> tuple[DataFrame, DataFrame]:
+        join = likes.hot_shoppers.join
+        liked = join(likes.rows, collectors, "product_id", how)
+        return join(wanted, collectors, "chart", how), liked
+
+    if collectors.isEmpty():
+        return _best_in_one_row(excerpts(wanted), likes.rows, likes.total, places)
+    theirs, liked = matched_with_collectors("left_anti")
+    offers = _best_in_one_row(excerpts(theirs), liked, likes.total, places)
+    theirs, liked = matched_with_collectors("left_semi")
+    dealt = theirs.repartition("user_id", "chart", "page")
+    return offers.unionByName(_best_across_tasks(excerpts(dealt), liked, likes.total, places))
 
 
 def _charts(entries: DataFrame, depths: DataFrame, all_likes: int) -> DataFrame:
@@ -85,36 +132,64 @@ def _charts(entries: DataFrame, depths: DataFrame, all_likes: int) -> DataFrame:
     fans = F.col("fans")
     tied_bands = F.ceil(all_likes / fans / _BAND_PRODUCTS)
     band = F.struct(-fans, F.pmod(F.xxhash64("product_id"), tied_bands))
-    in_community = F.when(F.col("chart") != _OVERALL_CHART, fans / (F.col("volume") + _SHRINKAGE))
     return with_banded_total(entries, ["chart"], band, ["product_id"], F.lit(1), depths).select(
         "chart",
         F.col("running_total").alias("chart_place"),
         "product_id",
-        F.try_divide(fans, F.lit(all_likes)).alias("overall_share"),
-        in_community.otherwise(0.0).alias("community_share"),
+        "fans",
+        F.when(F.col("chart") != _OVERALL_CHART, F.col("volume")).alias("volume"),
     )
 
 
-def _places_to_look_at(interests: DataFrame, places: int) -> DataFrame:
-    """Each shopper's charts from the top down to where `places` products must be new to them.
+def _page_of(chart_place: Column) -> Column:
+    return F.floor((chart_place - 1) / _CHART_PAGE)
 
-    The places are listed page by page, so that many tasks share an account that likes everything.
-    """
-    depth = F.col("liked_there") + places
-    page_starts = F.sequence(F.lit(1), depth, F.lit(_CHART_PAGE))
-    page = F.sequence("page_start", F.least(F.col("page_start") + _CHART_PAGE - 1, depth))
+
+def _pages(charts: DataFrame) -> DataFrame:
+    """One row for each `page` of a chart, with its `product_ids` and their `fans` in order."""
+    entries = F.sort_array(F.collect_list(F.struct("chart_place", "product_id", "fans")))
     return (
-        interests.withColumn("page_start", F.explode(page_starts))
-        .repartition("user_id", "chart", "page_start")
-        .select(*interests.columns, F.explode(page).alias("chart_place"))
+        charts.groupBy("chart", "volume", _page_of(F.col("chart_place")).alias("page"))
+        .agg(entries.alias("entries"))
+        .selectExpr("chart", "page", "volume", "entries.product_id AS product_ids", "entries.fans")
+    )
+
+
+def _candidates(excerpt: Column, all_likes: int) -> Column:
+    """The products of a chart's excerpt, each after its negated score, so the best sort first."""
+
+    def scored(fans: Column, product_id: Column) -> Column:
+        community_share = F.coalesce(fans / (excerpt["volume"] + _SHRINKAGE), F.lit(0.0))
+        score = F.try_divide(fans, F.lit(all_likes)) + excerpt["liked_there"] * community_share
+        return F.struct((-score).alias("minus_score"), product_id.alias("product_id"))
+
+    return F.zip_with(excerpt["fans"], excerpt["product_ids"], scored)
+
+
+def _best_in_one_row(seen: DataFrame, likes: DataFrame, all_likes: int, places: int) -> DataFrame:
+    """Gather each shopper's excerpts and likes in one shuffle, and rank them as arrays."""
+    candidates = F.flatten(F.transform("excerpts", lambda excerpt: _candidates(excerpt, all_likes)))
+    not_liked = F.array_except(F.sort_array(candidates)["product_id"], "liked")
+    return (
+        seen.unionByName(likes, allowMissingColumns=True)
+        .repartition("user_id")
+        .groupBy("user_id")
+        .agg(
+            F.collect_list("excerpt").alias("excerpts"),
+            F.collect_list("product_id").alias("liked"),
+        )
+        .select("user_id", F.posexplode(F.slice(not_liked, 1, places)).alias("ahead", "product_id"))
+        .selectExpr("user_id", "ahead + 1 AS place", "product_id")
     )
 
 
-def _best_not_liked(candidates: DataFrame, likes: DataFrame, places: int) -> DataFrame:
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
+def _best_across_tasks(seen: DataFrame, likes: DataFrame, all_likes: int, places: int) -> DataFrame:
+    """The same ranking with a row per candidate, so that many tasks share a collector."""
+    best_first = Window.partitionBy("user_id").orderBy("minus_score", "product_id")
     return (
-        candidates.groupBy(*_LIKE)
-        .agg(F.max("score").alias("score"))
+        seen.select("user_id", F.inline(_candidates(F.col("excerpt"), all_likes)))
+        .groupBy(*_LIKE)
+        .agg(F.min("minus_score").alias("minus_score"))
         .join(likes, list(_LIKE), "left_anti")
         .select("user_id", F.row_number().over(best_first).alias("place"), "product_id")
         .where(F.col("place") <= places)

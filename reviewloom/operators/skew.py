@@ -5,7 +5,7 @@ step wants the same partitioning, which is rarely so here. Instead the hot keys
 Their rows are dealt over several shards, and only their lookup rows are repeated.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -66,6 +66,28 @@ class HotKeys:
         repeated = self._with_shard(lookup, F.explode(F.sequence(F.lit(0), shard_count - 1)))
         return dealt.join(repeated, [*self.key, "shard"], how).drop("shard")
 
+    def route(
+        self,
+        rows: DataFrame,
+        ordinary: Callable[[DataFrame], DataFrame],
+        hot: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        """The union of what `hot` makes of the rows of hot keys and `ordinary` of all others.
+
+        So `ordinary` can bring each key into one task and do several steps after a single shuffle.
+        Both read `rows`, which must come out the same each time.
+        """
+        if self.shards is None:
+            return ordinary(rows)
+        return ordinary(self._matched(rows, "left_anti")).unionByName(hot(self.only(rows)))
+
+    def only(self, rows: DataFrame) -> DataFrame:
+        """The rows of the hot keys."""
+        return rows.limit(0) if self.shards is None else self._matched(rows, "left_semi")
+
+    def _matched(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(F.broadcast(self.shards), F.xxhash64(*self.key) == F.col("key_hash"), how)
+
     def _with_shard(self, rows: DataFrame, shard: Column) -> DataFrame:
         return (
             rows.withColumn("key_hash", F.xxhash64(*self.key))

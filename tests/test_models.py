@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from reviewloom.functions.hashing import is_held_out
 from reviewloom.models import centrality, debias, families, recommend, text_models
 from reviewloom.models.communities import Likes, taste_communities
-from reviewloom.operators import components
+from reviewloom.operators import components, skew
 from reviewloom.operators.listings import clean_listings
 from reviewloom.operators.reviews import clean_reviews
 from reviewloom.queries import models as queries
 from reviewloom.queries.inputs import Inputs
 from reviewloom.sources.scratch import Scratch
 from tests.builders import bag, frame, listing, raw_listings, raw_reviews, reviews_of
+from tests.shuffles import AS_IF_LARGE, shuffled_rows
 
 
 def by_product_number(rows):
@@ -212,6 +213,59 @@ def test_a_shopper_who_likes_nearly_everything_is_offered_the_rest(spark):
     assert offers.get_group("other").nunique() == 10
 
 
+def test_no_step_of_recommending_shuffles_a_row_per_candidate(spark, configure, monkeypatch):
+    configure(AS_IF_LARGE)
+    rows = [(f"U{n}", f"P{n % 4}-{(n // 4 + k) % 15}") for n in range(1_000) for k in range(2)]
+    likes = Likes(frame(spark, rows, "user_id string, product_id string"))
+    shuffled, materialize = [], Scratch.materialize
+
+    def watched(scratch, step):
+        shuffled.append(shuffled_rows(step))
+        return materialize(scratch, step)
+
+    monkeypatch.setattr(Scratch, "materialize", watched)
+    offers = recommend.recommend(likes).count()
+    assert max(shuffled) < offers == 10_000
+
+
+def test_a_pass_of_the_community_search_stores_products_and_not_likes(spark, monkeypatch):
+    rows = [(f"U{n}", f"P{n % 4}-{k}") for n in range(100) for k in range(3)]
+    likes = Likes(frame(spark, rows, "user_id string, product_id string"))
+    stored, materialize = [], Scratch.materialize
+
+    def watched(scratch, step):
+        stored.append(materialize(scratch, step))
+        return stored[-1]
+
+    monkeypatch.setattr(Scratch, "materialize", watched)
+    taste_communities(likes, Scratch(spark))
+    hashed_likes, *of_passes = (table.count() for table in stored)
+    assert (hashed_likes, set(of_passes)) == (300, {12})
+
+
+def test_sharing_out_busy_shoppers_and_best_sellers_changes_no_recommendation(spark, monkeypatch):
+    draw = random.Random(3)
+    rows = [
+        {"user_id": f"U{n}", "parent_asin": product, "rating": 5.0}
+        for n in range(120)
+        for product in ["hit", *(f"P{n % 3}-{draw.randrange(30)}" for _ in range(n % 6))]
+    ]
+    rows += [{**row, "user_id": "busy"} for row in rows[:150]]
+    reviews = raw_reviews(spark, rows)
+
+    monkeypatch.setattr(skew, "HOT_SHARE_OF_TASK", 100)
+    together = recommend.recommend_products(reviews)
+    monkeypatch.setattr(skew, "HOT_SHARE_OF_TASK", 0.07)
+    monkeypatch.setattr(recommend, "_COLLECTOR_LIKES", 3)
+    apart = recommend.recommend_products(reviews)
+    assert together.predictions.count() == 1_210
+    assert bag(apart.predictions) == bag(together.predictions)
+
+    held_out = bag(recommend.likes_with_holdout(reviews).where("held_out"), "user_id", "product_id")
+    found = held_out & bag(apart.predictions, "user_id", "product_id")
+    assert apart.quality == together.quality == len(found) / len(held_out)
+
+
 @pytest.mark.parametrize(
     "query",
     [
